@@ -15,10 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Text written for NULL in transfer CSV files.  A real value equal to it reads
-# back as NULL, so callers with such values pass another marker.
+# Marker some CSV consumers expect for NULL.  A real value equal to it reads
+# back as NULL, which is why the default below uses no text marker at all.
 CSV_NULL = "\\N"
 
+# In the default (exact) mode NULL is an unquoted empty field and empty text a
+# quoted one; on reading, unquoted empty fields are mapped through this
+# character, which only a value consisting of it alone could collide with.
+_UNQUOTED_EMPTY = "\u0000"
+
 
 def read_json_records(
     spark: SparkSession,
@@ -38,47 +43,68 @@ def read_json_records(
     return reader.json(paths if isinstance(paths, str) else list(paths))
 
 
-def csv_options(null_value: str = CSV_NULL) -> dict[str, str]:
-    """Options under which CSV round-trips text exactly (up to ``null_value``)."""
+def _csv_common() -> dict[str, str]:
     return {
         "header": "true",
-        "nullValue": null_value,
-        "emptyValue": "",
         "quote": '"',
         "escape": '"',
-        "quoteAll": "false",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "multiLine": "true",
         "encoding": "UTF-8",
     }
 
 
+def csv_write_options(null_value: str | None = None) -> dict[str, str]:
+    """Writer options under which text survives a CSV round trip.
+
+    ``null_value=None``: NULL is an unquoted empty field, empty text ``""``.
+    Otherwise NULL is written as ``null_value``.
+    """
+    opts = _csv_common()
+    if null_value is None:
+        opts.update(nullValue="", emptyValue='""')
+    else:
+        opts.update(nullValue=null_value, emptyValue='""')
+    return opts
+
+
+def csv_read_options(null_value: str | None = None) -> dict[str, str]:
+    """Reader options matching :func:`csv_write_options` with the same ``null_value``."""
+    opts = _csv_common()
+    opts["multiLine"] = "true"
+    if null_value is None:
+        opts.update(nullValue=_UNQUOTED_EMPTY, emptyValue="")
+    else:
+        opts.update(nullValue=null_value, emptyValue="")
+    return opts
+
+
 def read_csv_header(
     spark: SparkSession,
     path: str | Sequence[str],
     schema: T.StructType | str | None = None,
-    null_value: str | None = CSV_NULL,
+    null_value: str | None = None,
     recursive: bool = False,
     mode: str = "FAILFAST",
+    empty_is_null: bool = False,
 ) -> DataFrame:
     """CSV files with one header line each; every column text unless ``schema`` says otherwise.
 
-    ``null_value=None`` reads files written by other tools, where an empty
-    field means NULL.
+    ``empty_is_null`` reads files from other tools, where any empty field,
+    quoted or not, means NULL.
     """
-    opts = csv_options(null_value if null_value is not None else "")
-    if null_value is None:
-        opts.pop("emptyValue")
+    opts = csv_read_options(null_value)
+    if empty_is_null:
+        opts.update(nullValue="", emptyValue="")
     reader = spark.read.options(**opts).option("mode", mode).option("recursiveFileLookup", recursive)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path if isinstance(path, str) else list(path))
 
 
-def write_csv_header(df: DataFrame, path: str, null_value: str = CSV_NULL, mode: str = "errorifexists") -> None:
+def write_csv_header(df: DataFrame, path: str, null_value: str | None = None, mode: str = "errorifexists") -> None:
     """CSV parts with a header each, quoted so text survives exactly; fails if ``path`` exists."""
-    df.write.mode(mode).options(**csv_options(null_value)).csv(path)
+    df.write.mode(mode).options(**csv_write_options(null_value)).csv(path)
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
@@ -126,18 +152,30 @@ def append(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequenc
     writer.save(path)
 
 
+def merged_column_order(stored: Sequence[str], new: Sequence[str]) -> list[str]:
+    """Stored columns in their order, each new column placed after its predecessor in ``new``."""
+    order = list(stored)
+    for i, c in enumerate(new):
+        if c in order:
+            continue
+        prev = next((p for p in reversed(new[:i]) if p in order), None)
+        order.insert(0 if prev is None else order.index(prev) + 1, c)
+    return order
+
+
 def overwrite_merging_schema(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace all rows at ``path`` and keep the union of stored and new columns.
 
-    Stored columns the rows lack come back NULL; new columns are added after
-    the stored ones.  Only the stored schema is read, never its rows, so the
-    overwrite does not read what it replaces.
+    Stored columns the rows lack come back NULL; a new column is placed after
+    the column it follows in the new rows.  Only the stored schema is read,
+    never its rows, so the overwrite does not read what it replaces.
     """
     stored = table_schema(df.sparkSession, path, fmt)
     out = df
     if stored is not None:
         frame = df.sparkSession.createDataFrame([], stored)
         out = frame.unionByName(df, allowMissingColumns=True)
+        out = out.select(*merged_column_order(stored.fieldNames(), df.columns))
     out.write.format(fmt).mode("overwrite").save(path)
 
 
@@ -163,12 +201,3 @@ def write_partitioned(
         .partitionBy(*partition_by)
     )
     writer.save(path)
-
-
-def with_null_marker_kept(df: DataFrame, null_value: str = CSV_NULL) -> DataFrame:
-    """Rows whose text equals the CSV NULL marker, which a round trip would turn into NULL."""
-    cond = F.lit(False)
-    for f in df.schema.fields:
-        if isinstance(f.dataType, T.StringType):
-            cond = cond | (F.col(f.name) == null_value)
-    return df.where(cond)

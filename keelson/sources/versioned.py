@@ -19,6 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+DROPPED = "dropped"
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -74,12 +76,13 @@ class VersionedTable:
         return Commit(r.seq, r.location, r.run_date, r.phase, r.batch_id)
 
     def exists(self) -> bool:
-        return self.head() is not None
+        head = self.head()
+        return head is not None and head.phase != DROPPED
 
     def read(self) -> DataFrame:
-        """The current state; raises if the table has no commit yet."""
+        """The current state; raises if the table has no commit yet or was dropped."""
         head = self.head()
-        if head is None:
+        if head is None or head.phase == DROPPED:
             raise FileNotFoundError(f"no table committed at {self.root}")
         self.spark.catalog.refreshByPath(head.location)
         return self.spark.read.format(self.fmt).load(head.location)
@@ -89,7 +92,7 @@ class VersionedTable:
         seq = 0 if head is None else head.seq + 1
         row = (seq, location, run_date, phase, batch_id, _dt.datetime.now())
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._commits)
-        if self.name:
+        if self.name and phase != DROPPED:
             self._point_catalog(location)
         return Commit(seq, location, run_date, phase, batch_id)
 
@@ -106,6 +109,11 @@ class VersionedTable:
         """Make an existing folder the current state without copying it."""
         return self._record(location, run_date, phase)
 
+    def drop(self) -> None:
+        """Forget the table: readers find nothing; the state folders stay."""
+        if self.exists():
+            self._record("", None, DROPPED)
+
     def _point_catalog(self, location: str) -> None:
         q = ".".join(f"`{p}`" for p in self.name.split("."))
         if self.spark.catalog.tableExists(self.name):
