@@ -72,10 +72,10 @@ class SnapshotJob:
     table_name: str | None = None
     allow_empty: bool = False
     records: DataFrame | None = None
+    landing_path: str | None = None
 
-    @property
-    def history(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.history_path, name=self.table_name)
+    def __post_init__(self):
+        self.history = VersionedTable(self.spark, self.history_path, name=self.table_name)
 
     def _records(self, d: _dt.date) -> DataFrame:
         if self.records is not None:
@@ -152,10 +152,26 @@ class SnapshotJob:
         changes.write.mode("overwrite").parquet(f"{self.changes_path}/run_date={d.isoformat()}")
 
     def run_all(self, run_dates: Sequence | None = None) -> list[RunResult]:
-        """Apply every run date in order, skipping those already applied."""
-        dates = sorted(_as_date(d) for d in (run_dates if run_dates is not None else self.snapshot_dates()))
+        """Apply every run date in order, skipping those already applied.
+
+        With several runs to make from raw files, the records are parsed once
+        into a landing table partitioned by snapshot date, so each run reads
+        only its own partition instead of parsing every file again.
+        """
+        if run_dates is None:
+            run_dates = self.snapshot_dates()
+        dates = sorted(_as_date(d) for d in run_dates)
+        if len(dates) > 1 and self.records is None and not callable(self.raw_path) and self.landing_path:
+            self.land()
         return [self.run(d, skip_applied=True) for d in dates]
 
+    def land(self) -> None:
+        """Parse the raw files once into the landing table and read records from it."""
+        recs = read_json_records(self.spark, self.raw_path, self.record_schema)
+        recs.write.mode("overwrite").partitionBy(self.layout.snapshot_date).parquet(self.landing_path)
+        landed = self.spark.read.parquet(self.landing_path)
+        self.records = landed.select(*recs.columns)
+
     def snapshot_dates(self) -> list[_dt.date]:
         """Distinct snapshot dates of the raw records (one small row per date)."""
         if self.records is not None:

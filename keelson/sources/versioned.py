@@ -12,6 +12,7 @@ already did.  One writer per table is assumed.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from keelson.sources.fs import write_new_file
+
 DROPPED = "dropped"
 
 COMMIT_SCHEMA = T.StructType(
@@ -50,6 +53,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.name = name
+        self._head: Commit | None = None
 
     @property
     def _commits(self) -> str:
@@ -65,7 +69,13 @@ class VersionedTable:
             raise
 
     def head(self) -> Commit | None:
-        """The newest commit record."""
+        """The newest commit record.
+
+        Read from storage once per instance; afterwards this instance's own
+        commits keep it current (one writer per table).
+        """
+        if self._head is not None:
+            return self._head
         log = self.log()
         if log is None:
             return None
@@ -73,7 +83,8 @@ class VersionedTable:
         if not rows:
             return None
         r = rows[0]
-        return Commit(r.seq, r.location, r.run_date, r.phase, r.batch_id)
+        self._head = Commit(r.seq, r.location, r.run_date, r.phase, r.batch_id)
+        return self._head
 
     def exists(self) -> bool:
         head = self.head()
@@ -90,11 +101,21 @@ class VersionedTable:
     def _record(self, location: str, run_date=None, phase=None, batch_id=None) -> Commit:
         head = self.head()
         seq = 0 if head is None else head.seq + 1
-        row = (seq, location, run_date, phase, batch_id, _dt.datetime.now())
-        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._commits)
+        record = {
+            "seq": seq,
+            "location": location,
+            "run_date": None if run_date is None else run_date.isoformat(),
+            "phase": phase,
+            "batch_id": batch_id,
+            "committed_at": _dt.datetime.now().isoformat(),
+        }
+        # One file per commit, created only if absent: a second writer racing
+        # for the same sequence number fails instead of overwriting.
+        write_new_file(self.spark, f"{self._commits}/{seq:020d}.json", json.dumps(record) + "\n")
         if self.name and phase != DROPPED:
             self._point_catalog(location)
-        return Commit(seq, location, run_date, phase, batch_id)
+        self._head = Commit(seq, location, run_date, phase, batch_id)
+        return self._head
 
     def commit(self, df: DataFrame, run_date=None, phase=None, batch_id=None, partition_by=()) -> Commit:
         """Write ``df`` as the next state and make it current."""
