@@ -34,6 +34,7 @@ def typed_load(
     schema: T.StructType,
     stage_path: str | None = None,
     quarantine_path: str | None = None,
+    batch_id: int | None = None,
 ) -> LoadResult:
     """Conform ``rows`` to ``schema``, stage the valid ones as CSV and append them in one commit.
 
@@ -45,11 +46,13 @@ def typed_load(
     stage_path = stage_path or new_location(spark, "load_stage")
     good, bad = split_conformed(rows, schema)
     if quarantine_path:
-        bad.write.mode("append").parquet(quarantine_path)
+        bad.write.mode("overwrite" if batch_id is not None else "append").parquet(
+            quarantine_path if batch_id is None else f"{quarantine_path}/batch_id={batch_id}"
+        )
     names = [f.name for f in schema.fields]
     staged = good.select(*[F.col(n).cast(schema[n].dataType) if n in good.columns else F.lit(None).cast(schema[n].dataType).alias(n) for n in names])
     write_csv_header(staged, stage_path)
-    warehouse.append_csv(table, stage_path, schema)
+    warehouse.append_csv(table, stage_path, schema, batch_id=batch_id)
     return LoadResult(stage_path, quarantine_path)
 
 
@@ -60,6 +63,7 @@ def delete_by_key_files(
     table: str,
     staging: str,
     keys: Sequence[str] = ("id",),
+    batch_id: int | None = None,
 ) -> None:
     """Delete the rows of ``table`` listed in CSV key files, then drop the staging table.
 
@@ -77,7 +81,7 @@ def delete_by_key_files(
         typed = typed.where(F.col(k).isNotNull())
     try:
         warehouse.replace(staging, typed.distinct())
-        warehouse.delete_matching(table, staging, keys)
+        warehouse.delete_matching(table, staging, keys, batch_id=batch_id)
     finally:
         warehouse.drop(staging)
 

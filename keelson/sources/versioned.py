@@ -28,6 +28,7 @@ COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
         T.StructField("location", T.StringType()),
+        T.StructField("appended", T.ArrayType(T.StringType())),
         T.StructField("run_date", T.DateType()),
         T.StructField("phase", T.StringType()),
         T.StructField("batch_id", T.LongType()),
@@ -43,6 +44,12 @@ class Commit:
     run_date: _dt.date | None
     phase: str | None
     batch_id: int | None
+    appended: tuple[str, ...] = ()
+
+    @property
+    def locations(self) -> list[str]:
+        """Every folder holding rows of this state."""
+        return [self.location, *self.appended]
 
 
 class VersionedTable:
@@ -83,7 +90,7 @@ class VersionedTable:
         if not rows:
             return None
         r = rows[0]
-        self._head = Commit(r.seq, r.location, r.run_date, r.phase, r.batch_id)
+        self._head = Commit(r.seq, r.location, r.run_date, r.phase, r.batch_id, tuple(r.appended or ()))
         return self._head
 
     def exists(self) -> bool:
@@ -95,10 +102,15 @@ class VersionedTable:
         head = self.head()
         if head is None or head.phase == DROPPED:
             raise FileNotFoundError(f"no table committed at {self.root}")
-        self.spark.catalog.refreshByPath(head.location)
-        return self.spark.read.format(self.fmt).load(head.location)
-
-    def _record(self, location: str, run_date=None, phase=None, batch_id=None) -> Commit:
+        for loc in head.locations:
+            self.spark.catalog.refreshByPath(loc)
+        reader = self.spark.read.format(self.fmt)
+        if head.appended:
+            # Appended folders hold rows of the same schema as the base folder.
+            reader = reader.schema(self.spark.read.format(self.fmt).load(head.location).schema)
+        return reader.load(head.locations)
+
+    def _record(self, location: str, run_date=None, phase=None, batch_id=None, appended=()) -> Commit:
         head = self.head()
         seq = 0 if head is None else head.seq + 1
         record = {
@@ -107,6 +119,7 @@ class VersionedTable:
             "run_date": None if run_date is None else run_date.isoformat(),
             "phase": phase,
             "batch_id": batch_id,
+            "appended": list(appended),
             "committed_at": _dt.datetime.now().isoformat(),
         }
         # One file per commit, created only if absent: a second writer racing
@@ -114,17 +127,31 @@ class VersionedTable:
         write_new_file(self.spark, f"{self._commits}/{seq:020d}.json", json.dumps(record) + "\n")
         if self.name and phase != DROPPED:
             self._point_catalog(location)
-        self._head = Commit(seq, location, run_date, phase, batch_id)
+        self._head = Commit(seq, location, run_date, phase, batch_id, tuple(appended))
         return self._head
 
-    def commit(self, df: DataFrame, run_date=None, phase=None, batch_id=None, partition_by=()) -> Commit:
-        """Write ``df`` as the next state and make it current."""
+    def _write(self, df: DataFrame, partition_by=()) -> str:
         location = f"{self.root}/state-{uuid.uuid4().hex[:16]}"
         writer = df.write.format(self.fmt).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(location)
-        return self._record(location, run_date, phase, batch_id)
+        return location
+
+    def commit(self, df: DataFrame, run_date=None, phase=None, batch_id=None, partition_by=()) -> Commit:
+        """Write ``df`` as the next state and make it current."""
+        return self._record(self._write(df, partition_by), run_date, phase, batch_id)
+
+    def append(self, df: DataFrame, run_date=None, phase=None, batch_id=None) -> Commit:
+        """Add ``df``'s rows in a new folder; the next state is the current one plus it.
+
+        Costs a write of the new rows only.  Creates the table when absent.
+        """
+        head = self.head()
+        location = self._write(df)
+        if head is None or head.phase == DROPPED:
+            return self._record(location, run_date, phase, batch_id)
+        return self._record(head.location, run_date, phase, batch_id, (*head.appended, location))
 
     def adopt(self, location: str, run_date=None, phase: str = "adopted") -> Commit:
         """Make an existing folder the current state without copying it."""

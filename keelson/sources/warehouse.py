@@ -49,11 +49,20 @@ class Warehouse:
         """Make ``df`` the whole content of ``table``, creating it if needed."""
         raise NotImplementedError
 
-    def append_csv(self, table: str, csv_path: str, schema: T.StructType, null_value: str | None = None) -> None:
-        """Append CSV files with a header line each; all rows or none."""
+    def append_csv(
+        self, table: str, csv_path: str, schema: T.StructType, null_value: str | None = None, batch_id: int | None = None
+    ) -> None:
+        """Append CSV files with a header line each; all rows or none.
+
+        ``batch_id`` labels the commit so a replayed stream batch can be told apart.
+        """
         raise NotImplementedError
 
-    def delete_matching(self, table: str, staging: str, keys: Sequence[str]) -> None:
+    def last_batch(self, table: str) -> int | None:
+        """Stream batch id of the table's latest load, if the warehouse records it."""
+        return None
+
+    def delete_matching(self, table: str, staging: str, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Delete rows of ``table`` whose key appears in ``staging``, in one transaction."""
         raise NotImplementedError
 
@@ -93,16 +102,24 @@ class LakeWarehouse(Warehouse):
     def replace(self, table: str, df: DataFrame) -> None:
         self._table(table).commit(df)
 
-    def append_csv(self, table: str, csv_path: str, schema: T.StructType, null_value: str | None = None) -> None:
-        current = self.read(table)
+    def append_csv(
+        self, table: str, csv_path: str, schema: T.StructType, null_value: str | None = None, batch_id: int | None = None
+    ) -> None:
+        t = self._table(table)
+        columns = t.read().columns
         loaded = read_csv_header(self.spark, csv_path, schema=schema, null_value=null_value, mode="FAILFAST")
-        # Files are matched to the table by column name, in table order.
-        nxt = current.unionByName(loaded.select(*current.columns))
-        self._table(table).commit(nxt)
+        # Files are matched to the table by column name, in table order; a
+        # line that does not parse fails the write before anything commits.
+        t.append(loaded.select(*columns), batch_id=batch_id)
+
+    def last_batch(self, table: str) -> int | None:
+        """Stream batch id recorded with the table's latest commit, if any."""
+        head = self._table(table).head()
+        return None if head is None else head.batch_id
 
-    def delete_matching(self, table: str, staging: str, keys: Sequence[str]) -> None:
+    def delete_matching(self, table: str, staging: str, keys: Sequence[str], batch_id: int | None = None) -> None:
         nxt = delete_keys(self.read(table), self.read(staging), keys)
-        self._table(table).commit(nxt)
+        self._table(table).commit(nxt, batch_id=batch_id)
 
     def drop(self, table: str) -> None:
         # Readers stop finding the table; its folders stay, as with an external table.
@@ -161,7 +178,9 @@ class JdbcWarehouse(Warehouse):
         props = {**self.properties, "batchsize": str(self.batchsize), "truncate": "true"}
         df.write.jdbc(self.url, quote_ident(table, self.q), mode="overwrite", properties=props)
 
-    def append_csv(self, table: str, csv_path: str, schema: T.StructType, null_value: str | None = None) -> None:
+    def append_csv(
+        self, table: str, csv_path: str, schema: T.StructType, null_value: str | None = None, batch_id: int | None = None
+    ) -> None:
         loaded = read_csv_header(self.spark, csv_path, schema=schema, null_value=null_value, mode="FAILFAST")
         staging = f"{table}_load_stage"
         try:
@@ -173,7 +192,7 @@ class JdbcWarehouse(Warehouse):
         finally:
             self.drop(staging)
 
-    def delete_matching(self, table: str, staging: str, keys: Sequence[str]) -> None:
+    def delete_matching(self, table: str, staging: str, keys: Sequence[str], batch_id: int | None = None) -> None:
         t, s = quote_ident(table, self.q), quote_ident(staging, self.q)
         cond = " AND ".join(f"s.{quote_ident(k, self.q)} = m.{quote_ident(k, self.q)}" for k in keys)
         self.execute([f"DELETE FROM {t} m WHERE EXISTS (SELECT 1 FROM {s} s WHERE {cond})"])
