@@ -10,6 +10,7 @@ partitions are recovered from the folder names.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -106,6 +107,7 @@ def register_specs(
     location_map: Mapping[str, str] | None = None,
     fmt: str = "parquet",
     description: str = "Table created from Parquet files",
+    ddl_threads: int = 8,
 ) -> tuple[DataFrame, DataFrame]:
     """Register a table for each valid spec; returns (registered tables, every spec's status).
 
@@ -114,32 +116,41 @@ def register_specs(
     given, column names as given and normalised lower-case type texts.
     Registering again creates nothing and reports the same tables.
     """
+    from keelson.operators.specs import type_table
+
     checked = validate_specs(spark, specs)
-    ok = checked.where(F.col("status") == "ok").select(
+    types = type_table(spark, checked.where(F.col("status") == "ok"))
+    cols = checked.where(F.col("status") == "ok").select(
+        "spec_path", F.posexplode("spec.columns").alias("pos", "c")
+    )
+    typed = cols.join(F.broadcast(types), cols["c.Type"] == types["type_text"]).groupBy("spec_path").agg(
+        F.sort_array(F.collect_list(F.struct("pos", F.col("c.Name").alias("name"), "spark_type"))).alias("cols")
+    )
+    ok = checked.where(F.col("status") == "ok").join(typed, "spec_path").select(
         F.lower("spec.database_name").alias("database_name"),
         F.lower("spec.table_name").alias("table_name"),
         F.col("spec.s3_location").alias("location"),
-        F.col("spec.columns.Name").alias("column_names"),
-        F.col("spec.columns.Type").alias("_types"),
+        F.col("cols.name").alias("column_names"),
+        F.col("cols.spark_type").alias("column_types"),
     )
-    # Catalog calls are driver-side metadata work, one per valid spec.
+    # Catalog calls are driver-side metadata work, one per valid spec; the
+    # number of specs is bounded by what a catalog can hold.
     rows = ok.collect()
-    out = []
-    for r in rows:
-        types = [spark_type(spark, t).simpleString().lower() for t in r._types]
-        register(
-            spark,
-            r.database_name,
-            r.table_name,
-            map_location(r.location, location_map),
-            list(zip(r.column_names, types)),
-            fmt=fmt,
-            description=description,
-            classification=fmt,
+    for db in sorted({r.database_name for r in rows}):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(db)}")
+
+    def create(r) -> None:
+        cols_ddl = ", ".join(f"{_q(n)} {t}" for n, t in zip(r.column_names, r.column_types))
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {_q(r.database_name + '.' + r.table_name)} ({cols_ddl}) USING {fmt} "
+            f"LOCATION {_s(map_location(r.location, location_map))} COMMENT {_s(description)} "
+            f"TBLPROPERTIES ('classification' = {_s(fmt)})"
         )
-        out.append((r.database_name, r.table_name, r.location, list(r.column_names), types))
-    schema = "database_name string, table_name string, location string, column_names array<string>, column_types array<string>"
-    return spark.createDataFrame(out, schema), checked.select("spec_path", "status")
+
+    # Metadata statements only; a few run at once to hide catalog round trips.
+    with ThreadPoolExecutor(max_workers=ddl_threads) as pool:
+        list(pool.map(create, rows))
+    return spark.createDataFrame(rows, ok.schema), checked.select("spec_path", "status")
 
 
 def catalog_tables(spark: SparkSession, databases: Sequence[str]) -> DataFrame:
