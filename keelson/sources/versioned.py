@@ -93,6 +93,13 @@ class VersionedTable:
         self._head = Commit(r.seq, r.location, r.run_date, r.phase, r.batch_id, tuple(r.appended or ()))
         return self._head
 
+    def last_batch_id(self) -> int | None:
+        """Largest stream batch id any commit of this table recorded."""
+        log = self.log()
+        if log is None:
+            return None
+        return log.agg({"batch_id": "max"}).first()[0]
+
     def exists(self) -> bool:
         head = self.head()
         return head is not None and head.phase != DROPPED

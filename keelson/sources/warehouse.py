@@ -114,8 +114,7 @@ class LakeWarehouse(Warehouse):
 
     def last_batch(self, table: str) -> int | None:
         """Stream batch id recorded with the table's latest commit, if any."""
-        head = self._table(table).head()
-        return None if head is None else head.batch_id
+        return self._table(table).last_batch_id()
 
     def delete_matching(self, table: str, staging: str, keys: Sequence[str], batch_id: int | None = None) -> None:
         nxt = delete_keys(self.read(table), self.read(staging), keys)
