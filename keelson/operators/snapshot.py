@@ -71,13 +71,12 @@ def latest_per_key(
     agg = records.groupBy(*keys).agg(hi, lo)
     tie = ~F.col("_hi.r").eqNullSafe(F.col("_lo.r"))
     key_text = F.concat_ws(", ", *[F.col(k).cast("string") for k in keys])
-    first = keys[0]
-    guarded = F.when(tie, F.raise_error(F.concat(F.lit(message + ": key "), key_text))).otherwise(
-        F.col(first)
-    )
-    out = [guarded.alias(first), *[F.col(k) for k in keys[1:]]]
-    out += [F.col(f"_hi.r.{c}").alias(c) for c in others]
-    return agg.select(*out).select(*records.columns)
+    # A filter that raises on a tie: it is never pruned away, and unlike a
+    # rewritten key column it keeps the aggregation's partitioning on the
+    # key, so a following join or window on the key needs no new shuffle.
+    guard = F.when(tie, F.raise_error(F.concat(F.lit(message + ": key "), key_text))).otherwise(F.lit(True))
+    out = [F.col(k) for k in keys] + [F.col(f"_hi.r.{c}").alias(c) for c in others]
+    return agg.where(guard).select(*out).select(*records.columns)
 
 
 def prepare_snapshot(
