@@ -1,5 +1,10 @@
 """The SCD2 job: apply raw snapshot files to a history table, run by run.
 
+The history is stored as a folder of live versions, rewritten by every
+commit, plus folders of closed versions, each written once by the commit
+that closed them and never rewritten: a run costs the live rows and the
+changes, not the whole history.
+
 One run on date ``d``:
 
 1. read the raw JSON records of ``d`` (all subfolders, late files included);
@@ -22,7 +27,7 @@ import datetime as _dt
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators.changes import capture_changes, live_rows
@@ -103,12 +108,28 @@ class SnapshotJob:
             raise ValueError(f"snapshot {d} has no records; pass allow_empty=True to delete every key")
         return stage
 
+    def _live(self) -> Column:
+        cur = F.coalesce(F.col(self.layout.is_current), F.lit(False))
+        deleted = F.coalesce(F.col(self.layout.delete_flag), F.lit(True))
+        return cur & ~deleted
+
+    def commit_history(self, history: DataFrame, d, phase: str, keep_closed: bool):
+        """Commit ``history``: live versions to a new base folder, the others appended.
+
+        ``keep_closed`` keeps the closed folders of the current state (a run
+        only adds to them); without it ``history`` is the whole new state.
+        """
+        return self.history.commit_split(history.select(*self.layout.history), self._live(), keep_closed, d, phase)
+
     def adopt(self, location: str, as_of=None) -> None:
-        """Start from an existing history folder; its latest date is the last run."""
+        """Start from an existing history folder; its latest date is the last run.
+
+        The folder is read once and split into live and closed versions.
+        """
+        df = self.spark.read.parquet(location)
         if as_of is None:
-            df = self.spark.read.parquet(location)
             as_of = latest_run_date(df, self.layout).first()[0]
-        self.history.adopt(location, _as_date(as_of), ADOPTED)
+        self.commit_history(df, _as_date(as_of), ADOPTED, keep_closed=False)
 
     def run(self, run_date, phases: Iterable[str] = PHASES, skip_applied: bool = False) -> RunResult:
         """Apply snapshot ``run_date``; ``phases`` may stop after the soft deletes."""
@@ -123,19 +144,20 @@ class SnapshotJob:
         resume = head is not None and head.run_date == d and head.phase == SOFT_DELETE
         stage = self.stage(d)
         if head is None:
-            c = table.commit(open_versions(stage, d, self.layout).select(*self.layout.history), d, FIRST_LOAD)
+            c = self.commit_history(open_versions(stage, d, self.layout), d, FIRST_LOAD, keep_closed=False)
             self._changes(None, stage, d)
             return RunResult(d, FIRST_LOAD, c.location)
         status = "resumed" if resume else COMPLETE
+        # The base folder holds exactly the live versions; closed folders stay.
         if not resume and SOFT_DELETE in phases:
-            before = table.read()
+            before = table.read_base()
             self._changes(before, stage, d)
             nxt = apply_snapshot(before, stage, d, self.layout, deletes=True, upserts=False)
-            head = table.commit(nxt, d, SOFT_DELETE)
+            head = self.commit_history(nxt, d, SOFT_DELETE, keep_closed=True)
             status = SOFT_DELETE
         if UPSERT in phases:
-            nxt = apply_snapshot(table.read(), stage, d, self.layout, deletes=True, upserts=True)
-            head = table.commit(nxt, d, COMPLETE)
+            nxt = apply_snapshot(table.read_base(), stage, d, self.layout, deletes=True, upserts=True)
+            head = self.commit_history(nxt, d, COMPLETE, keep_closed=True)
             status = "resumed" if resume else COMPLETE
         return RunResult(d, status, head.location)
 
@@ -198,6 +220,6 @@ class SnapshotJob:
         if head is not None and head.run_date is not None and first <= head.run_date:
             log = table.log()
             prev = log.where(F.col("run_date") < F.lit(first)).agg(F.max("run_date")).first()[0]
-            table.commit(rollback(table.read(), first, self.layout), prev, ROLLED_BACK)
+            self.commit_history(rollback(table.read(), first, self.layout), prev, ROLLED_BACK, keep_closed=False)
         dates = run_dates if run_dates is not None else self.snapshot_dates()
         return self.run_all([d for d in dates if _as_date(d) >= first])

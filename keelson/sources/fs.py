@@ -25,3 +25,9 @@ def write_new_file(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` (file or folder) exists."""
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))

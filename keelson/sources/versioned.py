@@ -17,9 +17,11 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keelson.sources.fs import exists as path_exists
 from keelson.sources.fs import write_new_file
 
 DROPPED = "dropped"
@@ -149,6 +151,33 @@ class VersionedTable:
         """Write ``df`` as the next state and make it current."""
         return self._record(self._write(df, partition_by), run_date, phase, batch_id)
 
+    def commit_split(self, df: DataFrame, keep: Column, keep_appended: bool, run_date=None, phase=None) -> Commit:
+        """Write ``df`` split by ``keep``: kept rows become the base folder, the rest an appended one.
+
+        With ``keep_appended`` the appended folders of the current state stay
+        part of the new state, so rows that never change again are written
+        once and never rewritten.  One pass writes both halves.
+        """
+        head = self.head()
+        location = f"{self.root}/state-{uuid.uuid4().hex[:16]}"
+        df.withColumn("_keep", F.coalesce(keep, F.lit(False))).write.format(self.fmt).mode("errorifexists").partitionBy(
+            "_keep"
+        ).save(location)
+        base, rest = f"{location}/_keep=true", f"{location}/_keep=false"
+        if not path_exists(self.spark, base):
+            self.spark.createDataFrame([], df.schema).write.format(self.fmt).save(base)
+        kept = head.appended if (keep_appended and head is not None and head.phase != DROPPED) else ()
+        extra = (rest,) if path_exists(self.spark, rest) else ()
+        return self._record(base, run_date, phase, None, (*kept, *extra))
+
+    def read_base(self) -> DataFrame:
+        """Only the base folder of the current state."""
+        head = self.head()
+        if head is None or head.phase == DROPPED:
+            raise FileNotFoundError(f"no table committed at {self.root}")
+        self.spark.catalog.refreshByPath(head.location)
+        return self.spark.read.format(self.fmt).load(head.location)
+
     def append(self, df: DataFrame, run_date=None, phase=None, batch_id=None) -> Commit:
         """Add ``df``'s rows in a new folder; the next state is the current one plus it.
 

@@ -91,7 +91,7 @@ class SnapshotStream:
         table = self.job.history
         log = table.log()
         prev = log.where(F.col("run_date") < F.lit(first)).agg(F.max("run_date")).first()[0]
-        table.commit(rollback(table.read(), first, self.job.layout), prev, ROLLED_BACK)
+        self.job.commit_history(rollback(table.read(), first, self.job.layout), prev, ROLLED_BACK, keep_closed=False)
         for d in self._dates():
             if first <= d <= applied:
                 self.job.run(d, skip_applied=True)
