@@ -1,8 +1,8 @@
+WITH h AS (SELECT *, row_number() OVER () AS rid FROM emp_history)
 SELECT DISTINCT emp_id, rule FROM (
   SELECT emp_id, 'multiple_live' AS rule FROM emp_history WHERE is_current AND NOT delete_flag GROUP BY emp_id HAVING count(*) > 1
   UNION ALL
-  SELECT a.emp_id, 'overlap' FROM emp_history a JOIN emp_history b ON a.emp_id = b.emp_id
-    AND (a.start_date, a.end_date, a.row_hash, a.is_current, a.delete_flag) IS DISTINCT FROM (b.start_date, b.end_date, b.row_hash, b.is_current, b.delete_flag)
+  SELECT a.emp_id, 'overlap' FROM h a JOIN h b ON a.emp_id = b.emp_id AND a.rid <> b.rid
     AND a.start_date < coalesce(b.end_date, DATE '9999-12-31') AND b.start_date < coalesce(a.end_date, DATE '9999-12-31')
     AND coalesce(a.end_date, DATE '9999-12-31') > a.start_date AND coalesce(b.end_date, DATE '9999-12-31') > b.start_date
   UNION ALL
