@@ -61,10 +61,14 @@ def late_records(
 def history_violations(history: DataFrame, layout: HistoryLayout = EMPLOYEES, rule: str = "rule") -> DataFrame:
     """One row per (key, rule) broken by a history.
 
-    ``multiple_live``, ``overlap`` (intersecting non-empty ranges),
-    ``end_before_start``, ``current_with_end``, ``current_deleted`` and
-    ``bad_hash`` (stored fingerprint differs from the content's).
+    ``multiple_live``, ``overlap`` (intersecting non-empty ranges; two copies
+    of one row overlap), ``end_before_start``, ``current_with_end``,
+    ``current_deleted`` and ``bad_hash`` (stored fingerprint differs from the
+    content's).  Exact duplicate rows are first counted by an aggregation
+    combined on the map side, so the per-key window sees each distinct
+    version once however often it is repeated.
     """
+    versions = history.groupBy(*history.columns).agg(F.count(F.lit(1)).alias("_copies"))
     s, e = F.col(layout.start_date), F.col(layout.end_date)
     cur, dl = F.col(layout.is_current), F.col(layout.delete_flag)
     w = Window.partitionBy(*layout.keys)
@@ -74,16 +78,16 @@ def history_violations(history: DataFrame, layout: HistoryLayout = EMPLOYEES, ru
     end_or_max = F.coalesce(e, F.lit(date(9999, 12, 31)))
     prev_end = F.max(F.when(nonempty, end_or_max)).over(ordered)
     live = F.coalesce(cur, F.lit(False)) & ~F.coalesce(dl, F.lit(True))
-    n_live = F.count_if(live).over(w)
+    n_live = F.sum(F.when(live, F.col("_copies")).otherwise(0)).over(w)
     checks = [
         ("multiple_live", n_live > 1),
-        ("overlap", nonempty & (s < prev_end)),
+        ("overlap", nonempty & ((s < prev_end) | (F.col("_copies") > 1))),
         ("end_before_start", e < s),
         ("current_with_end", (cur & e.isNotNull()) | (~cur & e.isNull())),
         ("current_deleted", cur & dl),
         ("bad_hash", ~F.col(layout.row_hash).eqNullSafe(fingerprint(layout.fingerprinted))),
     ]
-    flags = history.select(
+    flags = versions.select(
         *layout.keys,
         F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(name)) for name, c in checks])).alias("_r"),
     )
@@ -188,7 +192,8 @@ def returned_after_delete(
         .rangeBetween(1, Window.unboundedFollowing)
     )
     nxt = F.min(F.when(~F.col(layout.delete_flag), F.col(layout.start_date))).over(w)
-    marked = history.select(
+    # Repeated rows change no answer; dropping them bounds each key's window.
+    marked = history.dropDuplicates().select(
         *layout.keys,
         F.col(layout.end_date).alias(deleted_on),
         nxt.alias(returned_on),

@@ -44,8 +44,12 @@ def normalize_keys(lines: DataFrame, column: str = "id", to: T.DataType = T.Long
 
 
 def matching_rows(target: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Target rows whose key appears in ``keys``; each once, NULL never matches."""
-    return target.join(keys.select(*on), list(on), "left_semi").select(*target.columns)
+    """Target rows whose key appears in ``keys``; each once, NULL never matches.
+
+    Keys are deduplicated first (combined on the map side), so a key listed
+    millions of times is one row on the join's build side.
+    """
+    return target.join(keys.select(*on).distinct(), list(on), "left_semi").select(*target.columns)
 
 
 def delete_keys(target: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -53,4 +57,4 @@ def delete_keys(target: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFr
     k = keys.select(*on)
     for c in on:
         k = k.where(F.col(c).isNotNull())
-    return target.join(k, list(on), "left_anti").select(*target.columns)
+    return target.join(k.distinct(), list(on), "left_anti").select(*target.columns)

@@ -10,7 +10,7 @@ parser.
 from __future__ import annotations
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,13 +83,21 @@ def validate_specs(spark: SparkSession, specs: DataFrame, path: str = "spec_path
         .when(F.coalesce(F.col("_bad_type"), F.lit(False)), "unknown_type")
     )
     checked = flagged.withColumn("_status", status)
-    # Rank the specs that pass every check within each database and table.
-    w = Window.partitionBy(
-        F.col("_status").isNull(), F.lower("spec.database_name"), F.lower("spec.table_name")
-    ).orderBy(path)
-    first = F.when(F.col("_status").isNull(), F.row_number().over(w))
-    out = checked.withColumn("_rank", first).withColumn(
+    # The first passing spec of each database and table, by an aggregation
+    # rather than a window, so one name repeated by many specs stays cheap.
+    name = [F.lower("spec.database_name").alias("_db"), F.lower("spec.table_name").alias("_tb")]
+    firsts = (
+        checked.where(F.col("_status").isNull())
+        .groupBy(*name)
+        .agg(F.min(path).alias("_first"))
+    )
+    keyed = checked.select("*", *name)
+    out = keyed.join(firsts, ["_db", "_tb"], "left").withColumn(
         "status",
-        F.coalesce(F.col("_status"), F.when(F.col("_rank") > 1, "duplicate_table"), F.lit("ok")),
+        F.coalesce(
+            F.col("_status"),
+            F.when(F.col("_first") < F.col(path), F.lit("duplicate_table")),
+            F.lit("ok"),
+        ),
     )
     return out.select(path, "status", "spec")
