@@ -27,7 +27,7 @@ import datetime as _dt
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators.changes import capture_changes, live_rows
@@ -102,11 +102,13 @@ class SnapshotJob:
         """Steps 1-3: quarantine, clean and stage snapshot ``d``; returns the stage as stored."""
         recs = self._records(d)
         self._quarantine(recs, d)
-        overwrite_merging_schema(prepare_snapshot(recs, d, self.layout), self.stage_path)
-        stage = read_table(self.spark, self.stage_path).where(F.col(self.layout.snapshot_date) == F.lit(d))
-        if not self.allow_empty and stage.isEmpty():
+        # Rows are counted while the stage is written, not by another job.
+        seen = Observation(f"stage-{d.isoformat()}")
+        clean = prepare_snapshot(recs, d, self.layout).observe(seen, F.count(F.lit(1)).alias("rows"))
+        overwrite_merging_schema(clean, self.stage_path)
+        if not self.allow_empty and seen.get["rows"] == 0:
             raise ValueError(f"snapshot {d} has no records; pass allow_empty=True to delete every key")
-        return stage
+        return read_table(self.spark, self.stage_path).where(F.col(self.layout.snapshot_date) == F.lit(d))
 
     def _live(self) -> Column:
         cur = F.coalesce(F.col(self.layout.is_current), F.lit(False))

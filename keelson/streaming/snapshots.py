@@ -1,24 +1,29 @@
 """Keep the SCD2 history, and its change feed, current as snapshot records stream in.
 
 Records arrive in extraction order.  Each micro-batch is landed in a table
-partitioned by snapshot date.  A snapshot date is complete once a record
-extracted on a later day has arrived; complete dates are applied in order
-with the batch SCD2 job.  Records that arrive for a date already applied
-restate the history from that date: it is rolled back to before the date
-and every applied run from there on is made again, which also rewrites
-those runs' change sets.  When the stream has delivered everything,
-``finish`` applies the dates still open.
+partitioned by snapshot date, and its records without a key go to the
+quarantine.  A snapshot date is complete once a record extracted on a later
+day has arrived; complete dates are applied in order with the batch SCD2
+job.  Records that arrive for a date already applied restate the history
+from that date: it is rolled back to before the date and every applied run
+from there on is made again in one pass (``replay_history``), committed
+once, and those runs' change sets are rewritten from ``replay_changes``.
+When the stream has delivered everything, ``finish`` applies the dates
+still open.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators.history import rollback
+from keelson.operators.replay import replay_changes, replay_history
+from keelson.operators.snapshot import prepare_snapshot
 from keelson.plans.scd2 import COMPLETE, ROLLED_BACK, SOFT_DELETE, SnapshotJob, _as_date
 from keelson.sources.fs import write_new_file
 
@@ -31,6 +36,9 @@ class SnapshotStream:
         self.spark: SparkSession = job.spark
         self.root = root.rstrip("/")
         self.landing = f"{self.root}/landing"
+        self.quarantine = job.quarantine_path
+        # Keyless records are quarantined as they land, once per batch.
+        self.job.quarantine_path = None
         self.job.records = None
         self._watermark: _dt.datetime | None = None
         self._loaded = False
@@ -73,6 +81,11 @@ class SnapshotStream:
         self._load_progress()
         layout = self.job.layout
         batch.write.mode("overwrite").partitionBy(layout.snapshot_date).parquet(f"{self.landing}/batch_id={batch_id}")
+        if self.quarantine:
+            no_key = F.lit(False)
+            for k in layout.keys:
+                no_key = no_key | F.col(k).isNull()
+            batch.where(no_key).write.mode("overwrite").parquet(f"{self.quarantine}/batch_id={batch_id}")
         stats = batch.agg(F.max(layout.order_by).alias("w"), F.min(layout.snapshot_date).alias("first")).first()
         if stats.w is not None and (self._watermark is None or stats.w > self._watermark):
             self._watermark = stats.w
@@ -88,13 +101,21 @@ class SnapshotStream:
         self._save_progress(batch_id)
 
     def _restate(self, first: _dt.date, applied: _dt.date) -> None:
+        layout = self.job.layout
         table = self.job.history
-        log = table.log()
-        prev = log.where(F.col("run_date") < F.lit(first)).agg(F.max("run_date")).first()[0]
-        self.job.commit_history(rollback(table.read(), first, self.job.layout), prev, ROLLED_BACK, keep_closed=False)
-        for d in self._dates():
-            if first <= d <= applied:
-                self.job.run(d, skip_applied=True)
+        rolled = rollback(table.read(), first, layout)
+        dates = [d for d in self._dates() if first <= d <= applied]
+        recs = self.job.records.where(F.col(layout.snapshot_date).isin(dates))
+        snaps = prepare_snapshot(recs, None, layout)
+        if self.job.changes_path:
+            # Change sets are computed from the state before the restatement
+            # is committed, then each restated run's partition is replaced.
+            staged = f"{self.root}/restated-{first.isoformat()}-{applied.isoformat()}-{uuid.uuid4().hex[:8]}"
+            replay_changes(rolled, snaps, dates, layout).write.partitionBy("run_date").parquet(staged)
+            for d in dates:
+                part = self.spark.read.parquet(staged).where(F.col("run_date") == F.lit(d)).drop("run_date")
+                part.write.mode("overwrite").parquet(f"{self.job.changes_path}/run_date={d.isoformat()}")
+        self.job.commit_history(replay_history(rolled, snaps, dates, layout), applied, COMPLETE, keep_closed=False)
 
     def _dates(self) -> list[_dt.date]:
         rows = self.job.records.select(self.job.layout.snapshot_date).distinct().collect()
