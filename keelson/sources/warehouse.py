@@ -21,7 +21,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.operators.keys import delete_keys
@@ -224,8 +223,3 @@ class JdbcWarehouse(Warehouse):
                 stmt.close()
         finally:
             conn.close()
-
-
-def with_key_types(keys: DataFrame, target_schema: T.StructType, columns: Sequence[str]) -> DataFrame:
-    """Cast staged key columns to the target table's key types."""
-    return keys.select(*[F.col(c).cast(target_schema[c].dataType).alias(c) for c in columns])

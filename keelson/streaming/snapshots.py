@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from keelson.operators.history import rollback
 from keelson.operators.replay import replay_changes, replay_history
 from keelson.operators.snapshot import prepare_snapshot
-from keelson.plans.scd2 import COMPLETE, ROLLED_BACK, SOFT_DELETE, SnapshotJob, _as_date
+from keelson.plans.scd2 import COMPLETE, SOFT_DELETE, SnapshotJob, _as_date
 from keelson.sources.fs import write_new_file
 
 

@@ -23,8 +23,8 @@ def sf_dir(sf: str = "sf0.01") -> str:
     return os.path.join(data_root(), sf)
 
 
-@pytest.fixture(scope="session")
-def spark():
+def make_session() -> SparkSession:
+    """A local session with its own scratch folders for checkpoints and tables."""
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     s = (
         SparkSession.builder.master("local[8]")
@@ -39,7 +39,12 @@ def spark():
     )
     s.sparkContext.setLogLevel("ERROR")
     s.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-    yield s
+    return s
+
+
+@pytest.fixture(scope="session")
+def spark():
+    yield make_session()
 
 
 def duck(sql: str, sf: str = "sf0.01", tables=TABLES):

@@ -17,7 +17,7 @@ from keelson.operators.keys import delete_keys, matching_rows, normalize_keys
 from keelson.operators.merge import merge
 from keelson.operators.snapshot import latest_per_key, prepare_snapshot
 
-D1, D2, D3 = dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1)
+JAN, FEB, MAR = dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1)
 SNAP = "emp_id bigint, first_name string, last_name string, address string, phone_number string, is_contractor boolean"
 REC = "snapshot_date date, " + SNAP + ", dept_code string, extracted_at timestamp_ntz, source_file string"
 
@@ -28,12 +28,12 @@ def employees(spark, day, rows):
     return spark.createDataFrame([(day, *r, "D", t, "f.json") for r in rows], REC)
 
 
-def f2(spark):
+def three_snapshots(spark):
     a = [(1, "Ada", "Reed", "1 Elm St", "555-0101", False), (2, "Bo", "Lane", "2 Oak St", "555-0102", True),
          (3, "Cy", "Hart", "3 Ash St", "555-0103", False)]
     b = [a[0], (2, "Bo", "Lane", "9 Fir St", "555-0102", True), (4, "Di", "Moss", "4 Yew St", None, True)]
     c = [a[0], a[1], a[2], (4, "Di", "Moss", "4 Yew St", None, True)]
-    return [(D1, a), (D2, b), (D3, c)]
+    return [(JAN, a), (FEB, b), (MAR, c)]
 
 
 def _key(row):
@@ -127,9 +127,9 @@ def test_latest_per_key_hot_key(spark):
 
 
 def test_prepare_snapshot_drops_null_keys_and_other_dates(spark):
-    recs = employees(spark, D1, [(1, "A", None, None, None, None), (None, "N", None, None, None, None)])
-    recs = recs.unionByName(employees(spark, D2, [(5, "B", None, None, None, None)]))
-    out = prepare_snapshot(recs, D1)
+    recs = employees(spark, JAN, [(1, "A", None, None, None, None), (None, "N", None, None, None, None)])
+    recs = recs.unionByName(employees(spark, FEB, [(5, "B", None, None, None, None)]))
+    out = prepare_snapshot(recs, JAN)
     assert rows(out, "emp_id") == [(1,)]
     assert "row_hash" in out.columns
 
@@ -144,21 +144,21 @@ def run_all_sequential(spark, snaps, layout=HistoryLayout()):
 
 
 def test_history_after_three_snapshots(spark):
-    hist = run_all_sequential(spark, f2(spark))
+    hist = run_all_sequential(spark, three_snapshots(spark))
     got = rows(hist, "emp_id", "address", "start_date", "end_date", "is_current", "delete_flag")
     assert got == sorted([
-        (1, "1 Elm St", D1, None, True, False),
-        (2, "2 Oak St", D1, D2, False, False),
-        (2, "9 Fir St", D2, D3, False, False),
-        (2, "2 Oak St", D3, None, True, False),
-        (3, "3 Ash St", D1, D2, False, True),
-        (3, "3 Ash St", D3, None, True, False),
-        (4, "4 Yew St", D2, None, True, False),
+        (1, "1 Elm St", JAN, None, True, False),
+        (2, "2 Oak St", JAN, FEB, False, False),
+        (2, "9 Fir St", FEB, MAR, False, False),
+        (2, "2 Oak St", MAR, None, True, False),
+        (3, "3 Ash St", JAN, FEB, False, True),
+        (3, "3 Ash St", MAR, None, True, False),
+        (4, "4 Yew St", FEB, None, True, False),
     ], key=_key)
 
 
 def test_change_set_of_second_snapshot(spark):
-    (d1, a), (d2, b), _ = f2(spark)
+    (d1, a), (d2, b), _ = three_snapshots(spark)
     hist = open_versions(prepare_snapshot(employees(spark, d1, a), d1), d1)
     out = ch.capture_changes(ch.live_rows(hist), prepare_snapshot(employees(spark, d2, b), d2))
     assert rows(out, "emp_id", "change_type", "delete_flag") == [
@@ -166,7 +166,7 @@ def test_change_set_of_second_snapshot(spark):
 
 
 def test_same_snapshot_twice_changes_nothing(spark):
-    (d1, a), _, _ = f2(spark)
+    (d1, a), _, _ = three_snapshots(spark)
     once = run_all_sequential(spark, [(d1, a)])
     s = prepare_snapshot(employees(spark, d1, a), d1)
     again = apply_snapshot(once, s, d1)
@@ -174,7 +174,7 @@ def test_same_snapshot_twice_changes_nothing(spark):
 
 
 def test_column_order_does_not_matter(spark):
-    (d1, a), (d2, b), _ = f2(spark)
+    (d1, a), (d2, b), _ = three_snapshots(spark)
     hist = open_versions(prepare_snapshot(employees(spark, d1, a), d1), d1)
     s = prepare_snapshot(employees(spark, d2, b), d2)
     shuffled = s.select(*reversed(s.columns))
@@ -184,33 +184,33 @@ def test_column_order_does_not_matter(spark):
 def test_compare_columns_catches_null_shift(spark):
     a = [(1, "Lee", None, "x", None, None)]
     b = [(1, None, "Lee", "x", None, None)]
-    by_hash = run_all_sequential(spark, [(D1, a), (D2, b)])
-    by_cols = run_all_sequential(spark, [(D1, a), (D2, b)], HistoryLayout(compare="columns"))
+    by_hash = run_all_sequential(spark, [(JAN, a), (FEB, b)])
+    by_cols = run_all_sequential(spark, [(JAN, a), (FEB, b)], HistoryLayout(compare="columns"))
     assert by_hash.count() == 1
     assert by_cols.count() == 2
 
 
 def test_two_changes_on_one_day_leave_zero_length_version(spark):
-    (d1, a), (_, b), _ = f2(spark)
+    (d1, a), (_, b), _ = three_snapshots(spark)
     hist = run_all_sequential(spark, [(d1, a)])
-    hist = apply_snapshot(hist, prepare_snapshot(employees(spark, D2, b), D2), D2)
-    hist = apply_snapshot(hist, prepare_snapshot(employees(spark, D2, a), D2), D2)
+    hist = apply_snapshot(hist, prepare_snapshot(employees(spark, FEB, b), FEB), FEB)
+    hist = apply_snapshot(hist, prepare_snapshot(employees(spark, FEB, a), FEB), FEB)
     zero = hist.where((F.col("start_date") == F.col("end_date")))
     assert zero.count() >= 1
 
 
 def test_rollback_undoes_later_runs(spark):
-    snaps = f2(spark)
+    snaps = three_snapshots(spark)
     after_two = run_all_sequential(spark, snaps[:2])
     after_three = run_all_sequential(spark, snaps)
     cols = ("emp_id", "start_date", "end_date", "is_current", "delete_flag")
-    assert rows(rollback(after_three, D3), *cols) == rows(after_two, *cols)
+    assert rows(rollback(after_three, MAR), *cols) == rows(after_two, *cols)
 
 
 def test_as_of_is_half_open(spark):
-    hist = run_all_sequential(spark, f2(spark))
-    assert rows(as_of(hist, D2).where("emp_id = 2"), "address") == [("9 Fir St",)]
-    assert rows(as_of(hist, D2 - dt.timedelta(days=1)).where("emp_id = 2"), "address") == [("2 Oak St",)]
+    hist = run_all_sequential(spark, three_snapshots(spark))
+    assert rows(as_of(hist, FEB).where("emp_id = 2"), "address") == [("9 Fir St",)]
+    assert rows(as_of(hist, FEB - dt.timedelta(days=1)).where("emp_id = 2"), "address") == [("2 Oak St",)]
 
 
 def test_merge_updates_inserts_and_rejects_double_match(spark):
