@@ -368,3 +368,34 @@ def check_table_exists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the catalog holds each table a spec names, after registration."""
     register_table_from_config(spark, tables_dir)
     return tables_named_by_specs(spark, table(spark, tables_dir, "table_specs"))
+
+
+def delete_request_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delete-key file: lines, invalid lines, distinct valid keys and staff rows they match.
+
+    Staff rows are counted per id first and key files reduced to distinct
+    (file, key) pairs, both combined on the map side, so neither a hot id nor
+    a key repeated across many lines multiplies rows in the join.
+    """
+    lines = keys.typed_keys(table(spark, tables_dir, "delete_keys"), "id", T.LongType(), out="key")
+    per_file = lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("key").isNull()).alias("invalid_lines"),
+        F.count_distinct("key").alias("valid_keys"),
+        F.max("received_at").alias("received_at"),
+    )
+    staff_ids = table(spark, tables_dir, "staff_table").where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    pairs = lines.where(F.col("key").isNotNull()).select("file_name", "key").distinct()
+    matched = pairs.join(staff_ids, pairs["key"] == staff_ids["id"]).groupBy("file_name").agg(
+        F.sum("rows").alias("matched_rows")
+    )
+    return per_file.join(matched, "file_name", "left").select(
+        "file_name",
+        "received_at",
+        "lines",
+        "invalid_lines",
+        "valid_keys",
+        F.coalesce(F.col("matched_rows"), F.lit(0)).cast("bigint").alias("matched_rows"),
+    )
