@@ -91,8 +91,28 @@ def apply_snapshot(
 
 
 def soft_delete(history: DataFrame, snapshot: DataFrame, run_date, layout: HistoryLayout = EMPLOYEES) -> DataFrame:
-    """First half of a run: close and flag live versions whose key left."""
-    return apply_snapshot(history, snapshot, run_date, layout, deletes=True, upserts=False)
+    """First half of a run: close and flag live versions whose key left.
+
+    Only the snapshot's keys take part, so the join shuffles the live rows
+    and one key column, not the snapshot's content.
+    """
+    d = _day(run_date)
+    present = snapshot.select(*layout.keys).distinct().withColumn("_present", F.lit(True))
+    live = live_rows(history, layout).join(present, list(layout.keys), "left")
+    gone = F.col("_present").isNull()
+    closed = live.select(
+        *[
+            F.when(gone, d).otherwise(F.col(c)).alias(c)
+            if c == layout.end_date
+            else (F.col(c) & ~gone).alias(c)
+            if c == layout.is_current
+            else (F.col(c) | gone).alias(c)
+            if c == layout.delete_flag
+            else F.col(c)
+            for c in layout.history
+        ]
+    )
+    return _not_live(history, layout).select(*layout.history).unionByName(closed)
 
 
 def rollback(history: DataFrame, from_date, layout: HistoryLayout = EMPLOYEES) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators.changes import capture_changes, live_rows
 from keelson.operators.columns import EMPLOYEE_RECORD_SCHEMA, EMPLOYEES, HistoryLayout
-from keelson.operators.history import apply_snapshot, latest_run_date, open_versions, rollback
+from keelson.operators.history import apply_snapshot, latest_run_date, open_versions, rollback, soft_delete
 from keelson.operators.snapshot import prepare_snapshot
 from keelson.sources.files import overwrite_merging_schema, read_json_records, read_table
 from keelson.sources.versioned import VersionedTable
@@ -154,7 +154,7 @@ class SnapshotJob:
         if not resume and SOFT_DELETE in phases:
             before = table.read_base()
             self._changes(before, stage, d)
-            nxt = apply_snapshot(before, stage, d, self.layout, deletes=True, upserts=False)
+            nxt = soft_delete(before, stage, d, self.layout)
             head = self.commit_history(nxt, d, SOFT_DELETE, keep_closed=True)
             status = SOFT_DELETE
         if UPSERT in phases:
@@ -182,11 +182,12 @@ class SnapshotJob:
         into a landing table partitioned by snapshot date, so each run reads
         only its own partition instead of parsing every file again.
         """
+        if self.records is None and not callable(self.raw_path) and self.landing_path:
+            if run_dates is None or len(run_dates) > 1:
+                self.land()
         if run_dates is None:
             run_dates = self.snapshot_dates()
         dates = sorted(_as_date(d) for d in run_dates)
-        if len(dates) > 1 and self.records is None and not callable(self.raw_path) and self.landing_path:
-            self.land()
         return [self.run(d, skip_applied=True) for d in dates]
 
     def land(self) -> None:
