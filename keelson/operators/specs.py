@@ -24,6 +24,12 @@ REQUIRED = ("database_name", "table_name", "s3_location", "columns")
 MAX_DISTINCT_TYPES = 100_000
 
 
+def read_spec_documents(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+    """Spec documents stored as files: one row per file, ``spec_path`` and ``body`` (UTF-8 text)."""
+    docs = spark.read.option("wholetext", True).option("recursiveFileLookup", recursive).text(path)
+    return docs.select(F.col("_metadata.file_path").alias("spec_path"), F.col("value").alias("body"))
+
+
 def parse_specs(specs: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``spec`` (the parsed object, NULL fields when absent) and ``json_ok``."""
     text = F.regexp_replace(F.col(body), "^\ufeff", "")

@@ -164,13 +164,21 @@ class JdbcWarehouse(Warehouse):
         return self.spark.read.format("jdbc").options(url=self.url, query=sql, **self.properties).load()
 
     def exists(self, table: str) -> bool:
+        """Ask the database's catalog (JDBC metadata) whether the table exists."""
+        schema, _, name = table.rpartition(".")
+        conn = self._connect()
         try:
-            self.query(f"SELECT 1 FROM {quote_ident(table, self.q)} WHERE 1 = 0").schema
-            return True
-        except Exception as e:
-            if "not" in str(e).lower() and "exist" in str(e).lower():
-                return False
-            raise
+            meta = conn.getMetaData()
+            for candidate in {name, name.upper(), name.lower()}:
+                rs = meta.getTables(None, schema or None, candidate, None)
+                try:
+                    if rs.next():
+                        return True
+                finally:
+                    rs.close()
+            return False
+        finally:
+            conn.close()
 
     def replace(self, table: str, df: DataFrame) -> None:
         props = {**self.properties, "batchsize": str(self.batchsize), "truncate": "true"}
@@ -199,8 +207,8 @@ class JdbcWarehouse(Warehouse):
         if self.exists(table):
             self.execute([f"DROP TABLE {quote_ident(table, self.q)}"])
 
-    def execute(self, statements: Sequence[str]) -> None:
-        """Run statements in one transaction on the Spark driver; roll back on error."""
+    def _connect(self):
+        # One JDBC connection opened on the Spark driver, through its JVM.
         jvm = self.spark.sparkContext._jvm
         props = jvm.java.util.Properties()
         for k, v in self.properties.items():
@@ -208,7 +216,11 @@ class JdbcWarehouse(Warehouse):
                 props.setProperty(k, v)
         if "driver" in self.properties:
             jvm.java.lang.Class.forName(self.properties["driver"])
-        conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
+        return jvm.java.sql.DriverManager.getConnection(self.url, props)
+
+    def execute(self, statements: Sequence[str]) -> None:
+        """Run statements in one transaction on the Spark driver; roll back on error."""
+        conn = self._connect()
         try:
             conn.setAutoCommit(False)
             stmt = conn.createStatement()

@@ -253,7 +253,7 @@ def spec(db="hr", t="t", cols=(("id", "int"),), **extra):
 
 def test_validate_specs_first_failing_check(spark):
     docs = [
-        "﻿" + spec(t="bom"),
+        "\ufeff" + spec(t="bom"),
         spec(t="A"),
         spec(t="a", cols=(("x", "string"),)),
         '{"database_name": "hr", "table_name": "t"',
@@ -300,3 +300,15 @@ def test_discover_merges_schemas_and_recovers_new_partitions(spark):
     spark.createDataFrame([(4, "r03")], "k int, p string").write.mode("append").partitionBy("p").parquet(root)
     tb.discover(spark, root, "crawl_db", "t")
     assert spark.table("crawl_db.t").count() == 4
+
+
+def test_spec_documents_read_from_files(spark):
+    from keelson.operators.specs import read_spec_documents
+
+    root = fresh()
+    os.makedirs(f"{root}/a/b")
+    with open(f"{root}/a/b/one.json", "w", encoding="utf-8") as fh:
+        fh.write("\ufeff" + spec(t="from_file"))
+    docs = read_spec_documents(spark, root)
+    got = validate_specs(spark, docs).collect()
+    assert [(r.spec_path.endswith("a/b/one.json"), r.status) for r in got] == [(True, "ok")]
