@@ -115,14 +115,28 @@ class SnapshotJob:
         deleted = F.coalesce(F.col(self.layout.delete_flag), F.lit(True))
         return cur & ~deleted
 
-    def commit_history(self, history: DataFrame, d, phase: str, keep_closed: bool):
+    def commit_history(self, history: DataFrame, d, phase: str, keep_closed):
         """Commit ``history``: live versions to a new base folder, the others appended.
 
-        ``keep_closed`` keeps the closed folders of the current state (a run
-        only adds to them); without it ``history`` is the whole new state.
+        ``keep_closed=True`` keeps the closed folders of the current state (a
+        run only adds to them), a list keeps those parts, ``False`` makes
+        ``history`` the whole new state.
         """
         return self.history.commit_split(history.select(*self.layout.history), self._live(), keep_closed, d, phase)
 
+    def rolled_back(self, first: _dt.date) -> tuple[DataFrame, list]:
+        """The history as before the run of ``first``, reading only what that can change.
+
+        A closed folder written by a run before ``first`` holds versions closed
+        before it, which a rollback leaves alone; those folders are returned
+        to be kept as they are.  The live folder and later folders are read
+        and rolled back.
+        """
+        head = self.history.head()
+        stable = [(p, d) for p, d in head.parts if d is not None and d < first]
+        touched = [head.location] + [p for p, d in head.parts if not (d is not None and d < first)]
+        return rollback(self.history.read_parts(touched), first, self.layout), stable
+
     def adopt(self, location: str, as_of=None) -> None:
         """Start from an existing history folder; its latest date is the last run.
 
@@ -223,6 +237,7 @@ class SnapshotJob:
         if head is not None and head.run_date is not None and first <= head.run_date:
             log = table.log()
             prev = log.where(F.col("run_date") < F.lit(first)).agg(F.max("run_date")).first()[0]
-            self.commit_history(rollback(table.read(), first, self.layout), prev, ROLLED_BACK, keep_closed=False)
+            rolled, stable = self.rolled_back(first)
+            self.commit_history(rolled, prev, ROLLED_BACK, keep_closed=stable)
         dates = run_dates if run_dates is not None else self.snapshot_dates()
         return self.run_all([d for d in dates if _as_date(d) >= first])

@@ -31,6 +31,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("seq", T.LongType()),
         T.StructField("location", T.StringType()),
         T.StructField("appended", T.ArrayType(T.StringType())),
+        T.StructField("appended_dates", T.ArrayType(T.DateType())),
         T.StructField("run_date", T.DateType()),
         T.StructField("phase", T.StringType()),
         T.StructField("batch_id", T.LongType()),
@@ -47,6 +48,13 @@ class Commit:
     phase: str | None
     batch_id: int | None
     appended: tuple[str, ...] = ()
+    appended_dates: tuple[_dt.date | None, ...] = ()
+
+    @property
+    def parts(self) -> list[tuple[str, _dt.date | None]]:
+        """Appended folders with the run date of the commit that wrote each."""
+        dates = list(self.appended_dates) + [None] * (len(self.appended) - len(self.appended_dates))
+        return list(zip(self.appended, dates))
 
     @property
     def locations(self) -> list[str]:
@@ -92,7 +100,9 @@ class VersionedTable:
         if not rows:
             return None
         r = rows[0]
-        self._head = Commit(r.seq, r.location, r.run_date, r.phase, r.batch_id, tuple(r.appended or ()))
+        self._head = Commit(
+            r.seq, r.location, r.run_date, r.phase, r.batch_id, tuple(r.appended or ()), tuple(r.appended_dates or ())
+        )
         return self._head
 
     def last_batch_id(self) -> int | None:
@@ -119,7 +129,7 @@ class VersionedTable:
             reader = reader.schema(self.spark.read.format(self.fmt).load(head.location).schema)
         return reader.load(head.locations)
 
-    def _record(self, location: str, run_date=None, phase=None, batch_id=None, appended=()) -> Commit:
+    def _record(self, location: str, run_date=None, phase=None, batch_id=None, appended=(), appended_dates=()) -> Commit:
         head = self.head()
         seq = 0 if head is None else head.seq + 1
         record = {
@@ -129,6 +139,7 @@ class VersionedTable:
             "phase": phase,
             "batch_id": batch_id,
             "appended": list(appended),
+            "appended_dates": [None if d is None else d.isoformat() for d in appended_dates],
             "committed_at": _dt.datetime.now().isoformat(),
         }
         # One file per commit, created only if absent: a second writer racing
@@ -136,7 +147,7 @@ class VersionedTable:
         write_new_file(self.spark, f"{self._commits}/{seq:020d}.json", json.dumps(record) + "\n")
         if self.name and phase != DROPPED:
             self._point_catalog(location)
-        self._head = Commit(seq, location, run_date, phase, batch_id, tuple(appended))
+        self._head = Commit(seq, location, run_date, phase, batch_id, tuple(appended), tuple(appended_dates))
         return self._head
 
     def _write(self, df: DataFrame, partition_by=()) -> str:
@@ -151,12 +162,20 @@ class VersionedTable:
         """Write ``df`` as the next state and make it current."""
         return self._record(self._write(df, partition_by), run_date, phase, batch_id)
 
-    def commit_split(self, df: DataFrame, keep: Column, keep_appended: bool, run_date=None, phase=None) -> Commit:
+    def commit_split(
+        self,
+        df: DataFrame,
+        keep: Column,
+        keep_appended: bool | list[tuple[str, _dt.date | None]],
+        run_date=None,
+        phase=None,
+    ) -> Commit:
         """Write ``df`` split by ``keep``: kept rows become the base folder, the rest an appended one.
 
-        With ``keep_appended`` the appended folders of the current state stay
-        part of the new state, so rows that never change again are written
-        once and never rewritten.  One pass writes both halves.
+        ``keep_appended=True`` keeps every appended folder of the current
+        state, a list keeps those (folder, run date) parts, ``False`` none;
+        kept folders are never rewritten.  One pass writes both halves, and
+        the new appended folder is labelled with ``run_date``.
         """
         head = self.head()
         location = f"{self.root}/state-{uuid.uuid4().hex[:16]}"
@@ -166,9 +185,19 @@ class VersionedTable:
         base, rest = f"{location}/_keep=true", f"{location}/_keep=false"
         if not path_exists(self.spark, base):
             self.spark.createDataFrame([], df.schema).write.format(self.fmt).save(base)
-        kept = head.appended if (keep_appended and head is not None and head.phase != DROPPED) else ()
-        extra = (rest,) if path_exists(self.spark, rest) else ()
-        return self._record(base, run_date, phase, None, (*kept, *extra))
+        if keep_appended is True:
+            kept = head.parts if (head is not None and head.phase != DROPPED) else []
+        else:
+            kept = list(keep_appended or [])
+        if path_exists(self.spark, rest):
+            kept.append((rest, run_date))
+        return self._record(base, run_date, phase, None, [p for p, _ in kept], [d for _, d in kept])
+
+    def read_parts(self, folders: list[str]) -> DataFrame:
+        """Rows of the given folders of this table, with the table's schema."""
+        head = self.head()
+        schema = self.spark.read.format(self.fmt).load(head.location).schema
+        return self.spark.read.format(self.fmt).schema(schema).load(folders)
 
     def read_base(self) -> DataFrame:
         """Only the base folder of the current state."""
@@ -187,7 +216,8 @@ class VersionedTable:
         location = self._write(df)
         if head is None or head.phase == DROPPED:
             return self._record(location, run_date, phase, batch_id)
-        return self._record(head.location, run_date, phase, batch_id, (*head.appended, location))
+        parts = [*head.parts, (location, run_date)]
+        return self._record(head.location, run_date, phase, batch_id, [p for p, _ in parts], [d for _, d in parts])
 
     def adopt(self, location: str, run_date=None, phase: str = "adopted") -> Commit:
         """Make an existing folder the current state without copying it."""

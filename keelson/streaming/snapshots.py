@@ -21,7 +21,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.operators.history import rollback
 from keelson.operators.replay import replay_changes, replay_history
 from keelson.operators.snapshot import prepare_snapshot
 from keelson.plans.scd2 import COMPLETE, SOFT_DELETE, SnapshotJob, _as_date
@@ -102,8 +101,7 @@ class SnapshotStream:
 
     def _restate(self, first: _dt.date, applied: _dt.date) -> None:
         layout = self.job.layout
-        table = self.job.history
-        rolled = rollback(table.read(), first, layout)
+        rolled, stable = self.job.rolled_back(first)
         dates = [d for d in self._dates() if first <= d <= applied]
         recs = self.job.records.where(F.col(layout.snapshot_date).isin(dates))
         snaps = prepare_snapshot(recs, None, layout)
@@ -115,7 +113,7 @@ class SnapshotStream:
             for d in dates:
                 part = self.spark.read.parquet(staged).where(F.col("run_date") == F.lit(d)).drop("run_date")
                 part.write.mode("overwrite").parquet(f"{self.job.changes_path}/run_date={d.isoformat()}")
-        self.job.commit_history(replay_history(rolled, snaps, dates, layout), applied, COMPLETE, keep_closed=False)
+        self.job.commit_history(replay_history(rolled, snaps, dates, layout), applied, COMPLETE, keep_closed=stable)
 
     def _dates(self) -> list[_dt.date]:
         rows = self.job.records.select(self.job.layout.snapshot_date).distinct().collect()
