@@ -146,7 +146,7 @@ class VersionedTable:
         # for the same sequence number fails instead of overwriting.
         write_new_file(self.spark, f"{self._commits}/{seq:020d}.json", json.dumps(record) + "\n")
         if self.name and phase != DROPPED:
-            self._point_catalog(location)
+            self._point_catalog(location, appended)
         self._head = Commit(seq, location, run_date, phase, batch_id, tuple(appended), tuple(appended_dates))
         return self._head
 
@@ -228,10 +228,11 @@ class VersionedTable:
         if self.exists():
             self._record("", None, DROPPED)
 
-    def _point_catalog(self, location: str) -> None:
-        q = ".".join(f"`{p}`" for p in self.name.split("."))
-        if self.spark.catalog.tableExists(self.name):
-            self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{location}'")
-            self.spark.sql(f"REFRESH TABLE {q}")
-        else:
-            self.spark.sql(f"CREATE TABLE {q} USING {self.fmt} LOCATION '{location}'")
+    def _point_catalog(self, location: str, appended=()) -> None:
+        """Publish the state under ``self.name`` as a view over all its folders."""
+        parts = ".".join(f"`{p}`" for p in self.name.split("."))
+        if "." in self.name:
+            db = self.name.rsplit(".", 1)[0]
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {'.'.join(f'`{p}`' for p in db.split('.'))}")
+        selects = " UNION ALL ".join(f"SELECT * FROM {self.fmt}.`{loc}`" for loc in [location, *appended])
+        self.spark.sql(f"CREATE OR REPLACE VIEW {parts} AS {selects}")

@@ -312,3 +312,34 @@ def test_spec_documents_read_from_files(spark):
     docs = read_spec_documents(spark, root)
     got = validate_specs(spark, docs).collect()
     assert [(r.spec_path.endswith("a/b/one.json"), r.status) for r in got] == [(True, "ok")]
+
+
+def test_history_readable_by_name_and_restated_from_a_date(spark):
+    raw = fresh()
+    d1, d2, d3, d4 = [dt.date(2024, m, 1) for m in (1, 2, 3, 4)]
+    write_raw(spark, raw, d1, [(1, "a", "x"), (2, "b", "y")])
+    write_raw(spark, raw, d2, [(1, "a", "x2")])
+    write_raw(spark, raw, d3, [(1, "a", "x3"), (2, "b", "y")])
+    write_raw(spark, raw, d4, [(1, "a", "x3"), (2, "b", "y")])
+    root = fresh()
+    job = SnapshotJob(spark, raw, f"{root}/stage", f"{root}/history", table_name="hr_named.employee_history")
+    job.run_all()
+    assert spark.table("hr_named.employee_history").count() == job.history.read().count() == 5
+    before = {p for p, _ in job.history.head().parts}
+    # A late record of a made-up employee arrives for the third date.
+    late = fresh()
+    write_raw(spark, late, d3, [(3, "c", "z")])
+    job.raw_path = [raw, late]
+    job.restate(files.read_json_records(spark, late, REC))
+    kept = [p for p, d in job.history.head().parts if d is not None and d < d3]
+    assert kept and set(kept) <= before
+    versions = sorted((r.emp_id, str(r.start_date), str(r.end_date), r.delete_flag) for r in job.history.read().collect())
+    assert versions == [
+        (1, "2024-01-01", "2024-02-01", False),
+        (1, "2024-02-01", "2024-03-01", False),
+        (1, "2024-03-01", "None", False),
+        (2, "2024-01-01", "2024-02-01", True),
+        (2, "2024-03-01", "None", False),
+        (3, "2024-03-01", "2024-04-01", True),
+    ]
+    assert spark.table("hr_named.employee_history").count() == 6
