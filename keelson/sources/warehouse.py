@@ -160,8 +160,35 @@ class JdbcWarehouse(Warehouse):
             )
         return self.spark.read.jdbc(self.url, quote_ident(table, self.q), properties=self.properties)
 
-    def query(self, sql: str) -> DataFrame:
-        return self.spark.read.format("jdbc").options(url=self.url, query=sql, **self.properties).load()
+    def query(self, sql: str, partition_column: str | None = None) -> DataFrame:
+        """Rows of ``sql``; with a numeric ``partition_column``, read in parallel ranges.
+
+        The range bounds come from one MIN/MAX query; rows outside them are
+        still read (the first and last ranges are open), so bounds only
+        shape the split.
+        """
+        if not partition_column:
+            return self.spark.read.format("jdbc").options(url=self.url, query=sql, **self.properties).load()
+        c = quote_ident(partition_column, self.q)
+        lo, hi = self.query(f"SELECT MIN({c}) AS lo, MAX({c}) AS hi FROM ({sql}) b").first()
+        if lo is None:
+            return self.query(sql)
+        return self.spark.read.jdbc(
+            self.url,
+            f"({sql}) b",
+            column=partition_column,
+            lowerBound=int(lo),
+            upperBound=int(hi) + 1,
+            numPartitions=self.num_partitions,
+            properties=self.properties,
+        )
+
+    def unload(self, query: DataFrame | str, path: str, parallel: bool = True, partition_column: str | None = None) -> None:
+        """Export a query result to Parquet, replacing the folder; parallel ranges when possible."""
+        df = query if isinstance(query, DataFrame) else self.query(query, partition_column if parallel else None)
+        if not parallel:
+            df = df.coalesce(1)
+        df.write.mode("overwrite").parquet(path)
 
     def exists(self, table: str) -> bool:
         """Ask the database's catalog (JDBC metadata) whether the table exists."""
