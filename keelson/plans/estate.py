@@ -144,9 +144,7 @@ def _change_parts(spark, tables_dir, day):
 
 def union_change_images(spark: SparkSession, tables_dir: str, day=FIRST_2024_RUN) -> DataFrame:
     """Old images, new images and delete markers stacked by column name."""
-    pre, post, gone = _change_parts(spark, tables_dir, day)
-    # The parts are stacked by name, so their column order may differ.
-    return ch.union_change_images(pre, post.select(*reversed(post.columns)), gone)
+    return ch.union_change_images(*_change_parts(spark, tables_dir, day))
 
 
 def _soft_delete_merge(history: DataFrame, change_set: DataFrame, day) -> DataFrame:

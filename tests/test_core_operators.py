@@ -277,3 +277,11 @@ def test_split_conformed_lists_failing_columns_in_order(spark):
     good, bad = split_conformed(df, schema)
     assert good.count() == 2
     assert sorted(tuple(r.failed_columns) for r in bad.collect()) == [("a",), ("a", "b")]
+
+
+def test_union_of_change_images_matches_columns_by_name(spark):
+    a = spark.createDataFrame([(1, "x", True)], "emp_id bigint, row_hash string, delete_flag boolean")
+    b = spark.createDataFrame([(False, "y", 2)], "delete_flag boolean, row_hash string, emp_id bigint")
+    out = ch.union_change_images(a, b)
+    assert out.columns == ["emp_id", "row_hash", "delete_flag"]
+    assert rows(out, "emp_id", "row_hash", "delete_flag") == [(1, "x", True), (2, "y", False)]
