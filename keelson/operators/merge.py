@@ -69,7 +69,7 @@ def merge(
 
     if insert:
         cand = source if insert_source is None else source.where(insert_source)
-        present = target.where(t_match).select(*on)
+        present = target.where(t_match).select(*on).distinct()
         fresh = cand.join(present, on, "left_anti")
         rows = fresh.select(
             *[
