@@ -213,3 +213,63 @@ def deletions_since(
     d = F.lit(since).cast("date")
     rows = history.where(F.col(layout.delete_flag) & (F.col(layout.end_date) >= d))
     return rows.select(F.col(layout.end_date).alias(run_date), *layout.keys, *columns, layout.start_date)
+
+
+def department_movements(
+    records: DataFrame,
+    run_dates: Sequence[date],
+    layout: HistoryLayout = EMPLOYEES,
+    department: str = "dept_code",
+    run_date: str = "run_date",
+) -> DataFrame:
+    """Joiners, leavers and transfers per department between consecutive snapshots.
+
+    For each run date after the first: ``joined`` keys present now but not in
+    the previous snapshot (counted in their new department), ``left`` keys
+    present before but not now (in their old department), ``moved_in`` and
+    ``moved_out`` keys present in both whose department changed (NULL is a
+    department of its own).  The clean snapshots give one record per key and
+    date; a window over each key's run dates finds the movements, and the
+    counts are a map-side combined aggregation, so a department holding a
+    large share of the staff costs no more than any other.
+    """
+    run_dates = sorted(run_dates)
+    n = len(run_dates)
+    arr = F.array(*[F.lit(d).cast("date") for d in run_dates])
+    idx = F.array_position(arr, F.col(layout.snapshot_date)).cast("int")
+    recs = records.select(*layout.keys, F.col(department).alias("_dept"), idx.alias("_idx"))
+    w = Window.partitionBy(*layout.keys).orderBy("_idx")
+    steps = recs.select(
+        "_idx",
+        "_dept",
+        F.lag("_idx").over(w).alias("_prev_idx"),
+        F.lead("_idx").over(w).alias("_next_idx"),
+        F.lag("_dept").over(w).alias("_prev_dept"),
+    )
+
+    def at(i):
+        return F.element_at(arr, i)
+
+    consec = F.coalesce(F.col("_prev_idx") == F.col("_idx") - 1, F.lit(False))
+    leaves = (F.col("_idx") < n) & F.coalesce(F.col("_next_idx") != F.col("_idx") + 1, F.lit(True))
+    moved = consec & ~F.col("_prev_dept").eqNullSafe(F.col("_dept"))
+
+    def ev(cond, when, dept, kind):
+        return F.when(cond, F.struct(when.alias("d"), dept.alias("dept"), F.lit(kind).alias("k")))
+
+    events = steps.select(
+        F.explode(
+            F.array_compact(
+                F.array(
+                    ev((F.col("_idx") > 1) & ~consec, at(F.col("_idx")), F.col("_dept"), "joined"),
+                    ev(leaves, at(F.col("_idx") + 1), F.col("_dept"), "left"),
+                    ev(moved, at(F.col("_idx")), F.col("_dept"), "moved_in"),
+                    ev(moved, at(F.col("_idx")), F.col("_prev_dept"), "moved_out"),
+                )
+            )
+        ).alias("e")
+    )
+    kinds = ("joined", "left", "moved_in", "moved_out")
+    return events.groupBy(F.col("e.d").alias(run_date), F.col("e.dept").alias(department)).agg(
+        *[F.count_if(F.col("e.k") == k).cast("bigint").alias(k) for k in kinds]
+    )

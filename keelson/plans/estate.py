@@ -397,3 +397,9 @@ def delete_request_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         "valid_keys",
         F.coalesce(F.col("matched_rows"), F.lit(0)).cast("bigint").alias("matched_rows"),
     )
+
+
+def department_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joiners, leavers and transfers per department for each monthly run."""
+    recs = table(spark, tables_dir, "emp_snapshots")
+    return checks.department_movements(prepare_snapshot(recs), run_dates(recs))
