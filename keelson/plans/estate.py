@@ -215,6 +215,9 @@ def history_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _job(spark, tables_dir, **kw) -> SnapshotJob:
+    # A snapshot without keys deletes every live version, as any absent key
+    # would; callers that want a guard against truncated snapshots leave
+    # allow_empty off or check truncated_snapshot_guard first.
     root = new_location(spark, "scd2")
     return SnapshotJob(
         spark,
@@ -223,6 +226,7 @@ def _job(spark, tables_dir, **kw) -> SnapshotJob:
         stage_path=f"{root}/stage",
         history_path=f"{root}/history",
         quarantine_path=f"{root}/quarantine",
+        allow_empty=True,
         **kw,
     )
 
