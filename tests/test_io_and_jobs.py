@@ -343,3 +343,16 @@ def test_history_readable_by_name_and_restated_from_a_date(spark):
         (3, "2024-03-01", "2024-04-01", True),
     ]
     assert spark.table("hr_named.employee_history").count() == 6
+
+
+def test_snapshot_without_keys_deletes_everything_when_allowed(spark):
+    raw = fresh()
+    write_raw(spark, raw, dt.date(2024, 1, 1), [(1, "a", "x"), (2, "b", "y")])
+    write_raw(spark, raw, dt.date(2024, 2, 1), [(None, "n", "z")])
+    job = snapshot_job(spark, raw)
+    job.allow_empty = True
+    job.run_all()
+    hist = job.history.read()
+    assert hist.where("is_current AND NOT delete_flag").count() == 0
+    assert sorted((r.emp_id, str(r.end_date), r.delete_flag) for r in hist.collect()) == [
+        (1, "2024-02-01", True), (2, "2024-02-01", True)]
