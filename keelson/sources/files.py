@@ -14,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from keelson.sources.fs import exists as path_exists
+
 # Marker some CSV consumers expect for NULL.  A real value equal to it reads
 # back as NULL, which is why the default below uses no text marker at all.
 CSV_NULL = "\\N"
@@ -121,10 +123,12 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.S
 
 def table_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType | None:
     """The stored schema at ``path``, or None when nothing is stored there."""
+    if not path_exists(spark, path):
+        return None
     try:
         return spark.read.format(fmt).load(path).schema
     except AnalysisException as e:
-        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if e.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
         raise
 

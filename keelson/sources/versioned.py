@@ -16,7 +16,6 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,12 +77,9 @@ class VersionedTable:
 
     def log(self) -> DataFrame | None:
         """All commit records, or None before the first commit."""
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self._commits)
-        except AnalysisException as e:
-            if e.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
+        if not path_exists(self.spark, self._commits):
+            return None
+        return self.spark.read.schema(COMMIT_SCHEMA).json(self._commits)
 
     def head(self) -> Commit | None:
         """The newest commit record.

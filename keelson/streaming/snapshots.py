@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from keelson.operators.replay import replay_changes, replay_history
 from keelson.operators.snapshot import prepare_snapshot
 from keelson.plans.scd2 import COMPLETE, SOFT_DELETE, SnapshotJob, _as_date
+from keelson.sources.fs import exists as path_exists
 from keelson.sources.fs import write_new_file
 
 
@@ -51,13 +52,9 @@ class SnapshotStream:
         if self._loaded:
             return
         self._loaded = True
-        try:
+        if path_exists(self.spark, self._progress_dir()):
             rows = self.spark.read.schema("batch_id long, watermark timestamp_ntz").json(self._progress_dir())
-            top = rows.agg(F.max("watermark")).first()[0]
-            self._watermark = top
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e):
-                raise
+            self._watermark = rows.agg(F.max("watermark")).first()[0]
 
     def _save_progress(self, batch_id: int) -> None:
         rec = {"batch_id": batch_id, "watermark": None if self._watermark is None else self._watermark.isoformat()}
@@ -137,12 +134,9 @@ class SnapshotStream:
     def finish(self) -> None:
         """Apply every landed date not applied yet (the stream has ended)."""
         self._load_progress()
-        try:
-            self.job.records = self._records()
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e):
-                raise
+        if not path_exists(self.spark, self.landing):
             return
+        self.job.records = self._records()
         self._apply_complete(final=True)
 
     def run(self, source: DataFrame, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
