@@ -55,8 +55,13 @@ def apply_snapshot(
     layout: HistoryLayout = EMPLOYEES,
     deletes: bool = True,
     upserts: bool = True,
+    all_live: bool = False,
 ) -> DataFrame:
-    """The history after one run; ``deletes``/``upserts`` pick the halves to apply."""
+    """The history after one run; ``deletes``/``upserts`` pick the halves to apply.
+
+    ``all_live`` says every row of ``history`` is a live version (as in a
+    history's live folder), so no pass-through of closed rows is planned.
+    """
     d = _day(run_date)
     live = live_rows(history, layout)
     j = pair(live, snapshot, layout)
@@ -86,11 +91,15 @@ def apply_snapshot(
             F.lit(False).alias(layout.delete_flag),
         ),
     )
-    versions = j.select(*layout.keys, F.inline(F.array_compact(F.array(old, new))))
-    return _not_live(history, layout).select(*layout.history).unionByName(versions.select(*layout.history))
+    versions = j.select(*layout.keys, F.inline(F.array_compact(F.array(old, new)))).select(*layout.history)
+    if all_live:
+        return versions
+    return _not_live(history, layout).select(*layout.history).unionByName(versions)
 
 
-def soft_delete(history: DataFrame, snapshot: DataFrame, run_date, layout: HistoryLayout = EMPLOYEES) -> DataFrame:
+def soft_delete(
+    history: DataFrame, snapshot: DataFrame, run_date, layout: HistoryLayout = EMPLOYEES, all_live: bool = False
+) -> DataFrame:
     """First half of a run: close and flag live versions whose key left.
 
     Only the snapshot's keys take part, so the join shuffles the live rows
@@ -112,6 +121,8 @@ def soft_delete(history: DataFrame, snapshot: DataFrame, run_date, layout: Histo
             for c in layout.history
         ]
     )
+    if all_live:
+        return closed
     return _not_live(history, layout).select(*layout.history).unionByName(closed)
 
 

@@ -168,11 +168,11 @@ class SnapshotJob:
         if not resume and SOFT_DELETE in phases:
             before = table.read_base()
             self._changes(before, stage, d)
-            nxt = soft_delete(before, stage, d, self.layout)
+            nxt = soft_delete(before, stage, d, self.layout, all_live=True)
             head = self.commit_history(nxt, d, SOFT_DELETE, keep_closed=True)
             status = SOFT_DELETE
         if UPSERT in phases:
-            nxt = apply_snapshot(table.read_base(), stage, d, self.layout, deletes=True, upserts=True)
+            nxt = apply_snapshot(table.read_base(), stage, d, self.layout, deletes=True, upserts=True, all_live=True)
             head = self.commit_history(nxt, d, COMPLETE, keep_closed=True)
             status = "resumed" if resume else COMPLETE
         return RunResult(d, status, head.location)
