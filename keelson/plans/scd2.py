@@ -24,6 +24,7 @@ the last applied one is refused; the same date again is a no-op.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -63,7 +64,9 @@ class SnapshotJob:
 
     ``raw_path`` is a folder of JSON lines files, or a callable giving the
     folder for a run date (so a run reads only its own dated folder).
-    Records come from ``records`` instead when it is given.
+    Records come from ``records`` instead when it is given.  With
+    ``landing_path``, a job making several runs parses the raw files once
+    into a landing table there.
     """
 
     spark: SparkSession
@@ -205,16 +208,19 @@ class SnapshotJob:
         return [self.run(d, skip_applied=True) for d in dates]
 
     def land(self) -> None:
-        """Parse the raw files once into the landing table and read records from it."""
+        """Parse the raw files once into a fresh landing folder and read records from it."""
         recs = read_json_records(self.spark, self.raw_path, self.record_schema)
-        recs.write.mode("overwrite").partitionBy(self.layout.snapshot_date).parquet(self.landing_path)
-        landed = self.spark.read.parquet(self.landing_path)
-        self.records = landed.select(*recs.columns)
+        folder = f"{self.landing_path}/parse-{uuid.uuid4().hex[:12]}"
+        recs.write.partitionBy(self.layout.snapshot_date).parquet(folder)
+        self.records = self.spark.read.parquet(folder).select(*recs.columns)
+        self._landed = True
 
     def snapshot_dates(self) -> list[_dt.date]:
         """Distinct snapshot dates of the raw records (one small row per date)."""
         if self.records is not None:
             recs = self.records
+        elif callable(self.raw_path):
+            raise ValueError("raw folders are chosen per run date; pass the run dates explicitly")
         else:
             recs = read_json_records(self.spark, self.raw_path, self.record_schema)
         rows = recs.select(self.layout.snapshot_date).distinct().collect()
@@ -232,6 +238,9 @@ class SnapshotJob:
         if first is None:
             return []
         first = _as_date(first)
+        if getattr(self, "_landed", False):
+            # The raw folders now hold the new records too; parse them again.
+            self.land()
         table = self.history
         head = table.head()
         if head is not None and head.run_date is not None and first <= head.run_date:
