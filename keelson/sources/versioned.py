@@ -1,12 +1,14 @@
 """Replace a file table atomically without a transaction log format.
 
-Each new state of the table is written to a fresh folder; only then is a
-one-row commit record appended under ``<root>/_commits``.  Readers open the
-folder named by the newest record, so they see the old state or the new one,
-never a half-written folder, and a job that dies mid-write leaves an
-unreferenced folder and the table unchanged.  Each record also carries a
-label (run date, phase, stream batch) so a restarted job can tell what it
-already did.  One writer per table is assumed.
+Each new state of the table is written to fresh folders; only then is a
+one-row commit record added under ``<root>/_commits``.  A state is a base
+folder plus appended folders that earlier commits wrote and this one keeps
+(rows that never change again are written once).  Readers open the folders
+named by the newest record, so they see the old state or the new one, never
+a half-written folder, and a job that dies mid-write leaves unreferenced
+folders and the table unchanged.  Each record also carries a label (run
+date, phase, stream batch) so a restarted job can tell what it already did.
+One writer per table is assumed.
 """
 
 from __future__ import annotations
