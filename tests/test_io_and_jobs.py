@@ -123,6 +123,7 @@ from keelson.plans.estate import STAFF_SCHEMA as STAFF
 
 
 def staff(spark):
+    # Staff rows made up for the test.
     return spark.createDataFrame(
         [(1, "A", 30, 1.5, dt.date(2020, 1, 1), "core"), (2, "B", None, None, None, None), (3, "C", 40, 0.0, None, "r01")], STAFF
     )
@@ -242,6 +243,7 @@ def test_snapshot_job_refuses_empty_snapshot(spark):
 
 
 def specs(spark, docs):
+    # Table spec documents made up for the test, some deliberately broken.
     return spark.createDataFrame([(f"s{i:02d}.json", b) for i, b in enumerate(docs)], "spec_path string, body string")
 
 

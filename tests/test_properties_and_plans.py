@@ -21,6 +21,7 @@ sequences = st.lists(snapshot, min_size=1, max_size=4)
 
 
 def records(spark, seq):
+    # Snapshot records generated for the test from small value sets.
     out = []
     for day, snap in zip(DATES, seq):
         t = dt.datetime.combine(day, dt.time(2))

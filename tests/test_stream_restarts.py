@@ -18,6 +18,7 @@ def fresh():
 
 
 def staff(spark):
+    # Staff rows made up for the test.
     rows = [(i, f"n{i}", 30, 1.0, dt.date(2020, 1, 1), "core") for i in range(1, 7)]
     return spark.createDataFrame(rows, STAFF_SCHEMA)
 
