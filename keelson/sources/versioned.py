@@ -217,6 +217,17 @@ class VersionedTable:
         parts = [*head.parts, (location, run_date)]
         return self._record(head.location, run_date, phase, batch_id, [p for p, _ in parts], [d for _, d in parts])
 
+    def rewrite(self, df: DataFrame, keep: list[tuple[str, _dt.date | None]], phase=None, batch_id=None) -> Commit:
+        """Replace some folders: ``df`` becomes the base folder, ``keep`` stays as written."""
+        head = self.head()
+        run_date = None if head is None else head.run_date
+        return self._record(self._write(df), run_date, phase, batch_id, [p for p, _ in keep], [d for _, d in keep])
+
+    def mark(self, phase=None, batch_id=None) -> Commit:
+        """Record a commit that keeps the current state, e.g. to note a processed batch."""
+        head = self.head()
+        return self._record(head.location, head.run_date, phase, batch_id, head.appended, head.appended_dates)
+
     def adopt(self, location: str, run_date=None, phase: str = "adopted") -> Commit:
         """Make an existing folder the current state without copying it."""
         return self._record(location, run_date, phase)

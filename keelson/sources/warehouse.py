@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.operators.keys import delete_keys
@@ -28,6 +29,14 @@ from keelson.sources.files import read_csv_header
 from keelson.sources.versioned import VersionedTable
 
 
+def _norm(path: str) -> str:
+    """A folder path without scheme or repeated slashes, for comparing locations."""
+    p = path.split(":", 1)[1] if path.startswith("file:") else path
+    while "//" in p:
+        p = p.replace("//", "/")
+    return p.rstrip("/")
+
+
 def quote_ident(name: str, q: str = '"') -> str:
     """Quote a possibly qualified identifier: ``a.b`` -> ``"a"."b"``."""
     return ".".join(q + p.replace(q, q + q) + q for p in name.split("."))
@@ -116,8 +125,30 @@ class LakeWarehouse(Warehouse):
         return self._table(table).last_batch_id()
 
     def delete_matching(self, table: str, staging: str, keys: Sequence[str], batch_id: int | None = None) -> None:
-        nxt = delete_keys(self.read(table), self.read(staging), keys)
-        self._table(table).commit(nxt, batch_id=batch_id)
+        """Rewrite only the folders holding a matching row; the others stay as written.
+
+        One semi join over the table's rows finds the folders with matches
+        (a short list: one entry per folder, not per row); their rows without
+        the keys become the new base folder, every other folder is kept.
+        """
+        t = self._table(table)
+        head = t.head()
+        if head is None:
+            raise FileNotFoundError(f"no table {table}")
+        wanted = self.read(staging).select(*keys)
+        for k in keys:
+            wanted = wanted.where(F.col(k).isNotNull())
+        wanted = wanted.distinct()
+        rows = t.read().select(*keys, F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "").alias("_dir"))
+        hit = {_norm(r[0]) for r in rows.join(wanted, list(keys), "left_semi").select("_dir").distinct().collect()}
+        parts = [(head.location, head.run_date), *head.parts]
+        touched = [p for p, _ in parts if _norm(p) in hit]
+        kept = [(p, d) for p, d in parts if _norm(p) not in hit]
+        if not touched:
+            # Nothing matches; the commit still records the batch.
+            t.mark("delete", batch_id)
+            return
+        t.rewrite(delete_keys(t.read_parts(touched), wanted, keys), kept, "delete", batch_id)
 
     def drop(self, table: str) -> None:
         # Readers stop finding the table; its folders stay, as with an external table.

@@ -358,3 +358,20 @@ def test_snapshot_without_keys_deletes_everything_when_allowed(spark):
     assert hist.where("is_current AND NOT delete_flag").count() == 0
     assert sorted((r.emp_id, str(r.end_date), r.delete_flag) for r in hist.collect()) == [
         (1, "2024-02-01", True), (2, "2024-02-01", True)]
+
+
+def test_lake_delete_rewrites_only_folders_with_matches(spark):
+    wh = LakeWarehouse(spark, fresh())
+    wh.replace("staff", staff(spark))
+    extra = fresh() + "/extra.csv"
+    spark.createDataFrame([(7, "G", None, None, None, "r09")], STAFF).write.options(header=True).csv(extra)
+    wh.append_csv("staff", extra, STAFF)
+    before = wh._table("staff").head()
+    wh.replace("keys", spark.createDataFrame([(7,), (99,)], "id bigint"))
+    wh.delete_matching("staff", "keys", ["id"])
+    after = wh._table("staff").head()
+    assert before.location in after.locations and len(after.locations) == 2
+    assert sorted(r.id for r in wh.read("staff").collect()) == [1, 2, 3]
+    wh.replace("keys", spark.createDataFrame([(99,)], "id bigint"))
+    wh.delete_matching("staff", "keys", ["id"], batch_id=5)
+    assert wh.last_batch("staff") == 5 and wh.read("staff").count() == 3
