@@ -21,6 +21,10 @@ from pyspark.sql import types as T
 from keelson.operators.specs import validate_specs
 
 
+# Most valid specs registered by one call; each becomes a catalog statement.
+MAX_SPECS = 1_000_000
+
+
 def _q(name: str) -> str:
     return ".".join("`" + p.replace("`", "``") + "`" for p in name.split("."))
 
@@ -134,8 +138,10 @@ def register_specs(
         F.col("cols.spark_type").alias("column_types"),
     )
     # Catalog calls are driver-side metadata work, one per valid spec; the
-    # number of specs is bounded by what a catalog can hold.
-    rows = ok.collect()
+    # number of specs is bounded by what a catalog can hold, and checked.
+    rows = ok.limit(MAX_SPECS + 1).collect()
+    if len(rows) > MAX_SPECS:
+        raise ValueError(f"more than {MAX_SPECS} valid specs in one registration; split the spec folder")
     for db in sorted({r.database_name for r in rows}):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(db)}")
 
