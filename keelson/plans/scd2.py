@@ -211,7 +211,10 @@ class SnapshotJob:
         """Parse the raw files once into a fresh landing folder and read records from it."""
         recs = read_json_records(self.spark, self.raw_path, self.record_schema)
         folder = f"{self.landing_path}/parse-{uuid.uuid4().hex[:12]}"
-        recs.write.partitionBy(self.layout.snapshot_date).parquet(folder)
+        # Rebalancing on the date keeps a few files per date and lets adaptive
+        # execution split a large date over several tasks.
+        day = self.layout.snapshot_date
+        recs.hint("rebalance", day).write.partitionBy(day).parquet(folder)
         self.records = self.spark.read.parquet(folder).select(*recs.columns)
         self._landed = True
 
