@@ -4,10 +4,14 @@ Records arrive in extraction order.  Each micro-batch is landed in a table
 partitioned by snapshot date, and its records without a key go to the
 quarantine.  A snapshot date is complete once a record extracted on a later
 day has arrived; complete dates are applied in order with the batch SCD2
-job.  Records that arrive for a date already applied restate the history
-from that date: it is rolled back to before the date and every applied run
-from there on is made again in one pass (``replay_history``), committed
-once, and those runs' change sets are rewritten from ``replay_changes``.
+job.  Records that arrive for a date already applied mark the history as
+stale from that date; before the next date is applied (or when the input
+ends) the history is rolled back to before the earliest stale date and
+every applied run from there on is made again in one pass
+(``replay_history``), committed once, and those runs' change sets are
+rewritten from ``replay_changes``.  Late records trickling in over many
+batches thus cost one restatement per completed date, not one per batch.
+The stale date is saved with each batch's progress, so a restart keeps it.
 When the stream has delivered everything, ``finish`` applies the dates
 still open.
 """
@@ -28,6 +32,9 @@ from keelson.sources.fs import exists as path_exists
 from keelson.sources.fs import write_new_file
 
 
+_PROGRESS = "batch_id long, watermark timestamp_ntz, stale_from date"
+
+
 class SnapshotStream:
     """Streaming driver of a :class:`SnapshotJob` whose records come from a stream."""
 
@@ -41,6 +48,7 @@ class SnapshotStream:
         self.job.quarantine_path = None
         self.job.records = None
         self._watermark: _dt.datetime | None = None
+        self._stale_from: _dt.date | None = None
         self._loaded = False
 
     # -- progress -----------------------------------------------------------
@@ -53,11 +61,17 @@ class SnapshotStream:
             return
         self._loaded = True
         if path_exists(self.spark, self._progress_dir()):
-            rows = self.spark.read.schema("batch_id long, watermark timestamp_ntz").json(self._progress_dir())
-            self._watermark = rows.agg(F.max("watermark")).first()[0]
+            rows = self.spark.read.schema(_PROGRESS).json(self._progress_dir())
+            last = rows.orderBy(F.col("batch_id").desc()).limit(1).collect()
+            if last:
+                self._watermark, self._stale_from = last[0].watermark, last[0].stale_from
 
     def _save_progress(self, batch_id: int) -> None:
-        rec = {"batch_id": batch_id, "watermark": None if self._watermark is None else self._watermark.isoformat()}
+        rec = {
+            "batch_id": batch_id,
+            "watermark": None if self._watermark is None else self._watermark.isoformat(),
+            "stale_from": None if self._stale_from is None else self._stale_from.isoformat(),
+        }
         path = f"{self._progress_dir()}/{batch_id:020d}.json"
         try:
             write_new_file(self.spark, path, json.dumps(rec) + "\n")
@@ -88,14 +102,24 @@ class SnapshotStream:
         self.job.records = self._records()
         head = self.job.history.head()
         applied = head.run_date if head is not None and head.phase in (COMPLETE, SOFT_DELETE) else None
-        if stats.first is not None and applied is not None:
+        if stats.first is not None and applied is not None and _as_date(stats.first) <= applied:
             late = batch.where(F.col(layout.snapshot_date) <= F.lit(applied))
             first_late = late.agg(F.min(layout.snapshot_date)).first()[0]
             if first_late is not None:
-                self._restate(_as_date(first_late), applied)
+                first_late = _as_date(first_late)
+                self._stale_from = first_late if self._stale_from is None else min(self._stale_from, first_late)
         self._apply_complete(final=False)
         self._save_progress(batch_id)
 
+    def _restate_if_stale(self) -> None:
+        if self._stale_from is None:
+            return
+        head = self.job.history.head()
+        applied = head.run_date if head is not None and head.phase in (COMPLETE, SOFT_DELETE) else None
+        if applied is not None and self._stale_from <= applied:
+            self._restate(self._stale_from, applied)
+        self._stale_from = None
+
     def _restate(self, first: _dt.date, applied: _dt.date) -> None:
         layout = self.job.layout
         rolled, stable = self.job.rolled_back(first)
@@ -128,6 +152,7 @@ class SnapshotStream:
                 continue
             over = self._watermark is not None and self._watermark >= _dt.datetime.combine(d + _dt.timedelta(days=1), _dt.time())
             if over or final:
+                self._restate_if_stale()
                 self.job.run(d, skip_applied=True)
                 head = self.job.history.head()
 
@@ -138,6 +163,7 @@ class SnapshotStream:
             return
         self.job.records = self._records()
         self._apply_complete(final=True)
+        self._restate_if_stale()
 
     def run(self, source: DataFrame, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
         """Process everything ``source`` (a streaming DataFrame) has, then finish."""
