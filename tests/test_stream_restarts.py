@@ -101,3 +101,18 @@ def test_snapshot_stream_restart_matches_one_pass(spark):
         (2, "b", "2024-01-01", "2024-03-01", True),
         (3, "c", "2024-03-01", "None", False),
     ]
+
+
+def test_stale_date_and_watermark_survive_a_restart(spark):
+    root = fresh()
+    job = SnapshotJob(spark, None, f"{root}/stage", f"{root}/history")
+    first = SnapshotStream(job, root)
+    first._load_progress()
+    first._watermark = dt.datetime(2024, 3, 2, 4)
+    first._stale_from = dt.date(2024, 2, 1)
+    first._save_progress(0)
+    first._save_progress(0)  # a replayed batch records nothing new
+    later = SnapshotStream(SnapshotJob(spark, None, f"{root}/stage", f"{root}/history"), root)
+    later._load_progress()
+    assert later._watermark == dt.datetime(2024, 3, 2, 4)
+    assert later._stale_from == dt.date(2024, 2, 1)
