@@ -26,6 +26,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -104,11 +105,15 @@ class SnapshotJob:
     def stage(self, d: _dt.date) -> DataFrame:
         """Steps 1-3: quarantine, clean and stage snapshot ``d``; returns the stage as stored."""
         recs = self._records(d)
-        self._quarantine(recs, d)
-        # Rows are counted while the stage is written, not by another job.
-        seen = Observation(f"stage-{d.isoformat()}")
-        clean = prepare_snapshot(recs, d, self.layout).observe(seen, F.count(F.lit(1)).alias("rows"))
-        overwrite_merging_schema(clean, self.stage_path)
+        # The quarantine and the stage are independent writes; Spark runs the
+        # two jobs side by side.
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            quarantined = pool.submit(self._quarantine, recs, d)
+            # Rows are counted while the stage is written, not by another job.
+            seen = Observation(f"stage-{d.isoformat()}")
+            clean = prepare_snapshot(recs, d, self.layout).observe(seen, F.count(F.lit(1)).alias("rows"))
+            overwrite_merging_schema(clean, self.stage_path)
+            quarantined.result()
         if not self.allow_empty and seen.get["rows"] == 0:
             raise ValueError(f"snapshot {d} has no records; pass allow_empty=True to delete every key")
         return read_table(self.spark, self.stage_path).where(F.col(self.layout.snapshot_date) == F.lit(d))
