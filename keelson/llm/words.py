@@ -32,7 +32,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _STEP = 0x9E3779B97F4A7C15
-_CODE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))[LOWER]
+CODE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))[LOWER]
+
+# Hash codes under which a word equals itself followed by ASCII punctuation.
+BARE = CODE.copy()
+BARE[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")] = 0
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -97,9 +101,12 @@ def pieces(texts: pa.Array, limit: int = SEGMENT) -> Iterator[pa.Array]:
         first = last
 
 
-def words(texts: pa.Array) -> Words:
-    """All words of all texts.  Works through the bytes in segments cut between
-    words, so temporary arrays do not grow with a very long text."""
+def words(texts: pa.Array, code: np.ndarray = CODE) -> Words:
+    """All words of all texts, hashed by the ``code`` of each byte.
+
+    Works through the bytes in segments cut between words, so temporary arrays
+    do not grow with a very long text.
+    """
     data, offsets = buffers(texts)
     starts, ends, hashes = [], [], []
     at = 0
@@ -119,7 +126,7 @@ def words(texts: pa.Array) -> Words:
         end = np.flatnonzero(inside & (edge[1:] | ~after)) + 1
         up, down = _Tables.upto(len(part) + 1)
         sums = np.zeros(len(part) + 1, dtype=np.uint64)
-        np.cumsum(_CODE[part] * up[: len(part)], out=sums[1:])
+        np.cumsum(code[part] * up[: len(part)], out=sums[1:])
         hashes.append((sums[end] - sums[start]) * down[start])
         starts.append(start + at)
         ends.append(end + at)
