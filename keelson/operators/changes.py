@@ -8,7 +8,7 @@ images a key produces without a second join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.operators.columns import EMPLOYEES, HistoryLayout
@@ -18,12 +18,10 @@ OLD, NEW, DELETE = "old", "new", "delete"
 
 def live_rows(history: DataFrame, layout: HistoryLayout = EMPLOYEES) -> DataFrame:
     """Versions that are current and not deleted; NULL flags count as neither."""
-    cur = F.coalesce(F.col(layout.is_current), F.lit(False))
-    deleted = F.coalesce(F.col(layout.delete_flag), F.lit(True))
-    return history.where(cur & ~deleted)
+    return history.where(F.col(layout.is_current) & ~F.col(layout.delete_flag))
 
 
-def changed(layout: HistoryLayout, old: str = "h", new: str = "s") -> Column:
+def changed(layout: HistoryLayout, old: str = "h_", new: str = "s_") -> Column:
     """True when the new side differs from the old one under ``layout.compare``.
 
     ``hash`` compares the stored fingerprint with the new one; ``columns``
@@ -31,31 +29,60 @@ def changed(layout: HistoryLayout, old: str = "h", new: str = "s") -> Column:
     between NULL positions count as a change.
     """
     if layout.compare == "hash":
-        return ~F.col(f"{old}_{layout.row_hash}").eqNullSafe(F.col(f"{new}_{layout.row_hash}"))
+        return ~F.col(f"{old}{layout.row_hash}").eqNullSafe(F.col(f"{new}{layout.row_hash}"))
     if layout.compare == "columns":
         same = F.lit(True)
         for c in layout.tracked:
-            same = same & F.col(f"{old}_{c}").eqNullSafe(F.col(f"{new}_{c}"))
+            same = same & F.col(f"{old}{c}").eqNullSafe(F.col(f"{new}{c}"))
         return ~same
     raise ValueError(f"unknown compare mode {layout.compare!r}")
 
 
+def _number_live(live: DataFrame, layout: HistoryLayout) -> DataFrame:
+    """Live rows with what a key's rows have in common: ``_first`` marks one of
+    them, ``_least`` and ``_most`` are its extreme rows by compared content."""
+    compared = [layout.row_hash] if layout.compare == "hash" else list(layout.tracked)
+    rest = [c for c in [*layout.tracked, layout.row_hash] if c not in compared]
+    row = F.struct(*compared, *rest)
+    key = Window.partitionBy(*layout.keys)
+    return live.withColumns(
+        {
+            "_first": F.row_number().over(key.orderBy(row)) == 1,
+            "_least": F.min(row).over(key),
+            "_most": F.max(row).over(key),
+        }
+    )
+
+
 def pair(live: DataFrame, snapshot: DataFrame, layout: HistoryLayout = EMPLOYEES, how: str = "full_outer") -> DataFrame:
     """Join live rows (prefix ``h_``) and snapshot rows (prefix ``s_``) on the key.
 
-    Adds ``_h`` and ``_s`` (the side is present) and ``_changed``.
+    Adds ``_h`` and ``_s`` (the side is present), ``_changed`` (this live row
+    differs) and ``_new``, true on exactly one row of every snapshot key that
+    has no live row or a changed one.  ``_old`` holds a changed live row of the
+    key there.  A key may have several live rows; each counts on its own.
     """
     cols = [*layout.tracked, layout.row_hash]
-    h = live.select(
+    h = _number_live(live, layout).select(
         *layout.keys,
         *[F.col(c).alias(f"h_{c}") for c in cols],
         *[F.col(c).alias(f"h_{c}") for c in (layout.start_date,) if c in live.columns],
         F.lit(True).alias("_h"),
+        "_first",
+        "_least",
+        "_most",
     )
     s = snapshot.select(*layout.keys, *[F.col(c).alias(f"s_{c}") for c in cols], F.lit(True).alias("_s"))
     j = s.join(h, list(layout.keys), how)
     j = j.withColumn("_h", F.coalesce("_h", F.lit(False))).withColumn("_s", F.coalesce("_s", F.lit(False)))
-    return j.withColumn("_changed", F.col("_h") & F.col("_s") & changed(layout))
+    low, high = changed(layout, "_least."), changed(layout, "_most.")
+    return j.withColumns(
+        {
+            "_changed": F.col("_h") & F.col("_s") & changed(layout),
+            "_new": F.col("_s") & (~F.col("_h") | (F.col("_first") & (low | high))),
+            "_old": F.when(F.col("_h") & low, F.col("_least")).when(F.col("_h"), F.col("_most")),
+        }
+    )
 
 
 def _image(side: str, layout: HistoryLayout, delete_flag: bool) -> list[Column]:
@@ -69,18 +96,18 @@ def _image(side: str, layout: HistoryLayout, delete_flag: bool) -> list[Column]:
 
 def detect_new_or_changed(live: DataFrame, snapshot: DataFrame, layout: HistoryLayout = EMPLOYEES) -> DataFrame:
     """Snapshot keys with no live row or a different fingerprint, both sides' values."""
-    j = pair(live, snapshot, layout, how="left").where(F.col("_s") & (~F.col("_h") | F.col("_changed")))
+    j = pair(live, snapshot, layout, how="left").where("_new")
     cols = [*layout.tracked, layout.row_hash]
     return j.select(
         *layout.keys,
         *[F.col(f"s_{c}").alias(f"new_{c}") for c in cols],
-        *[F.col(f"h_{c}").alias(f"old_{c}") for c in cols],
+        *[F.col(f"_old.{c}").alias(f"old_{c}") for c in cols],
     )
 
 
 def change_post_images(live: DataFrame, snapshot: DataFrame, layout: HistoryLayout = EMPLOYEES) -> DataFrame:
     """New images: snapshot values of new and changed keys, ``delete_flag`` false."""
-    j = pair(live, snapshot, layout, how="left").where(~F.col("_h") | F.col("_changed"))
+    j = pair(live, snapshot, layout, how="left").where("_new")
     return j.select(*_image("s", layout, False))
 
 
@@ -126,7 +153,7 @@ def capture_changes(
         return F.struct(*parts)
 
     old = F.when(F.col("_changed"), img("h", False, OLD))
-    new = F.when(F.col("_s") & (~F.col("_h") | F.col("_changed")), img("s", False, NEW))
+    new = F.when(F.col("_new"), img("s", False, NEW))
     gone = F.when(F.col("_h") & ~F.col("_s"), img("h", True, DELETE))
     rows = j.select(*layout.keys, F.inline(F.array_compact(F.array(old, new, gone))))
     cols = [F.col(c) for c in layout.image]

@@ -67,7 +67,7 @@ def apply_snapshot(
     j = pair(live, snapshot, layout)
     gone = F.col("_h") & ~F.col("_s")
     close = (gone & F.lit(deletes)) | (F.col("_changed") & F.lit(upserts))
-    opened = F.col("_s") & (~F.col("_h") | F.col("_changed")) & F.lit(upserts)
+    opened = F.col("_new") & F.lit(upserts)
 
     old = F.when(
         F.col("_h"),

@@ -69,14 +69,14 @@ def _walk(records: DataFrame, n_runs: int, layout: HistoryLayout) -> DataFrame:
         for c in layout.tracked:
             same = same & F.lag(c).over(w).eqNullSafe(F.col(c))
     dup = F.coalesce(prev_idx == F.col("_idx"), F.lit(False))
+    several = F.raise_error(F.lit("several live versions or records for one key and run"))
     step = records.select(
         "*",
-        F.when(dup, F.raise_error(F.lit("several live versions or records for one key and run")))
-        .otherwise(consec)
-        .alias("_consec"),
+        dup.alias("_dup"),
+        consec.alias("_consec"),
         (~(consec & same)).alias("_open"),
         F.lead("_idx").over(w).alias("_next_idx"),
-    )
+    ).where(F.when(F.col("_dup"), several).otherwise(F.lit(True)))
     version = F.struct(
         *[F.col(c) for c in layout.tracked],
         F.col(layout.row_hash),
