@@ -16,12 +16,15 @@ from pyspark.sql import types as T
 
 SPEC_SCHEMA = (
     "database_name string, table_name string, s3_location string, "
-    "columns array<struct<Name: string, Type: string>>, _corrupt string"
+    "columns array<struct<Name: string, Type: string>>"
 )
 REQUIRED = ("database_name", "table_name", "s3_location", "columns")
 
-# Most distinct type texts checked on the driver in one validation.
-MAX_DISTINCT_TYPES = 100_000
+# Type names that need no parser, with the name Spark prints for each.
+PLAIN_TYPES = {
+    "boolean": "boolean", "tinyint": "tinyint", "smallint": "smallint", "int": "int", "integer": "int", "bigint": "bigint",
+    "float": "float", "real": "float", "double": "double", "string": "string", "binary": "binary", "date": "date",
+}
 
 
 def read_spec_documents(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
@@ -31,12 +34,15 @@ def read_spec_documents(spark: SparkSession, path: str, recursive: bool = True)
 
 
 def parse_specs(specs: DataFrame, body: str = "body") -> DataFrame:
-    """Adds ``spec`` (the parsed object, NULL fields when absent) and ``json_ok``."""
+    """Adds ``spec`` (the parsed object, NULL fields when absent or of another
+    type) and ``json_ok``: the whole text is one JSON object."""
     text = F.regexp_replace(F.col(body), "^\ufeff", "")
-    parsed = F.from_json(text, SPEC_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    is_object = F.ltrim(text).startswith("{")
-    ok = is_object & parsed.isNotNull() & parsed["_corrupt"].isNull()
-    return specs.withColumn("spec", parsed).withColumn("json_ok", F.coalesce(ok, F.lit(False)))
+    strict = {"allowSingleQuotes": "false"}
+    # A parser stops after the first value; inside an array, whatever follows it
+    # is an error or a second element.
+    alone = F.from_json(F.concat(F.lit('{"a":['), text, F.lit("\n]}")), "map<string,array<map<string,string>>>", strict)
+    ok = (F.size(alone) == 1) & (F.size(alone["a"]) == 1) & alone["a"][0].isNotNull()
+    return specs.withColumn("spec", F.from_json(text, SPEC_SCHEMA, strict)).withColumn("json_ok", F.coalesce(ok, F.lit(False)))
 
 
 def spark_type(spark: SparkSession, text: str | None) -> T.DataType | None:
@@ -50,16 +56,20 @@ def spark_type(spark: SparkSession, text: str | None) -> T.DataType | None:
 
 
 def type_table(spark: SparkSession, specs: DataFrame) -> DataFrame:
-    """Each distinct column type text with its normalised Spark type, NULL if rejected."""
+    """Each distinct column type text with its normalised Spark type, NULL if rejected.
+
+    Plain names are judged by an expression.  The other distinct texts go one by
+    one through Spark's own parser.
+    """
     texts = specs.select(F.explode("spec.columns.Type").alias("type_text")).where("type_text IS NOT NULL").distinct()
-    rows = texts.limit(MAX_DISTINCT_TYPES + 1).collect()
-    if len(rows) > MAX_DISTINCT_TYPES:
-        raise ValueError(f"more than {MAX_DISTINCT_TYPES} distinct column types in specs")
-    out = []
-    for r in rows:
+    plain = F.create_map(*[F.lit(x) for pair in PLAIN_TYPES.items() for x in pair])
+    named = texts.withColumn("spark_type", plain[F.lower("type_text")])
+    parsed = []
+    for r in named.where("spark_type IS NULL").toLocalIterator():
         t = spark_type(spark, r.type_text)
-        out.append((r.type_text, None if t is None else t.simpleString().lower()))
-    return spark.createDataFrame(out, "type_text string, spark_type string")
+        parsed.append((r.type_text, None if t is None else t.simpleString().lower()))
+    others = spark.createDataFrame(parsed, "type_text string, spark_type string")
+    return named.where("spark_type IS NOT NULL").unionByName(others)
 
 
 def validate_specs(spark: SparkSession, specs: DataFrame, path: str = "spec_path", body: str = "body") -> DataFrame:
@@ -71,9 +81,9 @@ def validate_specs(spark: SparkSession, specs: DataFrame, path: str = "spec_path
     """
     parsed = parse_specs(specs, body)
     types = type_table(spark, parsed.where("json_ok"))
-    cols = parsed.select(path, F.posexplode_outer("spec.columns").alias("pos", "c")).where("c IS NOT NULL")
+    cols = parsed.select(path, F.posexplode_outer("spec.columns").alias("pos", "c")).where("pos IS NOT NULL")
     bad_types = (
-        cols.join(F.broadcast(types), cols["c.Type"] == types["type_text"], "left")
+        cols.join(types, cols["c.Type"] == types["type_text"], "left")
         .where(F.col("spark_type").isNull())
         .select(path)
         .distinct()

@@ -175,7 +175,8 @@ class SnapshotJob:
         # The base folder holds exactly the live versions; closed folders stay.
         if not resume and SOFT_DELETE in phases:
             before = table.read_base()
-            self._changes(before, stage, d)
+            if head.run_date != d:
+                self._changes(before, stage, d)
             nxt = soft_delete(before, stage, d, self.layout, all_live=True)
             head = self.commit_history(nxt, d, SOFT_DELETE, keep_closed=True)
             status = SOFT_DELETE
@@ -204,13 +205,19 @@ class SnapshotJob:
         into a landing table partitioned by snapshot date, so each run reads
         only its own partition instead of parsing every file again.
         """
-        if self.records is None and not callable(self.raw_path) and self.landing_path:
-            if run_dates is None or len(run_dates) > 1:
-                self.land()
-        if run_dates is None:
-            run_dates = self.snapshot_dates()
-        dates = sorted(_as_date(d) for d in run_dates)
-        return [self.run(d, skip_applied=True) for d in dates]
+        landed = self.records is None and not callable(self.raw_path) and self.landing_path
+        landed = landed and (run_dates is None or len(run_dates) > 1)
+        if landed:
+            self.land()
+        try:
+            if run_dates is None:
+                run_dates = self.snapshot_dates()
+            dates = sorted(_as_date(d) for d in run_dates)
+            return [self.run(d, skip_applied=True) for d in dates]
+        finally:
+            if landed:
+                # Files that arrive later are not in the landing table.
+                self.records = None
 
     def land(self) -> None:
         """Parse the raw files once into a fresh landing folder and read records from it."""
@@ -221,7 +228,6 @@ class SnapshotJob:
         day = self.layout.snapshot_date
         recs.hint("rebalance", day).write.partitionBy(day).parquet(folder)
         self.records = self.spark.read.parquet(folder).select(*recs.columns)
-        self._landed = True
 
     def snapshot_dates(self) -> list[_dt.date]:
         """Distinct snapshot dates of the raw records (one small row per date)."""
@@ -246,9 +252,6 @@ class SnapshotJob:
         if first is None:
             return []
         first = _as_date(first)
-        if getattr(self, "_landed", False):
-            # The raw folders now hold the new records too; parse them again.
-            self.land()
         table = self.history
         head = table.head()
         if head is not None and head.run_date is not None and first <= head.run_date:

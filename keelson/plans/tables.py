@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,6 @@ from pyspark.sql import types as T
 from keelson.operators.specs import validate_specs
 
 
-# Most valid specs registered by one call; each becomes a catalog statement.
-MAX_SPECS = 1_000_000
-
-
 def _q(name: str) -> str:
     return ".".join("`" + p.replace("`", "``") + "`" for p in name.split("."))
 
@@ -110,7 +107,7 @@ def register_specs(
     specs: DataFrame,
     location_map: Mapping[str, str] | None = None,
     fmt: str = "parquet",
-    description: str = "Table created from Parquet files",
+    description: str = "External table declared by a spec document",
     ddl_threads: int = 8,
 ) -> tuple[DataFrame, DataFrame]:
     """Register a table for each valid spec; returns (registered tables, every spec's status).
@@ -127,7 +124,7 @@ def register_specs(
     cols = checked.where(F.col("status") == "ok").select(
         "spec_path", F.posexplode("spec.columns").alias("pos", "c")
     )
-    typed = cols.join(F.broadcast(types), cols["c.Type"] == types["type_text"]).groupBy("spec_path").agg(
+    typed = cols.join(types, cols["c.Type"] == types["type_text"]).groupBy("spec_path").agg(
         F.sort_array(F.collect_list(F.struct("pos", F.col("c.Name").alias("name"), "spark_type"))).alias("cols")
     )
     ok = checked.where(F.col("status") == "ok").join(typed, "spec_path").select(
@@ -137,13 +134,7 @@ def register_specs(
         F.col("cols.name").alias("column_names"),
         F.col("cols.spark_type").alias("column_types"),
     )
-    # Catalog calls are driver-side metadata work, one per valid spec; the
-    # number of specs is bounded by what a catalog can hold, and checked.
-    rows = ok.limit(MAX_SPECS + 1).collect()
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"more than {MAX_SPECS} valid specs in one registration; split the spec folder")
-    for db in sorted({r.database_name for r in rows}):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(db)}")
+    databases: set[str] = set()
 
     def create(r) -> None:
         cols_ddl = ", ".join(f"{_q(n)} {t}" for n, t in zip(r.column_names, r.column_types))
@@ -153,10 +144,16 @@ def register_specs(
             f"TBLPROPERTIES ('classification' = {_s(fmt)})"
         )
 
-    # Metadata statements only; a few run at once to hide catalog round trips.
+    # Catalog calls are metadata work on the driver, one per valid spec.  Specs
+    # are read a few at a time, and their calls overlap to hide round trips.
+    specs_left = ok.toLocalIterator()
     with ThreadPoolExecutor(max_workers=ddl_threads) as pool:
-        list(pool.map(create, rows))
-    return spark.createDataFrame(rows, ok.schema), checked.select("spec_path", "status")
+        while some := list(islice(specs_left, 16 * ddl_threads)):
+            for db in sorted({r.database_name for r in some} - databases):
+                spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(db)}")
+                databases.add(db)
+            list(pool.map(create, some))
+    return ok, checked.select("spec_path", "status")
 
 
 def catalog_tables(spark: SparkSession, databases: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Small metadata files written from the Spark driver.
+"""Small metadata files and renames, done from the Spark driver.
 
-Commit records are a few hundred bytes; writing one through a Spark job costs
-a job's scheduling.  They go straight through the Hadoop FileSystem of the
+Commit records are a few hundred bytes; writing or reading one through a Spark
+job costs a job's scheduling.  They go straight through the Hadoop FileSystem of the
 session instead, which works for every storage Spark itself can write to.
 This is the only place that reaches into the JVM for file access.
 """
@@ -31,3 +31,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     """True if ``path`` (file or folder) exists."""
     p, fs = _fs(spark, path)
     return bool(fs.exists(p))
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``, sorted; none if it is absent."""
+    p, fs = _fs(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text (UTF-8) of a small file."""
+    p, fs = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file, creating the target's folder; fails if the target exists."""
+    p, fs = _fs(spark, source)
+    to, _ = _fs(spark, target)
+    fs.mkdirs(to.getParent())
+    if fs.exists(to) or not fs.rename(p, to):
+        raise FileExistsError(f"cannot move {source} to {target}")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.sources.fs import exists as path_exists
-from keelson.sources.fs import write_new_file
+from keelson.sources.fs import names, read_text, write_new_file
 
 DROPPED = "dropped"
 
@@ -36,6 +36,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("run_date", T.DateType()),
         T.StructField("phase", T.StringType()),
         T.StructField("batch_id", T.LongType()),
+        T.StructField("stream", T.StringType()),
         T.StructField("committed_at", T.TimestampNTZType()),
     ]
 )
@@ -66,8 +67,9 @@ class Commit:
 class VersionedTable:
     """A table at ``root`` whose states live in their own folders."""
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", name: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", name: str | None = None, stream: str | None = None):
         self.spark = spark
+        self.stream = stream
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.name = name
@@ -86,29 +88,26 @@ class VersionedTable:
     def head(self) -> Commit | None:
         """The newest commit record.
 
-        Read from storage once per instance; afterwards this instance's own
-        commits keep it current (one writer per table).
+        An instance that has committed keeps its own last record (one writer
+        per table); any other reads the newest one, so it sees later commits.
         """
         if self._head is not None:
             return self._head
-        log = self.log()
-        if log is None:
+        records = [n for n in names(self.spark, self._commits) if n.endswith(".json") and n[0].isdigit()]
+        if not records:
             return None
-        rows = log.orderBy(log.seq.desc()).limit(1).collect()
-        if not rows:
-            return None
-        r = rows[0]
-        self._head = Commit(
-            r.seq, r.location, r.run_date, r.phase, r.batch_id, tuple(r.appended or ()), tuple(r.appended_dates or ())
+        r = json.loads(read_text(self.spark, f"{self._commits}/{records[-1]}"))
+        day = lambda d: None if d is None else _dt.date.fromisoformat(d)
+        return Commit(
+            r["seq"], r["location"], day(r["run_date"]), r["phase"], r["batch_id"], tuple(r["appended"]), tuple(map(day, r["appended_dates"]))
         )
-        return self._head
 
     def last_batch_id(self) -> int | None:
-        """Largest stream batch id any commit of this table recorded."""
+        """Largest batch id that a commit of this instance's stream recorded."""
         log = self.log()
         if log is None:
             return None
-        return log.agg({"batch_id": "max"}).first()[0]
+        return log.where(log.stream.eqNullSafe(F.lit(self.stream))).agg({"batch_id": "max"}).first()[0]
 
     def exists(self) -> bool:
         head = self.head()
@@ -136,6 +135,7 @@ class VersionedTable:
             "run_date": None if run_date is None else run_date.isoformat(),
             "phase": phase,
             "batch_id": batch_id,
+            "stream": self.stream,
             "appended": list(appended),
             "appended_dates": [None if d is None else d.isoformat() for d in appended_dates],
             "committed_at": _dt.datetime.now().isoformat(),

@@ -67,9 +67,14 @@ class Warehouse:
         raise NotImplementedError
 
     def last_batch(self, table: str) -> int | None:
-        """Stream batch id of the table's latest load, if the warehouse records it."""
+        """Latest batch id recorded by this warehouse's stream, if it records them."""
         return None
 
+    def for_stream(self, name: str) -> Warehouse:
+        """This warehouse for one stream: batch ids are recorded under its name,
+        as every stream counts its batches from 0."""
+        return self
+
     def delete_matching(self, table: str, staging: str, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Delete rows of ``table`` whose key appears in ``staging``, in one transaction."""
         raise NotImplementedError
@@ -97,9 +102,15 @@ class LakeWarehouse(Warehouse):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.stream: str | None = None
+
+    def for_stream(self, name: str) -> LakeWarehouse:
+        own = LakeWarehouse(self.spark, self.root)
+        own.stream = name
+        return own
 
     def _table(self, table: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{table}")
+        return VersionedTable(self.spark, f"{self.root}/{table}", stream=self.stream)
 
     def read(self, table: str) -> DataFrame:
         return self._table(table).read()
@@ -121,7 +132,7 @@ class LakeWarehouse(Warehouse):
         t.append(loaded.select(*columns), batch_id=batch_id)
 
     def last_batch(self, table: str) -> int | None:
-        """Stream batch id recorded with the table's latest commit, if any."""
+        """Latest batch id that this stream recorded with a commit of the table."""
         return self._table(table).last_batch_id()
 
     def delete_matching(self, table: str, staging: str, keys: Sequence[str], batch_id: int | None = None) -> None:

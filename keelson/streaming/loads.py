@@ -1,8 +1,10 @@
 """Warehouse loads and deletes driven by streams of files.
 
 Each micro-batch runs the batch job of :mod:`keelson.plans.warehouse_jobs`
-and labels its commit with the batch id.  A batch whose id the target
-already recorded is skipped, so a restart neither repeats nor skips one.
+and labels its commit with the stream's name and the batch id.  A batch that
+the target already recorded for the stream is skipped, so a restart neither
+repeats nor skips one.  Streams that share a table need names of their own, and
+a stream that starts again from an empty checkpoint needs a new name.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ def _done(warehouse: Warehouse, table: str, batch_id: int) -> bool:
 class DeleteRequestStream:
     """Apply each arriving batch of delete-key lines to a warehouse table."""
 
-    def __init__(self, warehouse: Warehouse, table: str, staging: str, keys: Sequence[str] = ("id",)):
-        self.warehouse = warehouse
+    def __init__(self, warehouse: Warehouse, table: str, staging: str, keys: Sequence[str] = ("id",), name: str = "deletes"):
+        self.warehouse = warehouse.for_stream(name)
         self.table = table
         self.staging = staging
         self.keys = list(keys)
@@ -42,8 +44,8 @@ class DeleteRequestStream:
 class FeedLoadStream:
     """Convert, quarantine and append each arriving batch of raw feed rows."""
 
-    def __init__(self, warehouse: Warehouse, table: str, schema: T.StructType, quarantine_path: str):
-        self.warehouse = warehouse
+    def __init__(self, warehouse: Warehouse, table: str, schema: T.StructType, quarantine_path: str, name: str = "loads"):
+        self.warehouse = warehouse.for_stream(name)
         self.table = table
         self.schema = schema
         self.quarantine_path = quarantine_path

@@ -27,11 +27,14 @@ from pyspark.sql import functions as F
 
 from keelson.operators.replay import replay_changes, replay_history
 from keelson.operators.snapshot import prepare_snapshot
-from keelson.plans.scd2 import COMPLETE, SOFT_DELETE, SnapshotJob, _as_date
+from keelson.plans.scd2 import _as_date, COMPLETE, FIRST_LOAD, SnapshotJob, SOFT_DELETE
 from keelson.sources.fs import exists as path_exists
 from keelson.sources.fs import write_new_file
 
 
+# Phases of a commit whose run date has been applied, at least in part.
+APPLIED = (COMPLETE, SOFT_DELETE, FIRST_LOAD)
+
 _PROGRESS = "batch_id long, watermark timestamp_ntz, stale_from date"
 
 
@@ -101,7 +104,7 @@ class SnapshotStream:
             self._watermark = stats.w
         self.job.records = self._records()
         head = self.job.history.head()
-        applied = head.run_date if head is not None and head.phase in (COMPLETE, SOFT_DELETE) else None
+        applied = head.run_date if head is not None and head.phase in APPLIED else None
         if stats.first is not None and applied is not None and _as_date(stats.first) <= applied:
             late = batch.where(F.col(layout.snapshot_date) <= F.lit(applied))
             first_late = late.agg(F.min(layout.snapshot_date)).first()[0]
@@ -115,7 +118,7 @@ class SnapshotStream:
         if self._stale_from is None:
             return
         head = self.job.history.head()
-        applied = head.run_date if head is not None and head.phase in (COMPLETE, SOFT_DELETE) else None
+        applied = head.run_date if head is not None and head.phase in APPLIED else None
         if applied is not None and self._stale_from <= applied:
             self._restate(self._stale_from, applied)
         self._stale_from = None
@@ -148,7 +151,7 @@ class SnapshotStream:
         for d in self._dates():
             if done is not None and d < done:
                 continue
-            if done is not None and d == done and head.phase == COMPLETE:
+            if done is not None and d == done and head.phase in (COMPLETE, FIRST_LOAD):
                 continue
             over = self._watermark is not None and self._watermark >= _dt.datetime.combine(d + _dt.timedelta(days=1), _dt.time())
             if over or final:
