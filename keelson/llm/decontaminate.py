@@ -171,32 +171,31 @@ def passages(text: Column, index: BenchmarkIndex, similarity: float = SIMILARITY
     return compute(text)
 
 
-def with_passages(
-    docs: DataFrame, benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text", chunk_bytes: int = CHUNK_BYTES
-) -> DataFrame:
-    """``docs`` with a last column ``benchmark_passages``: item, first word,
-    length in words and similarity of every item found in the whole text.
-
-    Words are compared without case and trailing punctuation.  Items shorter
-    than a shingle must occur whole.  NULL or empty texts and items match
+def benchmark_passages(
+    text: Column, benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text", chunk_bytes: int = CHUNK_BYTES
+) -> Column:
+    """The benchmark items found in a text column: item, first word, length in
+    words and similarity of each, from the whole text.
+
+    Words are compared without ASCII case and trailing punctuation.  Items
+    shorter than a shingle must occur whole.  NULL or empty texts and items match
     nothing.  The benchmark is sent to the executors in parts of bounded size;
     a larger one costs one more pass over each text per part, not more memory.
     """
-    found = [passages(F.col("text"), BenchmarkIndex(part)) for part in _chunks(benchmark, id_col, text_col, chunk_bytes)]
-    column = F.concat(*found) if found else F.array().cast(FOUND)
-    return docs.withColumn("benchmark_passages", column)
+    found = [passages(text, BenchmarkIndex(part)) for part in _chunks(benchmark, id_col, text_col, chunk_bytes)]
+    return F.concat(*found) if found else F.array().cast(FOUND)
 
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark passage, unchanged."""
-    return with_passages(docs, benchmark).where(F.size("benchmark_passages") == 0).select(*docs.columns)
+    return docs.where(F.size(benchmark_passages(F.col("text"), benchmark)) == 0)
 
 
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every benchmark passage found in a document: where it starts and how
     similar it is.  Documents without any are not listed."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    found = with_passages(docs.select("doc_id", "text"), spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return found.select("doc_id", F.explode("benchmark_passages").alias("p")).select(
+    found = benchmark_passages(F.col("text"), spark.read.parquet(f"{tables}/benchmark.parquet"))
+    return docs.select("doc_id", F.explode(found).alias("p")).select(
         "doc_id", F.col("p.item").alias("item_id"), "p.first_word", "p.words", "p.similarity"
     )

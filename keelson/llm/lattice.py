@@ -322,7 +322,7 @@ def _lookup(frequent):
                 w = words(part)
                 spot = np.minimum(np.searchsorted(hashes, w.hash), max(0, len(hashes) - 1))
                 hit = hashes[spot] == w.hash if len(hashes) else np.zeros(len(w.hash), bool)
-                add = lambda v: np.bincount(w.row[hit], weights=v[spot[hit]], minlength=len(part)) if len(hashes) else np.zeros(len(part))
+                add = lambda v: np.bincount(w.row[hit], weights=v[spot[hit]], minlength=len(part)).astype(float)
                 pairs = np.stack([w.row[~hit].astype(np.uint64), w.hash[~hit]], axis=1)
                 order = np.lexsort((pairs[:, 1], pairs[:, 0]))
                 pairs = pairs[order]

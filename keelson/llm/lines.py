@@ -48,10 +48,10 @@ def boilerplate(
 
 
 def drop_boilerplate(
-    pages: DataFrame, host: str = "source", text: str = "text", ratio: float = RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame, host: str = "source", text: str = "text", ratio: float = RATIO, min_pages: int = MIN_PAGES, counter: str | None = None
 ) -> DataFrame:
-    """``pages`` with boilerplate lines taken out of ``text``, and the number
-    taken from each page as the last column, ``lines_dropped``.
+    """``pages`` with boilerplate lines taken out of ``text``; with ``counter``,
+    the number taken from each page is added as a last column of that name.
 
     Every row stays; a page made of boilerplate alone ends up with an empty
     text.  Blank lines stay.  A NULL text stays NULL, and pages without a host
@@ -63,18 +63,18 @@ def drop_boilerplate(
     spark = pages.sparkSession
     at = new_location(spark, "boilerplate")
     boilerplate(pages, host, text, ratio, min_pages).write.parquet(at)
-    found = spark.read.parquet(at).select(F.col("host").alias("_host"), F.col("lines").alias("_lines"))
-    joined = pages.join(found, pages[host] == found["_host"], "left")
+    found = spark.read.parquet(at).select(F.col("host").alias("__site"), F.col("lines").alias("__boilerplate"))
+    joined = pages.join(found, pages[host] == found["__site"], "left")
     lines = F.split(pages[text], "\n")
-    hits = F.array_intersect(F.transform(lines, _key), F.col("_lines"))
-    kept = F.filter(lines, lambda line: ~F.array_contains("_hits", _key(line)))
-    hit = F.size("_hits") > 0
+    hits = F.array_intersect(F.transform(lines, _key), F.col("__boilerplate"))
+    kept = F.filter(lines, lambda line: ~F.array_contains("__hits", _key(line)))
+    hit = F.size("__hits") > 0
     return (
-        joined.withColumn("_hits", hits)
-        .withColumn("_kept", F.when(hit, kept))
+        joined.withColumn("__hits", hits)
+        .withColumn("__kept", F.when(hit, kept))
         .select(
-            *(F.when(hit, F.array_join("_kept", "\n")).otherwise(pages[c]).alias(c) if c == text else pages[c] for c in pages.columns),
-            F.when(hit, F.size(lines) - F.size("_kept")).otherwise(0).alias("lines_dropped"),
+            *(F.when(hit, F.array_join("__kept", "\n")).otherwise(pages[c]).alias(c) if c == text else pages[c] for c in pages.columns),
+            *([F.when(hit, F.size(lines) - F.size("__kept")).otherwise(0).alias(counter)] if counter else []),
         )
     )
 
@@ -82,4 +82,4 @@ def drop_boilerplate(
 def documents_without_boilerplate(spark: SparkSession, tables: str) -> DataFrame:
     """All documents with the lines that their source repeats taken out."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    return drop_boilerplate(docs).select("doc_id", "source", "lines_dropped", "text")
+    return drop_boilerplate(docs, counter="lines_dropped").select("doc_id", "source", "lines_dropped", "text")

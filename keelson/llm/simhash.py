@@ -147,11 +147,11 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups = near_duplicates(docs, id_col, text_col)
     first = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")
     kept = groups.groupBy("component").agg(F.min(first).alias("k")).select(
-        F.col("k.id").alias("_kept_id"), F.col("k.text_hash").alias("_kept_hash")
+        F.col("k.id").alias("__kept_id"), F.col("k.text_hash").alias("__kept_hash")
     )
-    hashed = docs.withColumn("_kept_hash", F.xxhash64(text_col)).withColumn("_kept_id", F.col(id_col))
-    same = hashed["_kept_id"].eqNullSafe(kept["_kept_id"]) & (hashed["_kept_hash"] == kept["_kept_hash"])
-    return hashed.join(kept, same, "left_semi").dropDuplicates(["_kept_id", "_kept_hash"]).select(*docs.columns)
+    hashed = docs.withColumn("__kept_hash", F.xxhash64(text_col)).withColumn("__kept_id", F.col(id_col))
+    same = hashed["__kept_id"].eqNullSafe(kept["__kept_id"]) & (hashed["__kept_hash"] == kept["__kept_hash"])
+    return hashed.join(kept, same, "left_semi").dropDuplicates(["__kept_id", "__kept_hash"]).select(*docs.columns)
 
 
 def document_components(spark: SparkSession, tables: str) -> DataFrame:
