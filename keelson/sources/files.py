@@ -142,8 +142,10 @@ def append(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequenc
     spark = df.sparkSession
     stored = table_schema(spark, path, fmt)
     if stored is not None:
-        want = [(f.name, f.dataType) for f in stored.fields]
-        got = [(f.name, f.dataType) for f in df.schema.fields]
+        # Partition values live in folder names, from which a type can only be guessed.
+        kind = lambda f: None if f.name in partition_by else f.dataType
+        want = [(f.name, kind(f)) for f in stored.fields]
+        got = [(f.name, kind(f)) for f in df.schema.fields]
         if sorted(want, key=str) != sorted(got, key=str):
             raise ValueError(
                 f"append to {path} refused: table has {stored.simpleString()}, rows have {df.schema.simpleString()}"

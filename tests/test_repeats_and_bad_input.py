@@ -11,6 +11,7 @@ from keelson.operators.snapshot import prepare_snapshot
 from keelson.operators.specs import validate_specs
 from keelson.plans.estate import STAFF_SCHEMA
 from keelson.plans.scd2 import SnapshotJob
+from keelson.sources.files import append
 from keelson.sources.versioned import VersionedTable
 from keelson.sources.warehouse import LakeWarehouse
 from keelson.streaming.loads import DeleteRequestStream, FeedLoadStream
@@ -86,6 +87,16 @@ def test_two_streams_share_a_warehouse_table(spark):
     assert sorted(r.id for r in wh.read("staff").collect()) == [2, 3, 4, 5, 6, 9]
 
 
+def test_partition_text_that_looks_like_a_number_can_be_appended_twice(spark):
+    path = fresh() + "/t"
+    rows = spark.createDataFrame([(1, "01"), (2, "02")], "id long, code string")
+    append(rows, path, partition_by=["code"])
+    append(rows, path, partition_by=["code"])
+    assert spark.read.schema("id long, code string").parquet(path).where("code = '01'").count() == 2
+    with pytest.raises(ValueError, match="refused"):
+        append(rows.selectExpr("CAST(id AS string) AS id", "code"), path, partition_by=["code"])
+
+
 def test_a_reader_sees_later_commits(spark):
     at = fresh() + "/t"
     writer, reader = VersionedTable(spark, at), VersionedTable(spark, at)
