@@ -48,82 +48,49 @@ def _not_live(history: DataFrame, layout: HistoryLayout) -> DataFrame:
     return history.where(~(cur & ~deleted))
 
 
-def apply_snapshot(
-    history: DataFrame,
-    snapshot: DataFrame,
-    run_date,
-    layout: HistoryLayout = EMPLOYEES,
-    deletes: bool = True,
-    upserts: bool = True,
-    all_live: bool = False,
+# What one run does to a version: it stays; it is closed for a change (and how it
+# stood before); it is closed because its key left; it is new.
+SAME, BEFORE, CHANGED, GONE, OPENED = "same", "before", "changed", "gone", "opened"
+
+
+def run_versions(
+    live: DataFrame, snapshot: DataFrame, run_date, layout: HistoryLayout = EMPLOYEES, part: str = "part"
 ) -> DataFrame:
-    """The history after one run; ``deletes``/``upserts`` pick the halves to apply.
+    """The live versions and new ones after one run, labelled in ``part``.
 
-    ``all_live`` says every row of ``history`` is a live version (as in a
-    history's live folder), so no pass-through of closed rows is planned.
+    One join gives both states that a run passes through: the versions after its
+    deletes are ``same``, ``before`` and ``gone``, those after the whole run
+    ``same``, ``changed``, ``gone`` and ``opened``.
     """
     d = _day(run_date)
-    live = live_rows(history, layout)
-    j = pair(live, snapshot, layout)
     gone = F.col("_h") & ~F.col("_s")
-    close = (gone & F.lit(deletes)) | (F.col("_changed") & F.lit(upserts))
-    opened = F.col("_new") & F.lit(upserts)
-
-    old = F.when(
-        F.col("_h"),
-        F.struct(
-            *[F.col(f"h_{c}").alias(c) for c in layout.tracked],
-            F.col(f"h_{layout.row_hash}").alias(layout.row_hash),
-            F.col(f"h_{layout.start_date}").alias(layout.start_date),
-            F.when(close, d).alias(layout.end_date),
-            (~close).alias(layout.is_current),
-            (close & gone).alias(layout.delete_flag),
-        ),
-    )
-    new = F.when(
-        opened,
-        F.struct(
-            *[F.col(f"s_{c}").alias(c) for c in layout.tracked],
-            F.col(f"s_{layout.row_hash}").alias(layout.row_hash),
-            d.alias(layout.start_date),
-            F.lit(None).cast("date").alias(layout.end_date),
-            F.lit(True).alias(layout.is_current),
-            F.lit(False).alias(layout.delete_flag),
-        ),
-    )
-    versions = j.select(*layout.keys, F.inline(F.array_compact(F.array(old, new)))).select(*layout.history)
-    if all_live:
-        return versions
-    return _not_live(history, layout).select(*layout.history).unionByName(versions)
 
+    def version(side: str, start: Column, label: str, end: Column | None = None, deleted: bool = False) -> Column:
+        return F.struct(
+            *[F.col(f"{side}_{c}").alias(c) for c in (*layout.tracked, layout.row_hash)],
+            start.alias(layout.start_date),
+            (F.lit(None).cast("date") if end is None else end).alias(layout.end_date),
+            F.lit(end is None).alias(layout.is_current),
+            F.lit(deleted).alias(layout.delete_flag),
+            F.lit(label).alias(part),
+        )
+
+    since = F.col(f"h_{layout.start_date}")
+    versions = F.array(
+        F.when(F.col("_h") & ~gone & ~F.col("_changed"), version("h", since, SAME)),
+        F.when(F.col("_changed"), version("h", since, BEFORE)),
+        F.when(F.col("_changed"), version("h", since, CHANGED, d)),
+        F.when(gone, version("h", since, GONE, d, deleted=True)),
+        F.when(F.col("_new"), version("s", d, OPENED)),
+    )
+    return pair(live, snapshot, layout).select(*layout.keys, F.inline(F.array_compact(versions))).select(*layout.history, part)
 
-def soft_delete(
-    history: DataFrame, snapshot: DataFrame, run_date, layout: HistoryLayout = EMPLOYEES, all_live: bool = False
-) -> DataFrame:
-    """First half of a run: close and flag live versions whose key left.
 
-    Only the snapshot's keys take part, so the join shuffles the live rows
-    and one key column, not the snapshot's content.
-    """
-    d = _day(run_date)
-    present = snapshot.select(*layout.keys).distinct().withColumn("_present", F.lit(True))
-    live = live_rows(history, layout).join(present, list(layout.keys), "left")
-    gone = F.col("_present").isNull()
-    closed = live.select(
-        *[
-            F.when(gone, d).otherwise(F.col(c)).alias(c)
-            if c == layout.end_date
-            else (F.col(c) & ~gone).alias(c)
-            if c == layout.is_current
-            else (F.col(c) | gone).alias(c)
-            if c == layout.delete_flag
-            else F.col(c)
-            for c in layout.history
-        ]
-    )
-    if all_live:
-        return closed
-    return _not_live(history, layout).select(*layout.history).unionByName(closed)
+def apply_snapshot(history: DataFrame, snapshot: DataFrame, run_date, layout: HistoryLayout = EMPLOYEES) -> DataFrame:
+    """The history after one run."""
+    versions = run_versions(live_rows(history, layout), snapshot, run_date, layout, "_part")
+    after = versions.where(F.col("_part") != BEFORE).drop("_part")
+    return _not_live(history, layout).select(*layout.history).unionByName(after)
 
 
 def rollback(history: DataFrame, from_date, layout: HistoryLayout = EMPLOYEES) -> DataFrame:

@@ -1,9 +1,9 @@
 """The SCD2 job: apply raw snapshot files to a history table, run by run.
 
-The history is stored as a folder of live versions, rewritten by every
-commit, plus folders of closed versions, each written once by the commit
-that closed them and never rewritten: a run costs the live rows and the
-changes, not the whole history.
+The history is stored as folders of live versions, rewritten by every run,
+plus folders of closed versions, each written once by the run that closed
+them and never rewritten: a run costs the live rows and the changes, not the
+whole history.
 
 One run on date ``d``:
 
@@ -11,13 +11,15 @@ One run on date ``d``:
 2. set aside records without a key in the quarantine table (``run_date=d``);
 3. clean the snapshot and replace the stage table with it and its fingerprint,
    keeping columns the stage had before;
-4. commit the history with the departed keys closed and flagged deleted;
-5. commit the history with changed keys closed and new versions opened.
-
-Steps 4 and 5 are separate commits, so a reader may see a run's deletes
-before its upserts.  Each commit is labelled with the run date and phase, so
-a job started again after a stop finishes the half-applied run without
-repeating its deletes and skips the runs already applied.  A run date before
+4. join the live versions with the stage once and write what becomes of them,
+   in a folder for each outcome;
+5. commit the history with the departed keys closed and flagged deleted;
+6. commit the history with changed keys closed and new versions opened.
+
+Steps 5 and 6 only record which folders make up the history, so a reader may
+see a run's deletes before its upserts.  Each commit is labelled with the run
+date and phase, so a job started again after a stop only adds the record that
+is missing and skips the runs already applied.  A run date before
 the last applied one is refused; the same date again is a no-op.
 """
 
@@ -34,7 +36,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators.changes import capture_changes, live_rows
 from keelson.operators.columns import EMPLOYEE_RECORD_SCHEMA, EMPLOYEES, HistoryLayout
-from keelson.operators.history import apply_snapshot, latest_run_date, open_versions, rollback, soft_delete
+from keelson.operators.history import BEFORE, CHANGED, GONE, OPENED, SAME, latest_run_date, open_versions, rollback, run_versions
 from keelson.operators.snapshot import prepare_snapshot
 from keelson.sources.files import overwrite_merging_schema, read_json_records, read_table
 from keelson.sources.versioned import VersionedTable
@@ -67,7 +69,8 @@ class SnapshotJob:
     folder for a run date (so a run reads only its own dated folder).
     Records come from ``records`` instead when it is given.  With
     ``landing_path``, a job making several runs parses the raw files once
-    into a landing table there.
+    into a landing table there.  ``fmt`` is the file format of the history,
+    stage, quarantine and change tables.
     """
 
     spark: SparkSession
@@ -82,9 +85,10 @@ class SnapshotJob:
     allow_empty: bool = False
     records: DataFrame | None = None
     landing_path: str | None = None
+    fmt: str = "parquet"
 
     def __post_init__(self):
-        self.history = VersionedTable(self.spark, self.history_path, name=self.table_name)
+        self.history = VersionedTable(self.spark, self.history_path, self.fmt, name=self.table_name)
 
     def _records(self, d: _dt.date) -> DataFrame:
         if self.records is not None:
@@ -100,7 +104,7 @@ class SnapshotJob:
         no_key = F.lit(False)
         for k in self.layout.keys:
             no_key = no_key | F.col(k).isNull()
-        recs.where(no_key).write.mode("overwrite").parquet(f"{self.quarantine_path}/run_date={d.isoformat()}")
+        recs.where(no_key).write.format(self.fmt).mode("overwrite").save(f"{self.quarantine_path}/run_date={d.isoformat()}")
 
     def stage(self, d: _dt.date) -> DataFrame:
         """Steps 1-3: quarantine, clean and stage snapshot ``d``; returns the stage as stored."""
@@ -112,25 +116,23 @@ class SnapshotJob:
             # Rows are counted while the stage is written, not by another job.
             seen = Observation(f"stage-{d.isoformat()}")
             clean = prepare_snapshot(recs, d, self.layout).observe(seen, F.count(F.lit(1)).alias("rows"))
-            overwrite_merging_schema(clean, self.stage_path)
+            overwrite_merging_schema(clean, self.stage_path, self.fmt)
             quarantined.result()
         if not self.allow_empty and seen.get["rows"] == 0:
             raise ValueError(f"snapshot {d} has no records; pass allow_empty=True to delete every key")
-        return read_table(self.spark, self.stage_path).where(F.col(self.layout.snapshot_date) == F.lit(d))
+        return read_table(self.spark, self.stage_path, self.fmt).where(F.col(self.layout.snapshot_date) == F.lit(d))
 
     def _live(self) -> Column:
         cur = F.coalesce(F.col(self.layout.is_current), F.lit(False))
         deleted = F.coalesce(F.col(self.layout.delete_flag), F.lit(True))
         return cur & ~deleted
 
-    def commit_history(self, history: DataFrame, d, phase: str, keep_closed):
-        """Commit ``history``: live versions to a new base folder, the others appended.
-
-        ``keep_closed=True`` keeps the closed folders of the current state (a
-        run only adds to them), a list keeps those parts, ``False`` makes
-        ``history`` the whole new state.
-        """
-        return self.history.commit_split(history.select(*self.layout.history), self._live(), keep_closed, d, phase)
+    def commit_history(self, history: DataFrame, d, phase: str, keep: Sequence = ()):
+        """Make ``history`` and the closed folders in ``keep`` the new state; live
+        and closed versions are written apart."""
+        part = F.when(self._live(), SAME).otherwise(GONE)
+        folder = self.history.write_split(history.select(*self.layout.history, part.alias("part")), "part", SAME)
+        return self.history.commit_folders(folder, [f"part={SAME}"], [f"part={GONE}"], list(keep), d, phase)
 
     def rolled_back(self, first: _dt.date) -> tuple[DataFrame, list]:
         """The history as before the run of ``first``, reading only what that can change.
@@ -142,18 +144,19 @@ class SnapshotJob:
         """
         head = self.history.head()
         stable = [(p, d) for p, d in head.parts if d is not None and d < first]
-        touched = [head.location] + [p for p, d in head.parts if not (d is not None and d < first)]
+        touched = [*head.base] + [p for p, d in head.parts if not (d is not None and d < first)]
         return rollback(self.history.read_parts(touched), first, self.layout), stable
 
-    def adopt(self, location: str, as_of=None) -> None:
+    def adopt(self, location: str, as_of=None, fmt: str = "parquet") -> None:
         """Start from an existing history folder; its latest date is the last run.
 
-        The folder is read once and split into live and closed versions.
+        The folder is read once and split into live and closed versions, written
+        in this job's own format; it stays as it is.
         """
-        df = self.spark.read.parquet(location)
+        df = self.spark.read.format(fmt).load(location)
         if as_of is None:
             as_of = latest_run_date(df, self.layout).first()[0]
-        self.commit_history(df, _as_date(as_of), ADOPTED, keep_closed=False)
+        self.commit_history(df, _as_date(as_of), ADOPTED)
 
     def run(self, run_date, phases: Iterable[str] = PHASES, skip_applied: bool = False) -> RunResult:
         """Apply snapshot ``run_date``; ``phases`` may stop after the soft deletes."""
@@ -163,28 +166,31 @@ class SnapshotJob:
         head = table.head()
         if head is not None and head.run_date is not None and d < head.run_date:
             if skip_applied:
-                return RunResult(d, "skipped", head.location)
+                return RunResult(d, "skipped", head.base[0])
             raise ValueError(f"run {d} is before the last applied run {head.run_date}")
-        resume = head is not None and head.run_date == d and head.phase == SOFT_DELETE
+        if head is not None and head.run_date == d and head.phase == SOFT_DELETE:
+            # All that the run writes is there; only its last record is missing.
+            return RunResult(d, "resumed", self._finish(d).base[0]) if UPSERT in phases else RunResult(d, SOFT_DELETE, head.base[0])
         stage = self.stage(d)
         if head is None:
-            c = self.commit_history(open_versions(stage, d, self.layout), d, FIRST_LOAD, keep_closed=False)
+            c = self.commit_history(open_versions(stage, d, self.layout), d, FIRST_LOAD)
             self._changes(None, stage, d)
-            return RunResult(d, FIRST_LOAD, c.location)
-        status = "resumed" if resume else COMPLETE
-        # The base folder holds exactly the live versions; closed folders stay.
-        if not resume and SOFT_DELETE in phases:
-            before = table.read_base()
-            if head.run_date != d:
-                self._changes(before, stage, d)
-            nxt = soft_delete(before, stage, d, self.layout, all_live=True)
-            head = self.commit_history(nxt, d, SOFT_DELETE, keep_closed=True)
-            status = SOFT_DELETE
-        if UPSERT in phases:
-            nxt = apply_snapshot(table.read_base(), stage, d, self.layout, deletes=True, upserts=True, all_live=True)
-            head = self.commit_history(nxt, d, COMPLETE, keep_closed=True)
-            status = "resumed" if resume else COMPLETE
-        return RunResult(d, status, head.location)
+            return RunResult(d, FIRST_LOAD, c.base[0])
+        # The base folders hold exactly the live versions; closed folders stay.
+        before = table.read_base()
+        if head.run_date != d:
+            self._changes(before, stage, d)
+        folder = table.write_split(run_versions(before, stage, d, self.layout), "part", SAME)
+        head = table.commit_folders(folder, [f"part={SAME}", f"part={BEFORE}"], [f"part={GONE}"], head.parts, d, SOFT_DELETE)
+        if UPSERT not in phases:
+            return RunResult(d, SOFT_DELETE, head.base[0])
+        return RunResult(d, COMPLETE, self._finish(d).base[0])
+
+    def _finish(self, d: _dt.date):
+        """Record the state after the upserts of the run whose deletes are committed."""
+        head = self.history.head()
+        folder = head.base[0].rsplit("/", 1)[0]
+        return self.history.commit_folders(folder, [f"part={SAME}", f"part={OPENED}"], [f"part={CHANGED}"], head.parts, d, COMPLETE)
 
     def _changes(self, history: DataFrame | None, stage: DataFrame, d: _dt.date) -> None:
         """Write the run's change set as partition ``run_date=d``, replacing an earlier one."""
@@ -196,7 +202,7 @@ class SnapshotJob:
         else:
             live = live_rows(history, self.layout)
         changes = capture_changes(live, stage, self.layout)
-        changes.write.mode("overwrite").parquet(f"{self.changes_path}/run_date={d.isoformat()}")
+        changes.write.format(self.fmt).mode("overwrite").save(f"{self.changes_path}/run_date={d.isoformat()}")
 
     def run_all(self, run_dates: Sequence | None = None) -> list[RunResult]:
         """Apply every run date in order, skipping those already applied.
@@ -258,6 +264,6 @@ class SnapshotJob:
             log = table.log()
             prev = log.where(F.col("run_date") < F.lit(first)).agg(F.max("run_date")).first()[0]
             rolled, stable = self.rolled_back(first)
-            self.commit_history(rolled, prev, ROLLED_BACK, keep_closed=stable)
+            self.commit_history(rolled, prev, ROLLED_BACK, stable)
         dates = run_dates if run_dates is not None else self.snapshot_dates()
         return self.run_all([d for d in dates if _as_date(d) >= first])

@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from keelson.sources.fs import beside, switch
 from keelson.sources.fs import exists as path_exists
 
 # Marker some CSV consumers expect for NULL.  A real value equal to it reads
@@ -133,6 +134,17 @@ def table_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.Stru
         raise
 
 
+def overwrite(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+    """Replace what ``path`` holds with ``df``, or leave it as it was.
+
+    The rows are written to a fresh folder first, which takes the place of
+    ``path`` only when it is complete.
+    """
+    fresh = beside(path, "new")
+    df.write.format(fmt).partitionBy(*partition_by).save(fresh)
+    switch(df.sparkSession, fresh, path)
+
+
 def append(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
     """Append to the table at ``path``, creating it when absent.
 
@@ -173,7 +185,7 @@ def overwrite_merging_schema(df: DataFrame, path: str, fmt: str = "parquet") ->
 
     Stored columns the rows lack come back NULL; a new column is placed after
     the column it follows in the new rows.  Only the stored schema is read,
-    never its rows, so the overwrite does not read what it replaces.
+    never its rows.  A write that fails leaves the stored rows as they were.
     """
     stored = table_schema(df.sparkSession, path, fmt)
     out = df
@@ -181,7 +193,7 @@ def overwrite_merging_schema(df: DataFrame, path: str, fmt: str = "parquet") ->
         frame = df.sparkSession.createDataFrame([], stored)
         out = frame.unionByName(df, allowMissingColumns=True)
         out = out.select(*merged_column_order(stored.fieldNames(), df.columns))
-    out.write.format(fmt).mode("overwrite").save(path)
+    overwrite(out, path, fmt)
 
 
 def write_partitioned(
@@ -196,13 +208,11 @@ def write_partitioned(
     ``overwrite`` replaces the whole table, removing partitions the new rows
     lack; ``append`` adds files to existing partitions and creates new ones.
     A rebalance hint lets adaptive execution split a hot partition value over
-    several tasks instead of funnelling it through one.
+    several tasks instead of funnelling it through one.  An overwrite that
+    fails leaves the old table as it was.
     """
-    writer = (
-        df.hint("rebalance", *partition_by)
-        .write.format(fmt)
-        .mode(mode)
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*partition_by)
-    )
-    writer.save(path)
+    rows = df.hint("rebalance", *partition_by)
+    if mode == "overwrite":
+        overwrite(rows, path, fmt, partition_by)
+    else:
+        rows.write.format(fmt).mode(mode).partitionBy(*partition_by).save(path)

@@ -8,6 +8,8 @@ This is the only place that reaches into the JVM for file access.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -56,3 +58,29 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     fs.mkdirs(to.getParent())
     if fs.exists(to) or not fs.rename(p, to):
         raise FileExistsError(f"cannot move {source} to {target}")
+
+
+def beside(path: str, label: str) -> str:
+    """A fresh hidden folder name next to ``path``, on the same storage."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/.{name}.{label}-{uuid.uuid4().hex[:12]}"
+
+
+def switch(spark: SparkSession, fresh: str, path: str) -> None:
+    """Put the complete folder ``fresh`` in the place of ``path``.
+
+    What ``path`` held moves beside it, to a hidden folder whose name contains
+    ``replaced``; its owner removes it when no reader needs it any more.  If
+    the switch fails, it moves back.
+    """
+    new, fs = _fs(spark, fresh)
+    to, _ = _fs(spark, path)
+    old, _ = _fs(spark, beside(path, "replaced"))
+    held = fs.exists(to)
+    if held and not fs.rename(to, old):
+        raise OSError(f"cannot move {path} aside")
+    if not fs.rename(new, to):
+        if held:
+            fs.rename(old, to)
+        raise OSError(f"cannot move {fresh} to {path}")
+    spark.catalog.refreshByPath(path)

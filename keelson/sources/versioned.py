@@ -6,7 +6,8 @@ folder plus appended folders that earlier commits wrote and this one keeps
 (rows that never change again are written once).  Readers open the folders
 named by the newest record, so they see the old state or the new one, never
 a half-written folder, and a job that dies mid-write leaves unreferenced
-folders and the table unchanged.  Each record also carries a label (run
+folders and the table unchanged.  Appended folders are merged as they pile
+up, so a stream of small appends keeps a short list of them.  Each record also carries a label (run
 date, phase, stream batch) so a restarted job can tell what it already did.
 One writer per table is assumed.
 """
@@ -18,7 +19,7 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,10 +28,13 @@ from keelson.sources.fs import names, read_text, write_new_file
 
 DROPPED = "dropped"
 
+# So many appended folders of one size class are merged into one of the next.
+MERGE = 16
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
-        T.StructField("location", T.StringType()),
+        T.StructField("base", T.ArrayType(T.StringType())),
         T.StructField("appended", T.ArrayType(T.StringType())),
         T.StructField("appended_dates", T.ArrayType(T.DateType())),
         T.StructField("run_date", T.DateType()),
@@ -45,7 +49,7 @@ COMMIT_SCHEMA = T.StructType(
 @dataclass(frozen=True)
 class Commit:
     seq: int
-    location: str
+    base: tuple[str, ...]
     run_date: _dt.date | None
     phase: str | None
     batch_id: int | None
@@ -61,7 +65,7 @@ class Commit:
     @property
     def locations(self) -> list[str]:
         """Every folder holding rows of this state."""
-        return [self.location, *self.appended]
+        return [*self.base, *self.appended]
 
 
 class VersionedTable:
@@ -99,7 +103,7 @@ class VersionedTable:
         r = json.loads(read_text(self.spark, f"{self._commits}/{records[-1]}"))
         day = lambda d: None if d is None else _dt.date.fromisoformat(d)
         return Commit(
-            r["seq"], r["location"], day(r["run_date"]), r["phase"], r["batch_id"], tuple(r["appended"]), tuple(map(day, r["appended_dates"]))
+            r["seq"], tuple(r["base"]), day(r["run_date"]), r["phase"], r["batch_id"], tuple(r["appended"]), tuple(map(day, r["appended_dates"]))
         )
 
     def last_batch_id(self) -> int | None:
@@ -118,20 +122,15 @@ class VersionedTable:
         head = self.head()
         if head is None or head.phase == DROPPED:
             raise FileNotFoundError(f"no table committed at {self.root}")
-        for loc in head.locations:
-            self.spark.catalog.refreshByPath(loc)
-        reader = self.spark.read.format(self.fmt)
-        if head.appended:
-            # Appended folders hold rows of the same schema as the base folder.
-            reader = reader.schema(self.spark.read.format(self.fmt).load(head.location).schema)
-        return reader.load(head.locations)
+        return self.read_parts(head.locations)
 
-    def _record(self, location: str, run_date=None, phase=None, batch_id=None, appended=(), appended_dates=()) -> Commit:
+    def _record(self, base: tuple[str, ...], run_date=None, phase=None, batch_id=None, parts=()) -> Commit:
         head = self.head()
         seq = 0 if head is None else head.seq + 1
+        appended, appended_dates = tuple(p for p, _ in parts), tuple(d for _, d in parts)
         record = {
             "seq": seq,
-            "location": location,
+            "base": list(base),
             "run_date": None if run_date is None else run_date.isoformat(),
             "phase": phase,
             "batch_id": batch_id,
@@ -144,12 +143,12 @@ class VersionedTable:
         # for the same sequence number fails instead of overwriting.
         write_new_file(self.spark, f"{self._commits}/{seq:020d}.json", json.dumps(record) + "\n")
         if self.name and phase != DROPPED:
-            self._point_catalog(location, appended)
-        self._head = Commit(seq, location, run_date, phase, batch_id, tuple(appended), tuple(appended_dates))
+            self._point_catalog([*base, *appended])
+        self._head = Commit(seq, base, run_date, phase, batch_id, appended, appended_dates)
         return self._head
 
-    def _write(self, df: DataFrame, partition_by=()) -> str:
-        location = f"{self.root}/state-{uuid.uuid4().hex[:16]}"
+    def _write(self, df: DataFrame, partition_by=(), label: str = "state") -> str:
+        location = f"{self.root}/{label}-{uuid.uuid4().hex[:16]}"
         writer = df.write.format(self.fmt).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -158,52 +157,42 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, run_date=None, phase=None, batch_id=None, partition_by=()) -> Commit:
         """Write ``df`` as the next state and make it current."""
-        return self._record(self._write(df, partition_by), run_date, phase, batch_id)
-
-    def commit_split(
-        self,
-        df: DataFrame,
-        keep: Column,
-        keep_appended: bool | list[tuple[str, _dt.date | None]],
-        run_date=None,
-        phase=None,
-    ) -> Commit:
-        """Write ``df`` split by ``keep``: kept rows become the base folder, the rest an appended one.
+        return self._record((self._write(df, partition_by),), run_date, phase, batch_id)
+
+    def write_split(self, df: DataFrame, column: str, first: str) -> str:
+        """Write ``df`` in one pass to a folder per value of ``column``, without
+        making it current; the folder of value ``first`` exists even if empty.
+        Returns the folder that holds them."""
+        location = self._write(df, [column])
+        if not path_exists(self.spark, f"{location}/{column}={first}"):
+            empty = self.spark.createDataFrame([], df.drop(column).schema)
+            empty.write.format(self.fmt).save(f"{location}/{column}={first}")
+        return location
 
-        ``keep_appended=True`` keeps every appended folder of the current
-        state, a list keeps those (folder, run date) parts, ``False`` none;
-        kept folders are never rewritten.  One pass writes both halves, and
-        the new appended folder is labelled with ``run_date``.
+    def commit_folders(
+        self, location: str, base: list[str], added: list[str], keep: list[tuple[str, _dt.date | None]], run_date=None, phase=None
+    ) -> Commit:
+        """Make folders of one :meth:`write_split` current: those in ``base`` as
+        the base, those in ``added`` as appended ones of ``run_date`` after the
+        parts in ``keep``.  Values without rows have no folder and are left out.
         """
-        head = self.head()
-        location = f"{self.root}/state-{uuid.uuid4().hex[:16]}"
-        df.withColumn("_keep", F.coalesce(keep, F.lit(False))).write.format(self.fmt).mode("errorifexists").partitionBy(
-            "_keep"
-        ).save(location)
-        base, rest = f"{location}/_keep=true", f"{location}/_keep=false"
-        if not path_exists(self.spark, base):
-            self.spark.createDataFrame([], df.schema).write.format(self.fmt).save(base)
-        if keep_appended is True:
-            kept = head.parts if (head is not None and head.phase != DROPPED) else []
-        else:
-            kept = list(keep_appended or [])
-        if path_exists(self.spark, rest):
-            kept.append((rest, run_date))
-        return self._record(base, run_date, phase, None, [p for p, _ in kept], [d for _, d in kept])
+        there = set(names(self.spark, location))
+        parts = [*keep, *((f"{location}/{n}", run_date) for n in added if n in there)]
+        return self._record(tuple(f"{location}/{n}" for n in base if n in there), run_date, phase, None, parts)
 
     def read_parts(self, folders: list[str]) -> DataFrame:
         """Rows of the given folders of this table, with the table's schema."""
-        head = self.head()
-        schema = self.spark.read.format(self.fmt).load(head.location).schema
-        return self.spark.read.format(self.fmt).schema(schema).load(folders)
+        for folder in folders:
+            self.spark.catalog.refreshByPath(folder)
+        reader = self.spark.read.format(self.fmt)
+        return reader.schema(reader.load(self.head().base[0]).schema).load(folders)
 
     def read_base(self) -> DataFrame:
-        """Only the base folder of the current state."""
+        """Only the base folders of the current state."""
         head = self.head()
         if head is None or head.phase == DROPPED:
             raise FileNotFoundError(f"no table committed at {self.root}")
-        self.spark.catalog.refreshByPath(head.location)
-        return self.spark.read.format(self.fmt).load(head.location)
+        return self.read_parts(list(head.base))
 
     def append(self, df: DataFrame, run_date=None, phase=None, batch_id=None) -> Commit:
         """Add ``df``'s rows in a new folder; the next state is the current one plus it.
@@ -213,35 +202,43 @@ class VersionedTable:
         head = self.head()
         location = self._write(df)
         if head is None or head.phase == DROPPED:
-            return self._record(location, run_date, phase, batch_id)
-        parts = [*head.parts, (location, run_date)]
-        return self._record(head.location, run_date, phase, batch_id, [p for p, _ in parts], [d for _, d in parts])
+            return self._record((location,), run_date, phase, batch_id)
+        return self._record(head.base, run_date, phase, batch_id, self._merged([*head.parts, (location, run_date)]))
+
+    def _merged(self, parts: list[tuple[str, _dt.date | None]]) -> list[tuple[str, _dt.date | None]]:
+        """``parts`` with the last ``MERGE`` folders joined into one while they are
+        of one size class.  A row is rewritten once per class, so n appends cost
+        each row log(n) writes and leave a number of folders that grows as log(n)."""
+        size = lambda part: part[0].rsplit("/", 1)[-1].split("-")[0]
+        while len(parts) >= MERGE and len({size(p) for p in parts[-MERGE:]}) == 1:
+            last = parts[-MERGE:]
+            level = int(size(last[0]).removeprefix("merged")) + 1 if size(last[0]).startswith("merged") else 1
+            rows = self.read_parts([p for p, _ in last])
+            dates = [d for _, d in last if d is not None]
+            parts = [*parts[:-MERGE], (self._write(rows, label=f"merged{level}"), max(dates, default=None))]
+        return parts
 
     def rewrite(self, df: DataFrame, keep: list[tuple[str, _dt.date | None]], phase=None, batch_id=None) -> Commit:
         """Replace some folders: ``df`` becomes the base folder, ``keep`` stays as written."""
         head = self.head()
         run_date = None if head is None else head.run_date
-        return self._record(self._write(df), run_date, phase, batch_id, [p for p, _ in keep], [d for _, d in keep])
+        return self._record((self._write(df),), run_date, phase, batch_id, keep)
 
     def mark(self, phase=None, batch_id=None) -> Commit:
         """Record a commit that keeps the current state, e.g. to note a processed batch."""
         head = self.head()
-        return self._record(head.location, head.run_date, phase, batch_id, head.appended, head.appended_dates)
-
-    def adopt(self, location: str, run_date=None, phase: str = "adopted") -> Commit:
-        """Make an existing folder the current state without copying it."""
-        return self._record(location, run_date, phase)
+        return self._record(head.base, head.run_date, phase, batch_id, head.parts)
 
     def drop(self) -> None:
         """Forget the table: readers find nothing; the state folders stay."""
         if self.exists():
-            self._record("", None, DROPPED)
+            self._record((), None, DROPPED)
 
-    def _point_catalog(self, location: str, appended=()) -> None:
+    def _point_catalog(self, folders: list[str]) -> None:
         """Publish the state under ``self.name`` as a view over all its folders."""
         parts = ".".join(f"`{p}`" for p in self.name.split("."))
         if "." in self.name:
             db = self.name.rsplit(".", 1)[0]
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {'.'.join(f'`{p}`' for p in db.split('.'))}")
-        selects = " UNION ALL ".join(f"SELECT * FROM {self.fmt}.`{loc}`" for loc in [location, *appended])
+        selects = " UNION ALL ".join(f"SELECT * FROM {self.fmt}.`{loc}`" for loc in folders)
         self.spark.sql(f"CREATE OR REPLACE VIEW {parts} AS {selects}")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.operators.keys import delete_keys
-from keelson.sources.files import read_csv_header
+from keelson.sources.files import overwrite, read_csv_header
 from keelson.sources.versioned import VersionedTable
 
 
@@ -90,7 +90,7 @@ class Warehouse:
         df = self.query(query) if isinstance(query, str) else query
         if not parallel:
             df = df.coalesce(1)
-        df.write.mode("overwrite").parquet(path)
+        overwrite(df, path)
 
     def query(self, sql: str) -> DataFrame:
         raise NotImplementedError
@@ -152,7 +152,7 @@ class LakeWarehouse(Warehouse):
         wanted = wanted.distinct()
         rows = t.read().select(*keys, F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "").alias("_dir"))
         hit = {_norm(r[0]) for r in rows.join(wanted, list(keys), "left_semi").select("_dir").distinct().collect()}
-        parts = [(head.location, head.run_date), *head.parts]
+        parts = [*((p, head.run_date) for p in head.base), *head.parts]
         touched = [p for p, _ in parts if _norm(p) in hit]
         kept = [(p, d) for p, d in parts if _norm(p) not in hit]
         if not touched:
@@ -230,7 +230,7 @@ class JdbcWarehouse(Warehouse):
         df = query if isinstance(query, DataFrame) else self.query(query, partition_column if parallel else None)
         if not parallel:
             df = df.coalesce(1)
-        df.write.mode("overwrite").parquet(path)
+        overwrite(df, path)
 
     def exists(self, table: str) -> bool:
         """Ask the database's catalog (JDBC metadata) whether the table exists."""

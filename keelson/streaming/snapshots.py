@@ -137,7 +137,7 @@ class SnapshotStream:
             for d in dates:
                 part = self.spark.read.parquet(staged).where(F.col("run_date") == F.lit(d)).drop("run_date")
                 part.write.mode("overwrite").parquet(f"{self.job.changes_path}/run_date={d.isoformat()}")
-        self.job.commit_history(replay_history(rolled, snaps, dates, layout), applied, COMPLETE, keep_closed=stable)
+        self.job.commit_history(replay_history(rolled, snaps, dates, layout), applied, COMPLETE, stable)
 
     def _dates(self) -> list[_dt.date]:
         rows = self.job.records.select(self.job.layout.snapshot_date).distinct().collect()
@@ -168,7 +168,7 @@ class SnapshotStream:
         self._apply_complete(final=True)
         self._restate_if_stale()
 
-    def run(self, source: DataFrame, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    def run(self, source: DataFrame, checkpoint: str) -> None:
         """Process everything ``source`` (a streaming DataFrame) has, then finish."""
         q = (
             source.writeStream.foreachBatch(self.process)

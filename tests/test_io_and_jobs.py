@@ -370,7 +370,7 @@ def test_lake_delete_rewrites_only_folders_with_matches(spark):
     wh.replace("keys", spark.createDataFrame([(7,), (99,)], "id bigint"))
     wh.delete_matching("staff", "keys", ["id"])
     after = wh._table("staff").head()
-    assert before.location in after.locations and len(after.locations) == 2
+    assert before.base[0] in after.locations and len(after.locations) == 2
     assert sorted(r.id for r in wh.read("staff").collect()) == [1, 2, 3]
     wh.replace("keys", spark.createDataFrame([(99,)], "id bigint"))
     wh.delete_matching("staff", "keys", ["id"], batch_id=5)
