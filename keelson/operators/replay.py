@@ -5,17 +5,12 @@ backfill, a restatement or a change log over many dates, every run can be
 derived in one pass instead: after each snapshot is cleaned (one map-side
 combined aggregation), a key holds at most one record per run date, and the
 outcome of each run for that key depends only on the key's own sequence of
-records.  One shuffle on the key and two window passes over that bounded
-sequence give:
-
-* the version boundaries (a record opens a version when the key was absent
-  on the previous run date or its content changed),
-* the end of each version (the run date after its last record: a changed
-  record, or a deletion when the key is missing on the next date),
-* the change set and the change counts of every run.
+records.  One shuffle on the key and windows over that bounded sequence find
+where versions open and end; the history, the change set and the change counts
+of every run all follow from the versions.
 
 Run dates are numbered 1..N; the live rows of an existing history enter as
-records of run 0.
+records of run 0.  A key may have several of those, and each ends on its own.
 """
 
 from __future__ import annotations
@@ -57,41 +52,33 @@ def _records(
 
 
 def _walk(records: DataFrame, n_runs: int, layout: HistoryLayout) -> DataFrame:
-    """Per record: does it open a version, the version it belongs to, what follows."""
+    """Records with what happens to them.
+
+    ``_open``: the record opens a version (every live row of run 0 is one).
+    ``_known``: the key was there on the run before.  ``_end``: the run that ends
+    the version, if any, and ``_gone``: it does so because the key left.
+    """
+    compared = [layout.row_hash] if layout.compare == "hash" else list(layout.tracked)
+    content = F.struct(*compared)
     w = Window.partitionBy(*layout.keys).orderBy("_idx")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev_idx = F.lag("_idx").over(w)
-    consec = F.coalesce(prev_idx == F.col("_idx") - 1, F.lit(False))
-    if layout.compare == "hash":
-        same = F.lag(layout.row_hash).over(w).eqNullSafe(F.col(layout.row_hash))
-    else:
-        same = F.lit(True)
-        for c in layout.tracked:
-            same = same & F.lag(c).over(w).eqNullSafe(F.col(c))
-    dup = F.coalesce(prev_idx == F.col("_idx"), F.lit(False))
-    several = F.raise_error(F.lit("several live versions or records for one key and run"))
-    step = records.select(
-        "*",
-        dup.alias("_dup"),
-        consec.alias("_consec"),
-        (~(consec & same)).alias("_open"),
-        F.lead("_idx").over(w).alias("_next_idx"),
-    ).where(F.when(F.col("_dup"), several).otherwise(F.lit(True)))
-    version = F.struct(
-        *[F.col(c) for c in layout.tracked],
-        F.col(layout.row_hash),
-        F.col(layout.start_date),
-    )
-    step = step.select(
-        "*",
-        F.last(F.when(F.col("_open"), version), ignorenulls=True).over(upto).alias("_ver"),
-        F.coalesce(F.lead("_open").over(w), F.lit(True)).alias("_last"),
-    )
-    gap_after = F.col("_next_idx").isNull() | (F.col("_next_idx") > F.col("_idx") + 1)
-    return step.select(
+    before, after = w.rangeBetween(-1, -1), w.rangeBetween(1, 1)
+    repeated = F.lag("_idx").over(w).eqNullSafe(F.col("_idx"))
+    several = F.raise_error(F.lit("several records for one key and run"))
+    unchanged = F.min(content).over(before).eqNullSafe(content) & F.max(content).over(before).eqNullSafe(content)
+    steps = records.select(
         "*",
-        F.lag("_ver").over(w).alias("_prev_ver"),
-        (gap_after & (F.col("_idx") < n_runs)).alias("_leaves"),
+        repeated.alias("_again"),
+        (F.count(F.lit(1)).over(before) > 0).alias("_known"),
+        ((F.col("_idx") == 0) | ~unchanged).alias("_open"),
+        F.when(F.count(F.lit(1)).over(after) == 0, "gone").when(~F.min(content).over(after).eqNullSafe(content), "changed").alias("_stop"),
+    ).where(F.when(F.col("_again") & (F.col("_idx") > 0), several).otherwise(F.lit(True)))
+    # A version that its own record does not end lasts as long as the next ones of the same content.
+    later = w.rangeBetween(1, Window.unboundedFollowing)
+    own = F.when(F.col("_stop").isNotNull(), F.struct(F.col("_idx").alias("i"), F.col("_stop").alias("why")))
+    ended = steps.withColumn("_last", F.coalesce(own, F.first(own, ignorenulls=True).over(later)))
+    ends = F.col("_last.i") < n_runs
+    return ended.select(
+        "*", F.when(ends, F.col("_last.i") + 1).alias("_end"), (ends & (F.col("_last.why") == "gone")).alias("_gone")
     )
 
 
@@ -110,15 +97,14 @@ def replay_history(
     run_dates = sorted(run_dates)
     n = len(run_dates)
     steps = _walk(_records(history, snapshots, run_dates, layout), n, layout)
-    ends = F.when(F.col("_idx") < n, F.element_at(_dates_array(run_dates), F.col("_idx") + 1))
-    versions = steps.where("_last").select(
-        *layout.keys,
-        *[F.col(f"_ver.{c}").alias(c) for c in layout.tracked],
-        F.col(f"_ver.{layout.row_hash}").alias(layout.row_hash),
-        F.col(f"_ver.{layout.start_date}").alias(layout.start_date),
-        ends.alias(layout.end_date),
-        ends.isNull().alias(layout.is_current),
-        F.col("_leaves").alias(layout.delete_flag),
+    end = F.when(F.col("_end").isNotNull(), F.element_at(_dates_array(run_dates), F.col("_end")))
+    versions = steps.where("_open").select(
+        *layout.values,
+        layout.row_hash,
+        layout.start_date,
+        end.alias(layout.end_date),
+        end.isNull().alias(layout.is_current),
+        F.col("_gone").alias(layout.delete_flag),
     )
     if history is None:
         return versions.select(*layout.history)
@@ -140,20 +126,16 @@ def replay_changes(
     run_dates = sorted(run_dates)
     n = len(run_dates)
     steps = _walk(_records(history, snapshots, run_dates, layout), n, layout)
-    arr = _dates_array(run_dates)
-    at = F.element_at(arr, F.greatest(F.col("_idx"), F.lit(1)))
-    after = F.element_at(arr, F.least(F.col("_idx") + 1, F.lit(max(n, 1))))
     fields = [*layout.tracked, layout.row_hash]
 
-    def img(src: str | None, flag: bool, kind: str, when_date: Column) -> Column:
-        parts = [(F.col(f"{src}.{c}") if src else F.col(c)).alias(c) for c in fields]
-        return F.struct(*parts, F.lit(flag).alias(layout.delete_flag), F.lit(kind).alias(change_type), when_date.alias(run_date))
+    def image(flag: bool, kind: str, run: str) -> Column:
+        at = F.element_at(_dates_array(run_dates), F.col(run))
+        return F.struct(*fields, F.lit(flag).alias(layout.delete_flag), F.lit(kind).alias(change_type), at.alias(run_date))
 
-    is_run = F.col("_idx") >= 1
-    old = F.when(is_run & F.col("_open") & F.col("_consec"), img("_prev_ver", False, OLD, at))
-    new = F.when(is_run & F.col("_open"), img(None, False, NEW, at))
-    gone = F.when(F.col("_leaves"), img("_ver", True, DELETE, after))
-    rows = steps.select(*layout.keys, F.inline(F.array_compact(F.array(old, new, gone))))
+    new = F.when(F.col("_idx") >= 1, image(False, NEW, "_idx"))
+    old = F.when(F.col("_end").isNotNull() & ~F.col("_gone"), image(False, OLD, "_end"))
+    gone = F.when(F.col("_gone"), image(True, DELETE, "_end"))
+    rows = steps.where("_open").select(*layout.keys, F.inline(F.array_compact(F.array(new, old, gone))))
     return rows.select(*layout.image, change_type, run_date)
 
 
@@ -168,14 +150,16 @@ def replay_counts(
     n = len(run_dates)
     steps = _walk(_records(history, snapshots, run_dates, layout), n, layout)
     is_run = F.col("_idx") >= 1
+    event = lambda run, kind: F.struct(run.alias("i"), F.lit(kind).alias("k"))
+    leaves = (F.col("_stop") == "gone") & (F.col("_idx") < n) & ~F.col("_again")
     events = steps.select(
         F.explode(
             F.array_compact(
                 F.array(
-                    F.when(is_run & F.col("_open") & ~F.col("_consec"), F.struct(F.col("_idx").alias("i"), F.lit("inserted").alias("k"))),
-                    F.when(is_run & F.col("_open") & F.col("_consec"), F.struct(F.col("_idx").alias("i"), F.lit("updated").alias("k"))),
-                    F.when(is_run & ~F.col("_open"), F.struct(F.col("_idx").alias("i"), F.lit("unchanged").alias("k"))),
-                    F.when(F.col("_leaves"), F.struct((F.col("_idx") + 1).alias("i"), F.lit("deleted").alias("k"))),
+                    F.when(is_run & F.col("_open") & ~F.col("_known"), event(F.col("_idx"), "inserted")),
+                    F.when(is_run & F.col("_open") & F.col("_known"), event(F.col("_idx"), "updated")),
+                    F.when(is_run & ~F.col("_open"), event(F.col("_idx"), "unchanged")),
+                    F.when(leaves, event(F.col("_idx") + 1, "deleted")),
                 )
             )
         ).alias("e")

@@ -1,12 +1,18 @@
 """Repeated live rows, values that do not convert, jobs run again, shared tables."""
 
 import datetime as dt
+import random
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keelson.operators import changes as ch
 from keelson.operators.conform import conform
-from keelson.operators.history import apply_snapshot
+from keelson.operators.columns import HistoryLayout
+from keelson.operators.history import apply_snapshot, open_versions
+from keelson.operators.replay import replay_changes, replay_history
 from keelson.operators.snapshot import prepare_snapshot
 from keelson.operators.specs import validate_specs
 from keelson.plans.estate import STAFF_SCHEMA
@@ -42,6 +48,27 @@ def test_each_live_row_counts_and_a_key_opens_one_version(spark):
     assert sorted((r.emp_id, r.delete_flag) for r in after if r.end_date == FEB) == [(1, False), (1, False), (3, True), (3, True)]
 
 
+@pytest.mark.parametrize("compare", ["hash", "columns"])
+def test_one_pass_over_repeated_live_rows_equals_run_by_run(spark, compare):
+    # Made-up employees: every mix of equal, changed, leaving and returning keys with up to three live rows.
+    layout = HistoryLayout(compare=compare)
+    rng = random.Random(3)
+    person = lambda k: (k, "Ada", "Reed", rng.choice(["1 Elm St", "2 Oak St"]), None, False)
+    days = [FEB, MAR, dt.date(2024, 4, 1)]
+    snaps = prepare_snapshot(reduce(DataFrame.unionByName, [employees(spark, d, [person(k) for k in range(40) if rng.random() < 0.8]) for d in days]))
+    live = reduce(DataFrame.unionByName, [
+        open_versions(prepare_snapshot(employees(spark, JAN, [person(k) for k in range(40) if rng.random() < 0.6]), JAN), JAN - dt.timedelta(n)) for n in range(3)])
+    want, log = live, []
+    for d in days:
+        snap = snaps.where(F.col("snapshot_date") == F.lit(d))
+        log += [(d, *r) for r in ch.capture_changes(ch.live_rows(want, layout), snap, layout).collect()]
+        want = spark.createDataFrame(apply_snapshot(want, snap, d, layout).collect(), want.schema)
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(replay_history(live, snaps, days, layout)) == rows(want)
+    got = replay_changes(live, snaps, days, layout).collect()
+    assert sorted(map(str, ((r[-1], *r[:-1]) for r in got))) == sorted(map(str, log))
+
+
 def test_live_row_filter_reaches_the_scan(spark):
     path = fresh() + "/h"
     spark.sql("SELECT 1L AS emp_id, true AS is_current, false AS delete_flag").write.parquet(path)
