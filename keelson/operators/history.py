@@ -132,3 +132,31 @@ def as_of(history: DataFrame, day, layout: HistoryLayout = EMPLOYEES) -> DataFra
 def latest_run_date(history: DataFrame, layout: HistoryLayout = EMPLOYEES) -> DataFrame:
     """One row: the latest run date recorded in the history's dates."""
     return history.agg(F.greatest(F.max(layout.start_date), F.max(layout.end_date)).alias("run_date"))
+
+
+def value_changes(history: DataFrame, layout: HistoryLayout = EMPLOYEES, at: str = "changed_on") -> DataFrame:
+    """Each tracked value that differs between a version and the one it gave way to.
+
+    A version closed on a day, but not as deleted, gave way to the versions of its
+    key that start on that day.  Values are given as text, NULL as NULL.
+    """
+    content = F.struct(*[F.col(c).cast("string").alias(c) for c in layout.tracked])
+    old = history.where(~F.col(layout.delete_flag)).select(*layout.keys, F.col(layout.end_date).alias(at), content.alias("_old"))
+    new = history.select(*layout.keys, F.col(layout.start_date).alias(at), content.alias("_new"))
+    values = F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(f"_old.{c}").alias("old_value"), F.col(f"_new.{c}").alias("new_value")) for c in layout.tracked])
+    pairs = old.join(new, [*layout.keys, at]).select(*layout.keys, at, F.inline(values))
+    return pairs.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
+def overlapping(left: DataFrame, right: DataFrame, on: list[str], layout: HistoryLayout = EMPLOYEES) -> DataFrame:
+    """Pairs of versions of two histories, equal in ``on``, that share a day.
+
+    ``valid_from`` and ``valid_to`` bound the shared period; the columns of both
+    sides follow, without their own bookkeeping columns.
+    """
+    s, e = layout.start_date, layout.end_date
+    own = (s, e, layout.row_hash, layout.is_current, layout.delete_flag)
+    side = lambda df, k: df.select(*[c for c in df.columns if c not in own], F.col(s).alias(f"_from{k}"), F.col(e).alias(f"_to{k}"))
+    pairs = side(left, 1).join(side(right, 2), on)
+    start, end = F.greatest("_from1", "_from2"), F.least("_to1", "_to2")
+    return pairs.where(end.isNull() | (start < end)).withColumns({"valid_from": start, "valid_to": end}).drop("_from1", "_to1", "_from2", "_to2")

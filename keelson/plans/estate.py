@@ -20,12 +20,12 @@ from keelson.operators import changes as ch
 from keelson.operators import checks, keys
 from keelson.operators.columns import EMPLOYEES, HistoryLayout
 from keelson.operators.conform import conform, split_conformed
-from keelson.operators.history import as_of, current_rows, open_versions
+from keelson.operators.history import as_of, current_rows, open_versions, overlapping, value_changes
 from keelson.operators.merge import merge
 from keelson.operators.replay import replay_changes, replay_counts, replay_history
 from keelson.operators.snapshot import prepare_snapshot
 from keelson.plans.scd2 import SnapshotJob
-from keelson.plans.tables import register_specs, tables_named_by_specs
+from keelson.plans.tables import register_specs, spec_drift, tables_named_by_specs
 from keelson.sources.locations import new_location
 
 FIRST_2024_RUN = _dt.date(2024, 1, 1)
@@ -306,6 +306,34 @@ def returned_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.returned_after_delete(scd2_history_replayed(spark, tables_dir))
 
 
+def employee_change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of an employee's data: attribute, old and new value, and date."""
+    return value_changes(scd2_history_replayed(spark, tables_dir), at="changed_on")
+
+
+# Site assignments: an employee may work at several sites at once.
+ASSIGNMENTS = HistoryLayout(keys=("emp_id", "site_code"), tracked=("job_title", "weekly_hours", "manager_id"))
+
+
+def scd2_history_two_column_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history of site assignments from all snapshots; records without a whole key go to a quarantine."""
+    recs = table(spark, tables_dir, "emp_assignments")
+    recs.where("emp_id IS NULL OR site_code IS NULL").write.parquet(new_location(spark, "assignment_quarantine"))
+    history = replay_history(None, prepare_snapshot(recs, None, ASSIGNMENTS), run_dates(recs), ASSIGNMENTS)
+    at = new_location(spark, "assignment_history")
+    history.write.parquet(at)
+    return spark.read.parquet(at)
+
+
+def employee_site_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who worked where, as what, in which period."""
+    people = scd2_history_replayed(spark, tables_dir).where("NOT coalesce(is_current AND delete_flag, false)")
+    shared = overlapping(people, scd2_history_two_column_key(spark, tables_dir), ["emp_id"])
+    return shared.select(
+        "emp_id", "site_code", "valid_from", "valid_to", "first_name", "last_name", "is_contractor", "job_title", "weekly_hours", "manager_id"
+    )
+
+
 # --- conformance and deletes -----------------------------------------------
 
 
@@ -366,6 +394,12 @@ def register_table_from_config(spark: SparkSession, tables_dir: str, location_ma
     return registered
 
 
+def table_spec_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns in which spec documents differ from the tables registered under their names."""
+    register_table_from_config(spark, tables_dir)
+    return spec_drift(spark, table(spark, tables_dir, "table_specs"))
+
+
 def check_table_exists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the catalog holds each table a spec names, after registration."""
     register_table_from_config(spark, tables_dir)

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelson.operators.specs import validate_specs
+from keelson.operators.specs import type_table, validate_specs
+from keelson.sources.locations import new_location
 
 
 def _q(name: str) -> str:
@@ -117,8 +118,6 @@ def register_specs(
     given, column names as given and normalised lower-case type texts.
     Registering again creates nothing and reports the same tables.
     """
-    from keelson.operators.specs import type_table
-
     checked = validate_specs(spark, specs)
     types = type_table(spark, checked.where(F.col("status") == "ok"))
     cols = checked.where(F.col("status") == "ok").select(
@@ -187,6 +186,38 @@ def tables_named_by_specs(spark: SparkSession, specs: DataFrame) -> DataFrame:
     )
 
 
+def spec_drift(spark: SparkSession, specs: DataFrame, chunk: int = 1000) -> DataFrame:
+    """Columns in which a spec differs from the table registered under its name.
+
+    One row per spec and column that only one side has (``not_in_table``,
+    ``not_in_spec``) or that has another type there (``type``).  Catalog lookups
+    are metadata calls on the driver; what they return is stored in parts of
+    ``chunk`` tables, so the driver never holds all of it.
+    """
+    checked = validate_specs(spark, specs).where(F.col("status").isin("ok", "duplicate_table"))
+    named = checked.select("spec_path", F.lower("spec.database_name").alias("db"), F.lower("spec.table_name").alias("tb"), "spec")
+    at = new_location(spark, "table_columns")
+    kind = "db string, tb string, column_name string, table_type string"
+    spark.createDataFrame([], kind).write.parquet(at)
+    tables = named.select("db", "tb").distinct().toLocalIterator()
+    while some := list(islice(tables, chunk)):
+        found = [(r.db, r.tb, f.name.lower(), f.dataType.simpleString().lower())
+                 for r in some if table_exists(spark, r.db, r.tb) for f in spark.table(_q(f"{r.db}.{r.tb}")).schema.fields]
+        spark.createDataFrame(found, kind).write.mode("append").parquet(at)
+    stored = named.join(spark.read.parquet(at), ["db", "tb"]).select(
+        "spec_path", "column_name", F.lit(None).cast("string").alias("spec_type"), "table_type")
+    columns = named.join(spark.read.parquet(at).select("db", "tb").distinct(), ["db", "tb"]).select("spec_path", F.posexplode("spec.columns").alias("pos", "c"))
+    declared = (
+        columns.join(type_table(spark, checked), F.col("c.Type") == F.col("type_text"))
+        .groupBy("spec_path", F.lower("c.Name").alias("column_name"))
+        .agg(F.min_by("spark_type", "pos").alias("spec_type"))
+        .withColumn("table_type", F.lit(None).cast("string"))
+    )
+    both = stored.unionByName(declared).groupBy("spec_path", "column_name").agg(F.max("spec_type").alias("spec_type"), F.max("table_type").alias("table_type"))
+    drift = F.when(F.col("table_type").isNull(), "not_in_table").when(F.col("spec_type").isNull(), "not_in_spec").when(F.col("spec_type") != F.col("table_type"), "type")
+    return both.withColumn("drift", drift).where("drift IS NOT NULL").select("spec_path", "column_name", "drift", "spec_type", "table_type")
+
+
 def discover(
     spark: SparkSession,
     root: str,
@@ -194,12 +225,14 @@ def discover(
     table: str,
     fmt: str = "parquet",
     description: str | None = None,
+    partition_types: Mapping[str, str] | None = None,
 ) -> Registered:
     """Register a folder tree as a table: merged file schemas, partitions from folder names.
 
-    A first crawl declares the table; a later crawl recovers partitions that
-    appeared since.  Partition columns are read as text, so folder names keep
-    their exact spelling (``r03`` and ``R03`` differ, ``01`` stays ``01``).
+    A first crawl declares the table; a later crawl adds the columns and
+    partitions that appeared since.  Partition columns are read as text, so
+    folder names keep their exact spelling (``r03`` and ``R03`` differ, ``01``
+    stays ``01``), unless ``partition_types`` names another type.
     """
     prev = spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled")
     spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
@@ -211,12 +244,18 @@ def discover(
     parts = _partition_columns(spark, root, fmt, schema)
     name = f"{database}.{table}"
     if table_exists(spark, database, table):
-        spark.catalog.recoverPartitions(name)
+        known = {c.lower() for c in spark.table(name).columns}
+        new = [f"{_q(f.name)} {f.dataType.simpleString()}" for f in schema.fields if f.name.lower() not in known]
+        if new:
+            spark.sql(f"ALTER TABLE {_q(name)} ADD COLUMNS ({', '.join(new)})")
+        if parts:
+            spark.catalog.recoverPartitions(name)
         spark.catalog.refreshTable(name)
         return Registered(name, False, root)
     data_cols = [f for f in schema.fields if f.name not in parts]
     part_cols = [f for f in schema.fields if f.name in parts]
-    cols = [(f.name, f.dataType.simpleString()) for f in data_cols + part_cols]
+    types = partition_types or {}
+    cols = [(f.name, types.get(f.name, f.dataType.simpleString())) for f in data_cols + part_cols]
     return register(spark, database, table, root, cols, fmt=fmt, description=description, partition_by=parts)
 
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.sources.fs import beside, switch
@@ -196,6 +197,22 @@ def overwrite_merging_schema(df: DataFrame, path: str, fmt: str = "parquet") ->
     overwrite(out, path, fmt)
 
 
+# Folder names cannot tell empty text from NULL.  Such a text gets one more of
+# this character in front when it names a partition.
+_MARK = "\u0001"
+_UNCLEAR = "(__HIVE_DEFAULT_PARTITION__)?$"
+
+
+def to_partition_text(c: Column) -> Column:
+    """Text as a partition value from which :func:`from_partition_text` restores it exactly."""
+    return F.when(c.rlike(f"^{_MARK}*{_UNCLEAR}"), F.concat(F.lit(_MARK), c)).otherwise(c)
+
+
+def from_partition_text(c: Column) -> Column:
+    """The text that a partition value stands for."""
+    return F.when(c.rlike(f"^{_MARK}+{_UNCLEAR}"), F.substring(c, 2, 2**31 - 1)).otherwise(c)
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,

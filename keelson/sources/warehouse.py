@@ -79,6 +79,15 @@ class Warehouse:
         """Delete rows of ``table`` whose key appears in ``staging``, in one transaction."""
         raise NotImplementedError
 
+    def replace_matching(self, table: str, staging: str, keys: Sequence[str]) -> None:
+        """Put the rows of ``staging`` in the place of all rows of ``table`` with the
+        same key, and add those whose key is new, in one transaction."""
+        raise NotImplementedError
+
+    def append(self, table: str, df: DataFrame) -> None:
+        """Add rows to ``table``, creating it if needed; all rows or none."""
+        raise NotImplementedError
+
     def drop(self, table: str) -> None:
         raise NotImplementedError
 
@@ -135,31 +144,45 @@ class LakeWarehouse(Warehouse):
         """Latest batch id that this stream recorded with a commit of the table."""
         return self._table(table).last_batch_id()
 
-    def delete_matching(self, table: str, staging: str, keys: Sequence[str], batch_id: int | None = None) -> None:
-        """Rewrite only the folders holding a matching row; the others stay as written.
+    def append(self, table: str, df: DataFrame) -> None:
+        self._table(table).append(df)
+
+    def _without(self, t: VersionedTable, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, list]:
+        """The table without ``wanted`` keys: the rows left in folders that held
+        some, or None if none did, and the other folders.
 
-        One semi join over the table's rows finds the folders with matches
-        (a short list: one entry per folder, not per row); their rows without
-        the keys become the new base folder, every other folder is kept.
+        One semi join over the table's keys finds the folders with matches (a
+        short list: one entry per folder, not per row).
         """
-        t = self._table(table)
         head = t.head()
         if head is None:
-            raise FileNotFoundError(f"no table {table}")
-        wanted = self.read(staging).select(*keys)
-        for k in keys:
-            wanted = wanted.where(F.col(k).isNotNull())
-        wanted = wanted.distinct()
+            raise FileNotFoundError(f"no table at {t.root}")
         rows = t.read().select(*keys, F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "").alias("_dir"))
         hit = {_norm(r[0]) for r in rows.join(wanted, list(keys), "left_semi").select("_dir").distinct().collect()}
         parts = [*((p, head.run_date) for p in head.base), *head.parts]
         touched = [p for p, _ in parts if _norm(p) in hit]
         kept = [(p, d) for p, d in parts if _norm(p) not in hit]
-        if not touched:
+        return (delete_keys(t.read_parts(touched), wanted, keys) if touched else None), kept
+
+    def delete_matching(self, table: str, staging: str, keys: Sequence[str], batch_id: int | None = None) -> None:
+        """Rewrite only the folders holding a matching row; the others stay as written."""
+        t = self._table(table)
+        rows, kept = self._without(t, self.read(staging).select(*keys).dropna().distinct(), keys)
+        if rows is None:
             # Nothing matches; the commit still records the batch.
             t.mark("delete", batch_id)
-            return
-        t.rewrite(delete_keys(t.read_parts(touched), wanted, keys), kept, "delete", batch_id)
+        else:
+            t.rewrite(rows, kept, "delete", batch_id)
+
+    def replace_matching(self, table: str, staging: str, keys: Sequence[str]) -> None:
+        t = self._table(table)
+        new = self.read(staging)
+        rows, kept = self._without(t, new.select(*keys).dropna().distinct(), keys)
+        new = new.select(*t.read().columns)
+        if rows is None:
+            t.append(new)
+        else:
+            t.rewrite(rows.unionByName(new), kept, "upsert")
 
     def drop(self, table: str) -> None:
         # Readers stop finding the table; its folders stay, as with an external table.
@@ -260,17 +283,34 @@ class JdbcWarehouse(Warehouse):
         staging = f"{table}_load_stage"
         try:
             self.replace(staging, loaded)
-            cols = ", ".join(quote_ident(f.name, self.q) for f in schema.fields)
-            self.execute(
-                [f"INSERT INTO {quote_ident(table, self.q)} ({cols}) SELECT {cols} FROM {quote_ident(staging, self.q)}"]
-            )
+            self.execute([self._insert(table, staging, schema.fieldNames())])
         finally:
             self.drop(staging)
 
-    def delete_matching(self, table: str, staging: str, keys: Sequence[str], batch_id: int | None = None) -> None:
+    def append(self, table: str, df: DataFrame) -> None:
+        staging = f"{table}_append_stage"
+        try:
+            self.replace(staging, df)
+            if not self.exists(table):
+                self.replace(table, df.limit(0))
+            self.execute([self._insert(table, staging, df.columns)])
+        finally:
+            self.drop(staging)
+
+    def _insert(self, table: str, staging: str, columns: Sequence[str]) -> str:
+        cols = ", ".join(quote_ident(c, self.q) for c in columns)
+        return f"INSERT INTO {quote_ident(table, self.q)} ({cols}) SELECT {cols} FROM {quote_ident(staging, self.q)}"
+
+    def _delete(self, table: str, staging: str, keys: Sequence[str]) -> str:
         t, s = quote_ident(table, self.q), quote_ident(staging, self.q)
         cond = " AND ".join(f"s.{quote_ident(k, self.q)} = m.{quote_ident(k, self.q)}" for k in keys)
-        self.execute([f"DELETE FROM {t} m WHERE EXISTS (SELECT 1 FROM {s} s WHERE {cond})"])
+        return f"DELETE FROM {t} m WHERE EXISTS (SELECT 1 FROM {s} s WHERE {cond})"
+
+    def delete_matching(self, table: str, staging: str, keys: Sequence[str], batch_id: int | None = None) -> None:
+        self.execute([self._delete(table, staging, keys)])
+
+    def replace_matching(self, table: str, staging: str, keys: Sequence[str]) -> None:
+        self.execute([self._delete(table, staging, keys), self._insert(table, staging, self.read(staging).columns)])
 
     def drop(self, table: str) -> None:
         if self.exists(table):

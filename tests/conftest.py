@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 TABLES = (
     "emp_snapshots",
     "emp_history",
+    "emp_assignments",
     "staff_table",
     "staff_feed",
     "delete_keys",
