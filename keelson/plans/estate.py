@@ -133,18 +133,16 @@ def detect_deleted(spark: SparkSession, tables_dir: str, day=FIRST_2024_RUN) ->
     return ch.detect_deleted(_live(spark, tables_dir), _snap(spark, tables_dir, day))
 
 
-def _change_parts(spark, tables_dir, day):
-    live, snap = _live(spark, tables_dir), _snap(spark, tables_dir, day)
-    return (
-        ch.change_pre_images(live, snap),
-        ch.change_post_images(live, snap),
-        ch.detect_deleted(live, snap),
-    )
+def union_change_images(spark: SparkSession, tables_dir: str, day=FIRST_2024_RUN) -> DataFrame:
+    """Old images, new images and delete markers in one change set, from one join."""
+    return ch.capture_changes(_live(spark, tables_dir), _snap(spark, tables_dir, day), change_type=None)
 
 
-def union_change_images(spark: SparkSession, tables_dir: str, day=FIRST_2024_RUN) -> DataFrame:
-    """Old images, new images and delete markers stacked by column name."""
-    return ch.union_change_images(*_change_parts(spark, tables_dir, day))
+def _stored_change_set(spark, tables_dir, day) -> DataFrame:
+    # The merges read the change set several times; storing it computes it once.
+    at = new_location(spark, "change_set")
+    union_change_images(spark, tables_dir, day).write.parquet(at)
+    return spark.read.parquet(at)
 
 
 def _soft_delete_merge(history: DataFrame, change_set: DataFrame, day) -> DataFrame:
@@ -180,13 +178,13 @@ def _upsert_merge(history: DataFrame, change_set: DataFrame, day) -> DataFrame:
 
 def merge_soft_delete(spark: SparkSession, tables_dir: str, day=FIRST_2024_RUN) -> DataFrame:
     """The stored history after closing and flagging rows matched by delete markers."""
-    change_set = ch.union_change_images(*_change_parts(spark, tables_dir, day))
+    change_set = _stored_change_set(spark, tables_dir, day)
     return _soft_delete_merge(table(spark, tables_dir, "emp_history"), change_set, day)
 
 
 def merge_upsert_versions(spark: SparkSession, tables_dir: str, day=FIRST_2024_RUN) -> DataFrame:
     """The soft-deleted history after closing old images and inserting new ones."""
-    change_set = ch.union_change_images(*_change_parts(spark, tables_dir, day))
+    change_set = _stored_change_set(spark, tables_dir, day)
     after_delete = _soft_delete_merge(table(spark, tables_dir, "emp_history"), change_set, day)
     return _upsert_merge(after_delete, change_set, day)
 

@@ -159,15 +159,18 @@ def warehouse_to_lake(
     derived: Mapping[str, Column] | None = None,
     mode: str = "overwrite",
     fmt: str = "parquet",
+    split_by: str | None = None,
 ) -> DataFrame:
     """Export ``table`` to Parquet, then write it to a lake table partitioned by ``partition_by``.
 
     The export replaces the folder's content and is complete before it is
     read.  ``derived`` columns are added to it, e.g. to partition by them.  Mode
     ``overwrite`` replaces the lake table whole, dropping partitions the export
-    lacks; ``append`` adds to it.  Returns the lake table as read back.
+    lacks; ``append`` adds to it.  A database is read in parallel ranges of the
+    numeric column ``split_by``, without it by one task.  Returns the lake table
+    as read back.
     """
-    warehouse.unload(warehouse.read(table), export_path, parallel=True)
+    warehouse.unload(warehouse.read(table, split_by), export_path, parallel=True)
     exported = spark.read.parquet(export_path).withColumns(dict(derived or {}))
     texts = [c for c in partition_by if isinstance(exported.schema[c].dataType, T.StringType)]
     stored = exported.withColumns({c: to_partition_text(F.col(c)) for c in texts})

@@ -19,6 +19,7 @@ Two implementations share one interface:
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,10 @@ from keelson.sources.files import overwrite, read_csv_header
 from keelson.sources.versioned import VersionedTable
 
 
+# The table of a database warehouse that records which stream batches it holds.
+BATCHES = "stream_batches"
+
+
 def _norm(path: str) -> str:
     """A folder path without scheme or repeated slashes, for comparing locations."""
     p = path.split(":", 1)[1] if path.startswith("file:") else path
@@ -47,7 +52,8 @@ class Warehouse:
 
     spark: SparkSession
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, partition_column: str | None = None) -> DataFrame:
+        """The table's rows; a numeric ``partition_column`` lets a database be read in parallel."""
         raise NotImplementedError
 
     def exists(self, table: str) -> bool:
@@ -121,7 +127,7 @@ class LakeWarehouse(Warehouse):
     def _table(self, table: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{table}", stream=self.stream)
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, partition_column: str | None = None) -> DataFrame:
         return self._table(table).read()
 
     def exists(self, table: str) -> bool:
@@ -210,19 +216,32 @@ class JdbcWarehouse(Warehouse):
         self.q = quote
         self.batchsize = batchsize
         self.num_partitions = num_partitions
+        self.stream = ""
+
+    def for_stream(self, name: str) -> JdbcWarehouse:
+        own = copy(self)
+        own.stream = name
+        return own
 
-    def read(self, table: str, partition_column: str | None = None, bounds: tuple[int, int] | None = None) -> DataFrame:
-        """Read a table; with a numeric ``partition_column`` and ``bounds``, in parallel ranges."""
-        if partition_column and bounds:
-            return self.spark.read.jdbc(
-                self.url,
-                quote_ident(table, self.q),
-                column=partition_column,
-                lowerBound=bounds[0],
-                upperBound=bounds[1],
-                numPartitions=self.num_partitions,
-                properties=self.properties,
-            )
+    def last_batch(self, table: str) -> int | None:
+        if not self.exists(BATCHES):
+            return None
+        own = (F.col("table_name") == table) & (F.col("stream") == self.stream)
+        return self.read(BATCHES).where(own).agg(F.max("batch_id")).first()[0]
+
+    def _note(self, table: str, batch_id: int | None) -> list[str]:
+        """The statement that records a stream's batch, to run with the batch's own."""
+        if batch_id is None:
+            return []
+        if not self.exists(BATCHES):
+            self.replace(BATCHES, self.spark.createDataFrame([], "table_name string, stream string, batch_id long"))
+        text = lambda t: "'" + t.replace("'", "''") + "'"
+        columns = ", ".join(quote_ident(c, self.q) for c in ("table_name", "stream", "batch_id"))
+        return [f"INSERT INTO {quote_ident(BATCHES, self.q)} ({columns}) VALUES ({text(table)}, {text(self.stream)}, {int(batch_id)})"]
+
+    def read(self, table: str, partition_column: str | None = None) -> DataFrame:
+        if partition_column:
+            return self.query(f"SELECT * FROM {quote_ident(table, self.q)}", partition_column)
         return self.spark.read.jdbc(self.url, quote_ident(table, self.q), properties=self.properties)
 
     def query(self, sql: str, partition_column: str | None = None) -> DataFrame:
@@ -283,7 +302,7 @@ class JdbcWarehouse(Warehouse):
         staging = f"{table}_load_stage"
         try:
             self.replace(staging, loaded)
-            self.execute([self._insert(table, staging, schema.fieldNames())])
+            self.execute([self._insert(table, staging, schema.fieldNames()), *self._note(table, batch_id)])
         finally:
             self.drop(staging)
 
@@ -307,7 +326,7 @@ class JdbcWarehouse(Warehouse):
         return f"DELETE FROM {t} m WHERE EXISTS (SELECT 1 FROM {s} s WHERE {cond})"
 
     def delete_matching(self, table: str, staging: str, keys: Sequence[str], batch_id: int | None = None) -> None:
-        self.execute([self._delete(table, staging, keys)])
+        self.execute([self._delete(table, staging, keys), *self._note(table, batch_id)])
 
     def replace_matching(self, table: str, staging: str, keys: Sequence[str]) -> None:
         self.execute([self._delete(table, staging, keys), self._insert(table, staging, self.read(staging).columns)])

@@ -48,3 +48,33 @@ def test_csv_load_stages_inserts_in_one_transaction_and_drops_stage(spark, tmp_p
     cols = '"id", "name", "age", "salary", "hire_date", "region_code"'
     assert wh.sent == [[f'INSERT INTO "staff" ({cols}) SELECT {cols} FROM "staff_load_stage"']]
     assert wh.dropped == ["staff_load_stage"]
+
+
+def test_upsert_deletes_and_inserts_in_one_transaction(spark):
+    wh = Recording(spark)
+    wh.read = lambda table, split_by=None: spark.createDataFrame([], "id long, name string")
+    wh.replace_matching("staff", "stage", ["id"])
+    assert wh.sent == [[
+        'DELETE FROM "staff" m WHERE EXISTS (SELECT 1 FROM "stage" s WHERE s."id" = m."id")',
+        'INSERT INTO "staff" ("id", "name") SELECT "id", "name" FROM "stage"',
+    ]]
+
+
+def test_stream_batches_are_recorded_with_their_rows(spark):
+    wh = Recording(spark).for_stream("it's")
+    assert wh.last_batch("staff") is None
+    wh.delete_matching("staff", "stage", ["id"], batch_id=4)
+    (stmts,) = wh.sent
+    assert len(stmts) == 2
+    assert stmts[1] == """INSERT INTO "stream_batches" ("table_name", "stream", "batch_id") VALUES ('staff', 'it''s', 4)"""
+    wh.read = lambda table, split_by=None: spark.createDataFrame(
+        [("staff", "it's", 3), ("staff", "it's", 4), ("staff", "other", 9)], "table_name string, stream string, batch_id long")
+    assert wh.last_batch("staff") == 4
+
+
+def test_export_reads_parallel_ranges(spark):
+    wh = Recording(spark)
+    asked = []
+    wh.query = lambda sql, column=None: asked.append((sql, column))
+    wh.read("hr.staff", "id")
+    assert asked == [('SELECT * FROM "hr"."staff"', "id")]
