@@ -6,8 +6,8 @@ records count once and, among differing ones, the latest by the ordering
 column wins.  Two differing records with the same latest ordering value make
 the snapshot ambiguous and fail the run.
 
-Everything here is one hash aggregation on the key, which Spark combines on
-the map side before shuffling, so a key repeated millions of times (a resend
+Everything here is one aggregation on the key, by sorting, which Spark combines
+on the map side before shuffling, so a key repeated millions of times (a resend
 storm) costs no more than a handful of rows in the shuffle.
 """
 

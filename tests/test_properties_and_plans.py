@@ -98,6 +98,13 @@ def test_capture_is_one_join_with_one_shuffle_per_side(spark, tmp_path):
     assert "Cartesian" not in p and "PythonUDF" not in p and "EvalPython" not in p
 
 
+def test_stacked_change_set_reads_each_table_once(spark):
+    from tests.conftest import sf_dir
+    from keelson.plans import estate
+
+    assert plan(estate.union_change_images(spark, sf_dir())).count("FileScan parquet") == 2
+
+
 def test_filters_reach_the_scan(spark):
     from tests.conftest import sf_dir
     from keelson.plans import estate
