@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keelson.sources.locations import new_location
 
-RATIO = 0.1
+RATIO = 0.02
 MIN_PAGES = 5
 
 
@@ -20,25 +20,64 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
 
 
+def _filled(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r")) != ""
+
+
+def _unlike_pages(pages: DataFrame, host: str, text: str) -> DataFrame:
+    """``(host, lines)``: the distinct line keys of one page of each group of
+    copies or near copies.
+
+    A page is known by three marks, each made of three hashes from another place
+    in the order of its word shingles.  Near copies share most marks, while pages
+    with the same menu differ as soon as their own text gives one hash of each.
+    Keeping one page for each value of each mark in turn leaves few of a group,
+    however large it is, without comparing pages in pairs.
+    """
+    split = pages.where(F.col(host).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(host).alias("host"),
+        F.xxhash64(text).alias("page"),
+        F.split(F.btrim(text), r"\s+").alias("words"),
+        F.array_distinct(F.transform(F.filter(F.split(text, "\n"), _filled), _key)).alias("lines"),
+    )
+    shingle = lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2))
+    hashed = split.select("host", "page", "lines", F.sort_array(F.array_distinct(F.transform("words", shingle))).alias("hashes"))
+    upper = F.slice(F.filter("hashes", lambda h: h >= 0), 1, 3)
+    unlike = hashed.select(
+        "host",
+        "page",
+        "lines",
+        F.xxhash64(F.slice("hashes", 1, 3)).alias("first"),
+        F.xxhash64(F.slice("hashes", F.greatest(F.size("hashes") - 2, F.lit(1)), F.lit(3))).alias("last"),
+        F.xxhash64(F.when(F.size(upper) == 3, upper).otherwise(F.col("hashes"))).alias("middle"),
+    )
+    for mark in ("first", "last", "middle"):
+        others = [c for c in ("page", "first", "last", "middle", "lines") if c != mark]
+        unlike = unlike.groupBy("host", mark).agg(F.min(F.struct(*others)).alias("kept")).select("host", mark, "kept.*")
+    return unlike.select("host", "lines")
+
+
 def boilerplate(
     pages: DataFrame, host: str, text: str, ratio: float = RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
     """``(host, lines)``: the keys of each host's boilerplate lines.
 
-    Pages with the same text count once, as a page copied many times says
-    nothing about its lines.  A host has at most (mean distinct lines per page)
+    Copies and near copies of a page count about once, as a page copied many
+    times says nothing about its lines.  The pages that count are stored first,
+    since they are read twice.  A host has at most (mean distinct lines per page)
     / ratio such lines, so its list stays short however many pages it has.
     """
-    lines = pages.where(F.col(host).isNotNull()).select(
-        F.col(host).alias("host"), F.xxhash64(text).alias("page"), F.explode(F.split(text, "\n")).alias("line")
-    )
+    spark = pages.sparkSession
+    at = new_location(spark, "unlike_pages")
+    _unlike_pages(pages, host, text).write.parquet(at)
+    unlike = spark.read.parquet(at)
     counts = (
-        lines.where(F.btrim("line", F.lit(" \t\r")) != "")
-        .groupBy("host", _key(F.col("line")).alias("line"))
-        .agg(F.count_distinct("page").alias("carriers"))
+        unlike.select("host", F.explode("lines").alias("line"))
+        .groupBy("host", "line")
+        .agg(F.count("*").alias("carriers"))
         .where(F.col("carriers") >= min_pages)
     )
-    totals = pages.groupBy(F.col(host).alias("host")).agg(F.count_distinct(F.xxhash64(text)).alias("total"))
+    totals = unlike.groupBy("host").agg(F.count("*").alias("total"))
     return (
         counts.join(totals, "host")
         .where(F.col("carriers") > ratio * F.col("total"))

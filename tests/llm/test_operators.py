@@ -105,6 +105,22 @@ def test_boilerplate_lines_are_dropped_by_site(spark):
     assert lines.drop_boilerplate(empty(spark)).count() == 0
 
 
+def test_rare_boilerplate_goes_and_near_copies_stay(spark):
+    """All texts are made up for the test."""
+    rng = random.Random(12)
+    body = lambda: [" ".join(str(rng.randrange(10**6)) for _ in range(30)) for _ in range(4)]
+    pages = [body() + (["All rights reserved."] if i % 20 == 0 else []) for i in range(200)]
+    article = body()
+    for i in range(300):
+        copy = [line.split() for line in article]
+        copy[i % 4][rng.randrange(30)] = f"edit{i}"
+        pages.append([" ".join(line) for line in copy])
+    texts = ["\n".join(p) for p in pages]
+    table = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in lines.drop_boilerplate(table).collect()}
+    assert got == {i: t.removesuffix("\nAll rights reserved.") for i, t in enumerate(texts)}
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rows = spark.createDataFrame([(i % 700, "hot" if i % 3 else str(i)) for i in range(5003)], "doc_id long, text string")
     got = sharding.shard_rows(rows, rows.text, ["doc_id", "text"], 7).toPandas()
