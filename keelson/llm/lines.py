@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keelson.sources.locations import new_location
 
 RATIO = 0.02
-MIN_PAGES = 5
+MIN_PAGES = 3
 
 
 def _key(line: Column) -> Column:

@@ -121,6 +121,12 @@ def test_rare_boilerplate_goes_and_near_copies_stay(spark):
     assert got == {i: t.removesuffix("\nAll rights reserved.") for i, t in enumerate(texts)}
 
 
+def test_menus_of_small_sites_are_dropped(spark):
+    rows = [(i, f"Home | About\nthe only page about subject{i} of topic{i} here", "a") for i in range(4)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert all("Home" not in r.text for r in lines.drop_boilerplate(table).collect())
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rows = spark.createDataFrame([(i % 700, "hot" if i % 3 else str(i)) for i in range(5003)], "doc_id long, text string")
     got = sharding.shard_rows(rows, rows.text, ["doc_id", "text"], 7).toPandas()
