@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 SCALE = 256
 BLOCK_ROWS = 8192
+GROWTH = 8
+SPREAD = 64
+BLOCK_VALUES = 1 << 22
 
 
 class SortedLists:
@@ -65,6 +68,14 @@ def _matrix(column: pa.ChunkedArray, scale: int) -> np.ndarray:
     return x
 
 
+def _blocks(table: DataFrame, block_rows: int, spread: int) -> int:
+    """Into how many blocks to deal a table.  Blocks have ``block_rows`` rows until
+    there are ``spread`` of them, and then grow, so that rows are copied less often,
+    up to ``GROWTH`` times as many rows or ``BLOCK_VALUES`` components."""
+    rows, values = table.agg(F.count("*"), F.coalesce(F.sum(F.size("embedding")), F.lit(0))).first()
+    return max(1, min(spread, -(-rows // block_rows)), -(-rows // (GROWTH * block_rows)), -(-values // BLOCK_VALUES))
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int, scale: int = SCALE, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` best vectors of each query.
 
@@ -73,30 +84,32 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, scale: int = SCALE, bl
     own id; equal scores go to the smaller id.  Rows without an id, and vectors
     that are NULL, empty or hold a NULL or non-finite component take no part; if
     an id repeats, its smallest vector counts.  Queries meet only vectors of
-    their own dimension.  Candidates are dealt into blocks, each query visits
-    every block, and the blocks' best are merged.
+    their own dimension.  Candidates and queries are both dealt into blocks of
+    bounded size, each pair of blocks is searched on its own, and the best that
+    the pairs find are merged.
     """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & F.forall("embedding", finite)
     one = lambda df: df.where(usable).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    blocks = max(1, -(-vectors.count() // block_rows))
+    blocks, asking_blocks = _blocks(vectors, block_rows, SPREAD), _blocks(queries, block_rows, 1)
+    dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n).cast("long"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<bigint>"))
     size = F.size("embedding").alias("dims")
-    candidates = one(vectors).select("vec_id", "embedding", size, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
-    asked = one(queries).select("vec_id", "embedding", size, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>")).alias("block"))
+    candidates = one(vectors).select("vec_id", "embedding", size, dealt(blocks).alias("block")).select("*", every(asking_blocks).alias("asking"))
+    asked = one(queries).select("vec_id", "embedding", size, dealt(asking_blocks).alias("asking")).select("*", every(blocks).alias("block"))
 
     def search(block: pa.Table, asking: pa.Table) -> pa.Table:
-        found: list[tuple] = []
+        found = [np.zeros((3, 0), np.int64)]
         if len(block) and len(asking):
             x, q = _matrix(block["embedding"], scale), _matrix(asking["embedding"], scale)
             kind = object if object in (x.dtype, q.dtype) else np.float64
             lists = SortedLists(block["vec_id"].to_numpy(), x.astype(kind))
             for own, query in zip(asking["vec_id"].to_pylist(), q.astype(kind), strict=True):
                 ids, scores = lists.best(query, own, k)
-                found += [(own, int(i), int(s)) for i, s in zip(ids, scores, strict=True)]
-        columns = list(zip(*found, strict=True)) or [[], [], []]
-        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
+                found.append(np.stack([np.full(len(ids), own), ids, scores.astype(np.int64)]))
+        return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])
 
-    keys = ["dims", "block"]
+    keys = ["dims", "block", "asking"]
     near = candidates.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from keelson.llm import archives, decontaminate, lattice, lines, packing, quality, sharding, simhash, topk, toxicity
 from keelson.llm.words import words
@@ -178,6 +179,19 @@ def test_top_k_matches_all_inner_products(spark):
     assert sorted(tuple(r) for r in got) == want
 
 
+def test_top_k_searches_bounded_blocks_of_queries(spark, monkeypatch):
+    sizes = lambda block, asking: pa.table({"query_id": [len(asking)], "vec_id": [len(block)], "score": [0]})
+    run = PandasCogroupedOps.applyInArrow
+    table = spark.range(4000).selectExpr("id AS vec_id", "array(double(id + 1), 1D) AS embedding")
+    with monkeypatch.context() as m:
+        m.setattr(PandasCogroupedOps, "applyInArrow", lambda self, search, schema: run(self, sizes, schema))
+        found = topk.top_k(table, table, 10**6, block_rows=16).collect()
+    assert max(r.query_id for r in found) < 200 and max(r.vec_id for r in found) < 200
+    assert sum(r.query_id * r.vec_id for r in found) == 4000**2
+    got = topk.top_k(table, table, 1, block_rows=16)
+    assert got.count() == 4000 and got.where("vec_id <> if(query_id = 3999, 3998, 3999)").count() == 0
+
+
 def test_planted_passages_are_found_and_others_left_alone(spark):
     rng = random.Random(9)
     items = [(i, made_up_text(rng, n)) for i, n in enumerate((3, 12, 30, 55))] + [(8, None), (9, "")]
