@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.operators.columns import EMPLOYEES, HistoryLayout
+from keelson.operators.snapshot import TIED
 
 OLD, NEW, DELETE = "old", "new", "delete"
 
@@ -44,12 +45,14 @@ def _number_live(live: DataFrame, layout: HistoryLayout) -> DataFrame:
     compared = [layout.row_hash] if layout.compare == "hash" else list(layout.tracked)
     rest = [c for c in [*layout.tracked, layout.row_hash] if c not in compared]
     row = F.struct(*compared, *rest)
-    key = Window.partitionBy(*layout.keys)
+    # One sort by key serves both windows and the join that follows.
+    ordered = Window.partitionBy(*layout.keys).orderBy(row)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return live.withColumns(
         {
-            "_first": F.row_number().over(key.orderBy(row)) == 1,
-            "_least": F.min(row).over(key),
-            "_most": F.max(row).over(key),
+            "_first": F.row_number().over(ordered) == 1,
+            "_least": F.first(row).over(whole),
+            "_most": F.last(row).over(whole),
         }
     )
 
@@ -60,7 +63,8 @@ def pair(live: DataFrame, snapshot: DataFrame, layout: HistoryLayout = EMPLOYEES
     Adds ``_h`` and ``_s`` (the side is present), ``_changed`` (this live row
     differs) and ``_new``, true on exactly one row of every snapshot key that
     has no live row or a changed one.  ``_old`` holds a changed live row of the
-    key there.  A key may have several live rows; each counts on its own.
+    key there.  A key may have several live rows; each counts on its own.  A
+    snapshot row marked as tied says only that its key is present.
     """
     cols = [*layout.tracked, layout.row_hash]
     h = _number_live(live, layout).select(
@@ -72,14 +76,15 @@ def pair(live: DataFrame, snapshot: DataFrame, layout: HistoryLayout = EMPLOYEES
         "_least",
         "_most",
     )
-    s = snapshot.select(*layout.keys, *[F.col(c).alias(f"s_{c}") for c in cols], F.lit(True).alias("_s"))
+    clear = ~F.coalesce(F.col(TIED), F.lit(False)) if TIED in snapshot.columns else F.lit(True)
+    s = snapshot.select(*layout.keys, *[F.col(c).alias(f"s_{c}") for c in cols], F.lit(True).alias("_s"), clear.alias("_clear"))
     j = s.join(h, list(layout.keys), how)
     j = j.withColumn("_h", F.coalesce("_h", F.lit(False))).withColumn("_s", F.coalesce("_s", F.lit(False)))
     low, high = changed(layout, "_least."), changed(layout, "_most.")
     return j.withColumns(
         {
-            "_changed": F.col("_h") & F.col("_s") & changed(layout),
-            "_new": F.col("_s") & (~F.col("_h") | (F.col("_first") & (low | high))),
+            "_changed": F.col("_h") & F.col("_s") & F.col("_clear") & changed(layout),
+            "_new": F.col("_s") & F.col("_clear") & (~F.col("_h") | (F.col("_first") & (low | high))),
             "_old": F.when(F.col("_h") & low, F.col("_least")).when(F.col("_h"), F.col("_most")),
         }
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.fingerprint import fingerprint
@@ -110,6 +110,26 @@ def snapshot_key_estimates(
     )
 
 
+# Nominal entries of a key sketch, as a power of two.  A sketch takes up to 32 KB,
+# of which the driver receives one per task.
+SKETCH_BITS = 12
+
+
+def key_sketch(layout: HistoryLayout = EMPLOYEES, where: Column | None = None) -> Column:
+    """Aggregate: a theta sketch of the distinct keys (of rows with ``where``), fixed in size."""
+    key = F.xxhash64(*layout.keys)
+    return F.theta_sketch_agg(key if where is None else F.when(where, key), SKETCH_BITS)
+
+
+def missing_share_bound(spark: SparkSession, live: bytes, present: bytes) -> float:
+    """The least share of the keys in sketch ``live`` that sketch ``present``
+    lacks, allowing for four standard errors of the estimate."""
+    sides = spark.range(1).select(F.lit(live).alias("l"), F.lit(present).alias("p"))
+    n, gone = sides.select(F.theta_sketch_estimate("l"), F.theta_sketch_estimate(F.theta_difference("l", "p"))).first()
+    exact = n < 1 << SKETCH_BITS
+    return gone / max(1, n) - (0 if exact else 4 / (1 << SKETCH_BITS) ** 0.5)
+
+
 def missing_key_shares(
     records: DataFrame,
     run_dates: Sequence[date],

@@ -14,7 +14,7 @@ shuffled.  Validity is the half-open range ``[start_date, end_date)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keelson.functions.fingerprint import fingerprint
@@ -54,16 +54,29 @@ SAME, BEFORE, CHANGED, GONE, OPENED = "same", "before", "changed", "gone", "open
 
 
 def run_versions(
-    live: DataFrame, snapshot: DataFrame, run_date, layout: HistoryLayout = EMPLOYEES, part: str = "part"
+    live: DataFrame,
+    snapshot: DataFrame,
+    run_date,
+    layout: HistoryLayout = EMPLOYEES,
+    part: str = "part",
+    keep_missing: bool = False,
+    seen: Observation | None = None,
 ) -> DataFrame:
     """The live versions and new ones after one run, labelled in ``part``.
 
     One join gives both states that a run passes through: the versions after its
     deletes are ``same``, ``before`` and ``gone``, those after the whole run
-    ``same``, ``changed``, ``gone`` and ``opened``.
+    ``same``, ``changed``, ``gone`` and ``opened``.  With ``keep_missing`` a key
+    absent from the snapshot stays as it is.  ``seen`` counts the ``live_keys`` and
+    the ``missing_keys`` among them while the versions are written.
     """
     d = _day(run_date)
-    gone = F.col("_h") & ~F.col("_s")
+    missing = F.col("_h") & ~F.col("_s")
+    gone = F.lit(False) if keep_missing else missing
+    pairs = pair(live, snapshot, layout)
+    if seen is not None:
+        one = F.coalesce("_first", F.lit(False))
+        pairs = pairs.observe(seen, F.count_if(one).alias("live_keys"), F.count_if(one & missing).alias("missing_keys"))
 
     def version(side: str, start: Column, label: str, end: Column | None = None, deleted: bool = False) -> Column:
         return F.struct(
@@ -83,7 +96,7 @@ def run_versions(
         F.when(gone, version("h", since, GONE, d, deleted=True)),
         F.when(F.col("_new"), version("s", d, OPENED)),
     )
-    return pair(live, snapshot, layout).select(*layout.keys, F.inline(F.array_compact(versions))).select(*layout.history, part)
+    return pairs.select(*layout.keys, F.inline(F.array_compact(versions))).select(*layout.history, part)
 
 
 def apply_snapshot(history: DataFrame, snapshot: DataFrame, run_date, layout: HistoryLayout = EMPLOYEES) -> DataFrame:

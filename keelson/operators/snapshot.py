@@ -4,7 +4,7 @@ A raw snapshot may hold exact resends, late records and several differing
 records for a key.  The clean snapshot keeps one record per key: identical
 records count once and, among differing ones, the latest by the ordering
 column wins.  Two differing records with the same latest ordering value make
-the snapshot ambiguous and fail the run.
+the key ambiguous: that fails the run or, if asked for, only marks the key.
 
 Everything here is one aggregation on the key, by sorting, which Spark combines
 on the map side before shuffling, so a key repeated millions of times (a resend
@@ -23,6 +23,9 @@ from pyspark.sql import types as T
 from keelson.functions.fingerprint import fingerprint
 from keelson.operators.columns import EMPLOYEES, HistoryLayout
 
+# Set on a clean record that stands for differing records of equal rank.
+TIED = "tied"
+
 _EPOCH_NTZ = _dt.datetime(1970, 1, 1)
 
 
@@ -55,11 +58,13 @@ def latest_per_key(
     keys: Sequence[str],
     order_by: str,
     message: str = "conflicting records share the latest ordering value",
+    mark: str | None = None,
 ) -> DataFrame:
     """One row per key: the record with the greatest ``order_by``.
 
     Identical records collapse.  If two differing records share the greatest
-    ``order_by`` the result raises when evaluated, naming the key.
+    ``order_by`` the result raises when evaluated, naming the key; with ``mark``,
+    one of them is kept and a boolean column of that name tells.
     """
     others = [c for c in records.columns if c not in keys]
     row = F.struct(*others)
@@ -76,6 +81,8 @@ def latest_per_key(
     # key, so a following join or window on the key needs no new shuffle.
     guard = F.when(tie, F.raise_error(F.concat(F.lit(message + ": key "), key_text))).otherwise(F.lit(True))
     out = [F.col(k) for k in keys] + [F.col(f"_hi.r.{c}").alias(c) for c in others]
+    if mark:
+        return agg.select(*out, tie.alias(mark)).select(*records.columns, mark)
     return agg.where(guard).select(*out).select(*records.columns)
 
 
@@ -83,11 +90,13 @@ def prepare_snapshot(
     records: DataFrame,
     run_date=None,
     layout: HistoryLayout = EMPLOYEES,
+    mark: str | None = None,
 ) -> DataFrame:
     """Clean snapshot with its fingerprint as ``layout.row_hash``.
 
     With ``run_date`` the records of that date are taken; without it every
-    date is cleaned at once, keyed by snapshot date and business key.
+    date is cleaned at once, keyed by snapshot date and business key.  With
+    ``mark`` an ambiguous key is marked in that column instead of failing.
     """
     if run_date is not None:
         recs = snapshot_records(records, run_date, layout)
@@ -98,5 +107,20 @@ def prepare_snapshot(
             cond = cond & F.col(k).isNotNull()
         recs = records.where(cond)
         keys = [layout.snapshot_date, *layout.keys]
-    clean = latest_per_key(recs, keys, layout.order_by)
+    clean = latest_per_key(recs, keys, layout.order_by, mark=mark)
     return clean.withColumn(layout.row_hash, fingerprint(layout.fingerprinted))
+
+
+def damaged_by_date(records: DataFrame, text: str, file: str, day: str) -> DataFrame:
+    """``(day, file, text)``: the unreadable lines of each snapshot date.
+
+    ``text`` holds the line of an unreadable record and is NULL for sound ones.
+    A line belongs to the date it still shows, else to every date that sound
+    lines of its file have; in a file without any, ``day`` is NULL, and the line
+    may belong to any snapshot.
+    """
+    shown = F.regexp_extract(text, f'"{day}"\\s*:\\s*"(\\d{{4}}-\\d\\d-\\d\\d)', 1).try_cast("date")
+    lines = records.where(F.col(text).isNotNull()).select(F.coalesce(F.col(day), shown).alias(day), file, text)
+    dates = records.where(F.col(text).isNull() & F.col(day).isNotNull()).select(file, day).distinct()
+    undated = lines.where(F.col(day).isNull()).drop(day).join(dates, file, "left")
+    return lines.where(F.col(day).isNotNull()).unionByName(undated)

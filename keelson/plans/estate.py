@@ -138,55 +138,62 @@ def union_change_images(spark: SparkSession, tables_dir: str, day=FIRST_2024_RUN
     return ch.capture_changes(_live(spark, tables_dir), _snap(spark, tables_dir, day), change_type=None)
 
 
-def _stored_change_set(spark, tables_dir, day) -> DataFrame:
-    # The merges read the change set several times; storing it computes it once.
-    at = new_location(spark, "change_set")
-    union_change_images(spark, tables_dir, day).write.parquet(at)
-    return spark.read.parquet(at)
+# A live version: the only kind that a run may change.
+LIVE = "coalesce(is_current AND NOT delete_flag, false)"
 
 
-def _soft_delete_merge(history: DataFrame, change_set: DataFrame, day) -> DataFrame:
-    d = F.lit(day).cast("date")
+def soft_delete(history: DataFrame, changes: DataFrame, day) -> DataFrame:
+    """``history`` with the live rows matched by a delete marker closed and flagged."""
     return merge(
         history,
-        change_set,
+        changes.where(F.col("change_type") == ch.DELETE).dropDuplicates(["emp_id", "row_hash"]),
         on=["emp_id", "row_hash"],
-        update_source=F.col("delete_flag"),
-        update_target=F.coalesce(F.col("is_current"), F.lit(False)),
-        update={"end_date": d, "is_current": F.lit(False), "delete_flag": F.lit(True)},
+        target_match=F.expr(LIVE),
+        update={"end_date": F.lit(day), "is_current": F.lit(False), "delete_flag": F.lit(True)},
     )
 
 
-def _upsert_merge(history: DataFrame, change_set: DataFrame, day) -> DataFrame:
-    d = F.lit(day).cast("date")
-    source = change_set.where(~F.col("delete_flag"))
+def upsert_versions(history: DataFrame, changes: DataFrame, day) -> DataFrame:
+    """``history`` with live rows matched by an old image closed, and a version opened for each new image.
+
+    Old images seek the live rows they are equal to, once each however many live
+    rows a key has.  New images match nothing: they are added even where an
+    earlier version has the same values.
+    """
+    old = changes.where(F.col("change_type") == ch.OLD).dropDuplicates(["emp_id", "row_hash"])
     return merge(
         history,
-        source,
+        old.unionByName(changes.where(F.col("change_type") == ch.NEW)),
         on=["emp_id", "row_hash"],
-        target_match=F.coalesce(F.col("is_current"), F.lit(False)),
-        update={"end_date": d, "is_current": F.lit(False)},
+        target_match=F.expr(LIVE),
+        source_match=F.col("change_type") == ch.OLD,
+        update={"end_date": F.lit(day), "is_current": F.lit(False)},
         insert={
             **{c: F.col(c) for c in [*EMPLOYEES.values, "row_hash"]},
-            "start_date": d,
-            "end_date": F.lit(None),
+            "start_date": F.lit(day),
             "is_current": F.lit(True),
             "delete_flag": F.lit(False),
         },
+        insert_source=F.col("change_type") == ch.NEW,
     )
 
 
+def _stored_change_set(spark, tables_dir, day) -> DataFrame:
+    # The merges read the change set more than once; storing it computes it once.
+    at = new_location(spark, "change_set")
+    capture_changes(spark, tables_dir, day).write.parquet(at)
+    return spark.read.parquet(at)
+
+
 def merge_soft_delete(spark: SparkSession, tables_dir: str, day=FIRST_2024_RUN) -> DataFrame:
     """The stored history after closing and flagging rows matched by delete markers."""
-    change_set = _stored_change_set(spark, tables_dir, day)
-    return _soft_delete_merge(table(spark, tables_dir, "emp_history"), change_set, day)
+    return soft_delete(table(spark, tables_dir, "emp_history"), _stored_change_set(spark, tables_dir, day), day)
 
 
 def merge_upsert_versions(spark: SparkSession, tables_dir: str, day=FIRST_2024_RUN) -> DataFrame:
     """The soft-deleted history after closing old images and inserting new ones."""
-    change_set = _stored_change_set(spark, tables_dir, day)
-    after_delete = _soft_delete_merge(table(spark, tables_dir, "emp_history"), change_set, day)
-    return _upsert_merge(after_delete, change_set, day)
+    changes = _stored_change_set(spark, tables_dir, day)
+    return upsert_versions(soft_delete(table(spark, tables_dir, "emp_history"), changes, day), changes, day)
 
 
 # --- history ---------------------------------------------------------------

@@ -8,7 +8,8 @@ whole history.
 One run on date ``d``:
 
 1. read the raw JSON records of ``d`` (all subfolders, late files included);
-2. set aside records without a key in the quarantine table (``run_date=d``);
+2. set aside records without a key and unreadable lines in the quarantine table
+   (``run_date=d``);
 3. clean the snapshot and replace the stage table with it and its fingerprint,
    keeping columns the stage had before;
 4. join the live versions with the stage once and write what becomes of them,
@@ -16,6 +17,14 @@ One run on date ``d``:
 5. commit the history with the departed keys closed and flagged deleted;
 6. commit the history with changed keys closed and new versions opened.
 
+A key may be absent because its record was damaged or the delivery was cut
+short, not because its owner left.  So a run that found unreadable lines deletes
+nobody, and with ``max_missing`` a run that lacks more than this share of the
+live keys is refused: nothing is committed and later runs go on.  The share is
+first estimated from two sketches, of the live keys and of the snapshot's, so a
+grossly incomplete delivery never reaches the join; the exact counts are taken
+while the versions are written.
+
 Steps 5 and 6 only record which folders make up the history, so a reader may
 see a run's deletes before its upserts.  Each commit is labelled with the run
 date and phase, so a job started again after a stop only adds the record that
@@ -25,6 +34,7 @@ the last applied one is refused; the same date again is a no-op.
 
 from __future__ import annotations
 
+import base64
 import datetime as _dt
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -33,24 +43,58 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from keelson.operators.changes import capture_changes, live_rows
+from keelson.operators.changes import DELETE, capture_changes, live_rows
+from keelson.operators.checks import key_sketch, missing_share_bound
 from keelson.operators.columns import EMPLOYEE_RECORD_SCHEMA, EMPLOYEES, HistoryLayout
 from keelson.operators.history import BEFORE, CHANGED, GONE, OPENED, SAME, latest_run_date, open_versions, rollback, run_versions
-from keelson.operators.snapshot import prepare_snapshot
+from keelson.operators.snapshot import TIED, damaged_by_date, prepare_snapshot
 from keelson.sources.files import overwrite_merging_schema, read_json_records, read_table
-from keelson.sources.versioned import VersionedTable
+from keelson.sources.fs import exists as path_exists
+from keelson.sources.fs import read_text, write_new_file
+from keelson.sources.versioned import Commit, VersionedTable
 
 SOFT_DELETE, UPSERT = "soft_delete", "upsert"
 PHASES = (SOFT_DELETE, UPSERT)
 COMPLETE, FIRST_LOAD, ADOPTED, ROLLED_BACK = "complete", "first_load", "adopted", "rolled_back"
+REFUSED = "refused"
+
+# Columns of an unreadable line: its text and the file it stands in.
+DAMAGED_TEXT, DAMAGED_FILE = "damaged_text", "damaged_file"
+
+# Next to the versions of a state: a sketch of its live keys.
+_LIVE_KEYS = "_live_keys"
+
+REPORT_SCHEMA = (
+    "run_date date, status string, damaged_lines bigint, tied_keys bigint, live_keys bigint, missing_keys bigint, "
+    "missing_share double"
+)
 
 
 @dataclass(frozen=True)
 class RunResult:
+    """What a run did.  ``missing_share`` is the share of live keys that the
+    snapshot lacks, an estimate if ``missing_keys`` is None."""
+
     run_date: _dt.date
     status: str
     history_location: str | None
+    damaged_lines: int = 0
+    tied_keys: int = 0
+    live_keys: int | None = None
+    missing_keys: int | None = None
+    missing_share: float | None = None
+
+
+@dataclass(frozen=True)
+class Staged:
+    """A staged snapshot and what was found on the way."""
+
+    snapshot: DataFrame
+    damaged_lines: int
+    tied_keys: int
+    keys: bytes
 
 
 def _as_date(d) -> _dt.date:
@@ -71,6 +115,12 @@ class SnapshotJob:
     ``landing_path``, a job making several runs parses the raw files once
     into a landing table there.  ``fmt`` is the file format of the history,
     stage, quarantine and change tables.
+
+    ``on_tie``: a key whose latest records differ fails the run (``fail``) or
+    counts as present and is left as it is (``keep``).  ``max_missing`` refuses
+    runs that lack more than this share of the live keys.  With
+    ``delete_despite_damage`` a run closes missing keys even if it found
+    unreadable lines.  ``report_path`` keeps a row per run.
     """
 
     spark: SparkSession
@@ -86,41 +136,78 @@ class SnapshotJob:
     records: DataFrame | None = None
     landing_path: str | None = None
     fmt: str = "parquet"
+    on_tie: str = "fail"
+    max_missing: float | None = None
+    delete_despite_damage: bool = False
+    report_path: str | None = None
 
     def __post_init__(self):
+        self._damaged: DataFrame | None = None
         self.history = VersionedTable(self.spark, self.history_path, self.fmt, name=self.table_name)
 
-    def _records(self, d: _dt.date) -> DataFrame:
+    def _parsed(self, path) -> DataFrame:
+        """Raw records; unreadable lines are rows with their text and file."""
+        parsed = read_json_records(self.spark, path, self.record_schema, damaged=DAMAGED_TEXT)
+        return parsed.withColumn(DAMAGED_FILE, F.col("_metadata.file_path"))
+
+    def _sound(self, parsed: DataFrame) -> DataFrame:
+        return parsed.where(F.col(DAMAGED_TEXT).isNull()).drop(DAMAGED_TEXT, DAMAGED_FILE)
+
+    def _intake(self, d: _dt.date) -> tuple[DataFrame, DataFrame | None]:
+        """The sound records of snapshot ``d`` and the unreadable lines that may belong to it."""
+        day = F.col(self.layout.snapshot_date)
         if self.records is not None:
-            recs = self.records
+            recs, damaged = self.records, self._damaged
         else:
-            path = self.raw_path(d) if callable(self.raw_path) else self.raw_path
-            recs = read_json_records(self.spark, path, self.record_schema)
-        return recs.where(F.col(self.layout.snapshot_date) == F.lit(d))
-
-    def _quarantine(self, recs: DataFrame, d: _dt.date) -> None:
+            parsed = self._parsed(self.raw_path(d) if callable(self.raw_path) else self.raw_path)
+            recs, damaged = self._sound(parsed), damaged_by_date(parsed, DAMAGED_TEXT, DAMAGED_FILE, self.layout.snapshot_date)
+        if damaged is not None:
+            damaged = damaged.where(day.isNull() | (day == F.lit(d)))
+        return recs.where(day == F.lit(d)), damaged
+
+    def _quarantine(self, recs: DataFrame, damaged: DataFrame | None, d: _dt.date) -> int:
+        """Set aside what cannot be used; returns the number of unreadable lines."""
         if not self.quarantine_path:
-            return
+            return 0 if damaged is None else damaged.count()
         no_key = F.lit(False)
         for k in self.layout.keys:
             no_key = no_key | F.col(k).isNull()
-        recs.where(no_key).write.format(self.fmt).mode("overwrite").save(f"{self.quarantine_path}/run_date={d.isoformat()}")
-
-    def stage(self, d: _dt.date) -> DataFrame:
-        """Steps 1-3: quarantine, clean and stage snapshot ``d``; returns the stage as stored."""
-        recs = self._records(d)
+        bad = recs.where(no_key).withColumn("reason", F.lit("no_key"))
+        damaged = damaged if damaged is not None else self.spark.createDataFrame([], f"{DAMAGED_TEXT} string, {DAMAGED_FILE} string")
+        lines = damaged.select(DAMAGED_TEXT, DAMAGED_FILE, F.lit("unreadable").alias("reason"))
+        seen = Observation(f"quarantine-{d.isoformat()}")
+        bad = bad.unionByName(lines, allowMissingColumns=True).observe(seen, F.count(DAMAGED_TEXT).alias("lines"))
+        bad.write.format(self.fmt).mode("overwrite").save(f"{self.quarantine_path}/run_date={d.isoformat()}")
+        return seen.get["lines"]
+
+    def _quarantine_tied(self, recs: DataFrame, stage: DataFrame, d: _dt.date) -> None:
+        tied = recs.join(stage.where(TIED), list(self.layout.keys), "left_semi").select(*recs.columns, F.lit("tied").alias("reason"))
+        tied.write.format(self.fmt).mode("append").save(f"{self.quarantine_path}/run_date={d.isoformat()}")
+
+    def stage(self, d: _dt.date) -> Staged:
+        """Steps 1-3: quarantine, clean and stage snapshot ``d``."""
+        recs, damaged = self._intake(d)
+        mark = TIED if self.on_tie == "keep" else None
         # The quarantine and the stage are independent writes; Spark runs the
         # two jobs side by side.
         with ThreadPoolExecutor(max_workers=1) as pool:
-            quarantined = pool.submit(self._quarantine, recs, d)
+            quarantined = pool.submit(self._quarantine, recs, damaged, d)
             # Rows are counted while the stage is written, not by another job.
             seen = Observation(f"stage-{d.isoformat()}")
-            clean = prepare_snapshot(recs, d, self.layout).observe(seen, F.count(F.lit(1)).alias("rows"))
+            clean = prepare_snapshot(recs, d, self.layout, mark).observe(
+                seen,
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if(TIED if mark else F.lit(False)).alias("tied"),
+                key_sketch(self.layout).alias("keys"),
+            )
             overwrite_merging_schema(clean, self.stage_path, self.fmt)
-            quarantined.result()
+            lines = quarantined.result()
         if not self.allow_empty and seen.get["rows"] == 0:
             raise ValueError(f"snapshot {d} has no records; pass allow_empty=True to delete every key")
-        return read_table(self.spark, self.stage_path, self.fmt).where(F.col(self.layout.snapshot_date) == F.lit(d))
+        stage = read_table(self.spark, self.stage_path, self.fmt).where(F.col(self.layout.snapshot_date) == F.lit(d))
+        if seen.get["tied"] and self.quarantine_path:
+            self._quarantine_tied(recs, stage, d)
+        return Staged(stage, lines, seen.get["tied"], bytes(seen.get["keys"]))
 
     def _live(self) -> Column:
         cur = F.coalesce(F.col(self.layout.is_current), F.lit(False))
@@ -131,7 +218,7 @@ class SnapshotJob:
         """Make ``history`` and the closed folders in ``keep`` the new state; live
         and closed versions are written apart."""
         part = F.when(self._live(), SAME).otherwise(GONE)
-        folder = self.history.write_split(history.select(*self.layout.history, part.alias("part")), "part", SAME)
+        folder = self._write_state(history.select(*self.layout.history, part.alias("part")))
         return self.history.commit_folders(folder, [f"part={SAME}"], [f"part={GONE}"], list(keep), d, phase)
 
     def rolled_back(self, first: _dt.date) -> tuple[DataFrame, list]:
@@ -171,20 +258,52 @@ class SnapshotJob:
         if head is not None and head.run_date == d and head.phase == SOFT_DELETE:
             # All that the run writes is there; only its last record is missing.
             return RunResult(d, "resumed", self._finish(d).base[0]) if UPSERT in phases else RunResult(d, SOFT_DELETE, head.base[0])
-        stage = self.stage(d)
+        staged = self.stage(d)
+        stage, found = staged.snapshot, {"damaged_lines": staged.damaged_lines, "tied_keys": staged.tied_keys}
         if head is None:
-            c = self.commit_history(open_versions(stage, d, self.layout), d, FIRST_LOAD)
+            first = stage.where(~F.col(TIED)) if self.on_tie == "keep" else stage
+            c = self.commit_history(open_versions(first, d, self.layout), d, FIRST_LOAD)
             self._changes(None, stage, d)
-            return RunResult(d, FIRST_LOAD, c.base[0])
+            return self._report(RunResult(d, FIRST_LOAD, c.base[0], **found))
+        share = self._surely_missing(head, staged.keys)
+        if self.max_missing is not None and share > self.max_missing:
+            return self._report(RunResult(d, REFUSED, head.base[0], **found, missing_share=share))
         # The base folders hold exactly the live versions; closed folders stay.
         before = table.read_base()
+        keep_missing = staged.damaged_lines > 0 and not self.delete_despite_damage
+        seen = Observation(f"run-{d.isoformat()}")
+        folder = self._write_state(run_versions(before, stage, d, self.layout, keep_missing=keep_missing, seen=seen))
+        found |= seen.get
+        found["missing_share"] = share = found["missing_keys"] / max(1, found["live_keys"])
+        if self.max_missing is not None and share > self.max_missing:
+            return self._report(RunResult(d, REFUSED, head.base[0], **found))
         if head.run_date != d:
-            self._changes(before, stage, d)
-        folder = table.write_split(run_versions(before, stage, d, self.layout), "part", SAME)
+            self._changes(before, stage, d, keep_missing)
         head = table.commit_folders(folder, [f"part={SAME}", f"part={BEFORE}"], [f"part={GONE}"], head.parts, d, SOFT_DELETE)
         if UPSERT not in phases:
-            return RunResult(d, SOFT_DELETE, head.base[0])
-        return RunResult(d, COMPLETE, self._finish(d).base[0])
+            return self._report(RunResult(d, SOFT_DELETE, head.base[0], **found))
+        return self._report(RunResult(d, COMPLETE, self._finish(d).base[0], **found))
+
+    def _write_state(self, versions: DataFrame) -> str:
+        """Write labelled versions and, beside them, a sketch of the keys that stay live."""
+        seen = Observation()
+        live = F.col("part").isin(SAME, OPENED)
+        folder = self.history.write_split(versions.observe(seen, key_sketch(self.layout, live).alias("keys")), "part", SAME)
+        write_new_file(self.spark, f"{folder}/{_LIVE_KEYS}", base64.b64encode(bytes(seen.get["keys"])).decode())
+        return folder
+
+    def _surely_missing(self, head: Commit, present: bytes) -> float:
+        """A share of the live keys that the snapshot lacks at the least, from sketches alone."""
+        kept = f"{head.base[0].rsplit('/', 1)[0]}/{_LIVE_KEYS}"
+        if self.max_missing is None or not path_exists(self.spark, kept):
+            return 0.0
+        return missing_share_bound(self.spark, base64.b64decode(read_text(self.spark, kept)), present)
+
+    def _report(self, result: RunResult) -> RunResult:
+        if self.report_path:
+            row = tuple(getattr(result, f) for f in T.StructType.fromDDL(REPORT_SCHEMA).fieldNames())
+            self.spark.createDataFrame([row], REPORT_SCHEMA).write.format(self.fmt).mode("append").save(self.report_path)
+        return result
 
     def _finish(self, d: _dt.date):
         """Record the state after the upserts of the run whose deletes are committed."""
@@ -192,7 +311,7 @@ class SnapshotJob:
         folder = head.base[0].rsplit("/", 1)[0]
         return self.history.commit_folders(folder, [f"part={SAME}", f"part={OPENED}"], [f"part={CHANGED}"], head.parts, d, COMPLETE)
 
-    def _changes(self, history: DataFrame | None, stage: DataFrame, d: _dt.date) -> None:
+    def _changes(self, history: DataFrame | None, stage: DataFrame, d: _dt.date, keep_missing: bool = False) -> None:
         """Write the run's change set as partition ``run_date=d``, replacing an earlier one."""
         if not self.changes_path:
             return
@@ -202,6 +321,8 @@ class SnapshotJob:
         else:
             live = live_rows(history, self.layout)
         changes = capture_changes(live, stage, self.layout)
+        if keep_missing:
+            changes = changes.where(F.col("change_type") != DELETE)
         changes.write.format(self.fmt).mode("overwrite").save(f"{self.changes_path}/run_date={d.isoformat()}")
 
     def run_all(self, run_dates: Sequence | None = None) -> list[RunResult]:
@@ -223,17 +344,20 @@ class SnapshotJob:
         finally:
             if landed:
                 # Files that arrive later are not in the landing table.
-                self.records = None
+                self.records = self._damaged = None
 
     def land(self) -> None:
         """Parse the raw files once into a fresh landing folder and read records from it."""
-        recs = read_json_records(self.spark, self.raw_path, self.record_schema)
+        parsed = self._parsed(self.raw_path)
         folder = f"{self.landing_path}/parse-{uuid.uuid4().hex[:12]}"
         # Rebalancing on the date keeps a few files per date and lets adaptive
         # execution split a large date over several tasks.
         day = self.layout.snapshot_date
-        recs.hint("rebalance", day).write.partitionBy(day).parquet(folder)
-        self.records = self.spark.read.parquet(folder).select(*recs.columns)
+        parsed.hint("rebalance", day).write.partitionBy(day).parquet(folder)
+        landed = self.spark.read.parquet(folder).select(*parsed.columns)
+        self.records = self._sound(landed)
+        damaged_by_date(landed, DAMAGED_TEXT, DAMAGED_FILE, day).write.parquet(f"{folder}-damaged")
+        self._damaged = self.spark.read.parquet(f"{folder}-damaged")
 
     def snapshot_dates(self) -> list[_dt.date]:
         """Distinct snapshot dates of the raw records (one small row per date)."""
@@ -242,7 +366,7 @@ class SnapshotJob:
         elif callable(self.raw_path):
             raise ValueError("raw folders are chosen per run date; pass the run dates explicitly")
         else:
-            recs = read_json_records(self.spark, self.raw_path, self.record_schema)
+            recs = self._sound(self._parsed(self.raw_path))
         rows = recs.select(self.layout.snapshot_date).distinct().collect()
         return sorted(r[0] for r in rows if r[0] is not None)
 

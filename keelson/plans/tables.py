@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import islice
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,7 +113,10 @@ def register_specs(
 ) -> tuple[DataFrame, DataFrame]:
     """Register a table for each valid spec; returns (registered tables, every spec's status).
 
-    Invalid specs are reported and skipped, never raised.  Each registered
+    Invalid specs are reported and skipped, never raised.  A valid spec may still
+    declare a table that the catalog refuses, such as one with a repeated column or
+    a type that ``fmt`` cannot store; ``problem`` then gives the reason beside the
+    status, and the others are registered all the same.  Each registered
     table is one row: lower-case database and table names, the location as
     given, column names as given and normalised lower-case type texts.
     Registering again creates nothing and reports the same tables.
@@ -127,6 +130,7 @@ def register_specs(
         F.sort_array(F.collect_list(F.struct("pos", F.col("c.Name").alias("name"), "spark_type"))).alias("cols")
     )
     ok = checked.where(F.col("status") == "ok").join(typed, "spec_path").select(
+        "spec_path",
         F.lower("spec.database_name").alias("database_name"),
         F.lower("spec.table_name").alias("table_name"),
         F.col("spec.s3_location").alias("location"),
@@ -135,7 +139,17 @@ def register_specs(
     )
     databases: set[str] = set()
 
-    def create(r) -> None:
+    def create(r) -> tuple[str, str | None]:
+        if None in r.column_names:
+            return r.spec_path, "a column has no name"
+        try:
+            declare(r)
+        except PySparkException as e:
+            if not table_exists(spark, r.database_name, r.table_name):
+                return r.spec_path, str(e).splitlines()[0]
+        return r.spec_path, None
+
+    def declare(r) -> None:
         cols_ddl = ", ".join(f"{_q(n)} {t}" for n, t in zip(r.column_names, r.column_types))
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {_q(r.database_name + '.' + r.table_name)} ({cols_ddl}) USING {fmt} "
@@ -145,14 +159,19 @@ def register_specs(
 
     # Catalog calls are metadata work on the driver, one per valid spec.  Specs
     # are read a few at a time, and their calls overlap to hide round trips.
+    at = new_location(spark, "registrations")
+    outcome = "spec_path string, problem string"
+    spark.createDataFrame([], outcome).write.parquet(at)
     specs_left = ok.toLocalIterator()
     with ThreadPoolExecutor(max_workers=ddl_threads) as pool:
-        while some := list(islice(specs_left, 16 * ddl_threads)):
+        while some := list(islice(specs_left, 128 * ddl_threads)):
             for db in sorted({r.database_name for r in some} - databases):
                 spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(db)}")
                 databases.add(db)
-            list(pool.map(create, some))
-    return ok, checked.select("spec_path", "status")
+            spark.createDataFrame(list(pool.map(create, some)), outcome).coalesce(1).write.mode("append").parquet(at)
+    done = spark.read.parquet(at)
+    registered = ok.join(done.where("problem IS NULL"), "spec_path", "left_semi").drop("spec_path")
+    return registered, checked.select("spec_path", "status").join(done, "spec_path", "left")
 
 
 def catalog_tables(spark: SparkSession, databases: Sequence[str]) -> DataFrame:

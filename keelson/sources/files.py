@@ -34,16 +34,26 @@ def read_json_records(
     schema: T.StructType | str | None = None,
     recursive: bool = True,
     multiline: bool = False,
+    damaged: str | None = None,
 ) -> DataFrame:
     """One-record-per-line JSON from folders and, with ``recursive``, all subfolders.
 
     Without ``schema`` names and types are inferred from the records (names
-    sorted, numbers and strings mixed become strings).
+    sorted, numbers and strings mixed become strings).  A line that breaks off or
+    does not fit the schema gives a row whose unreadable fields are NULL; with
+    ``damaged``, a last column of that name holds the text of such lines and is
+    NULL for sound ones.
     """
+    paths = paths if isinstance(paths, str) else list(paths)
     reader = spark.read.option("recursiveFileLookup", recursive).option("multiLine", multiline)
+    if damaged:
+        reader = reader.option("columnNameOfCorruptRecord", damaged)
+        schema = reader.json(paths).schema if schema is None else schema
+        fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        schema = T.StructType([f for f in fields if f.name != damaged] + [T.StructField(damaged, T.StringType())])
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.json(paths if isinstance(paths, str) else list(paths))
+    return reader.json(paths)
 
 
 def _csv_common() -> dict[str, str]:
