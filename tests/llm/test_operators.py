@@ -122,6 +122,23 @@ def test_rare_boilerplate_goes_and_near_copies_stay(spark):
     assert got == {i: t.removesuffix("\nAll rights reserved.") for i, t in enumerate(texts)}
 
 
+def test_notices_and_long_menus_are_dropped(spark):
+    """All texts are made up for the test."""
+    rng = random.Random(21)
+    body = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    notice = "\n".join(f"notice {i} {body(6)}" for i in range(8))
+    menu = body(80)
+    rows = [(i, body(60) + ("\n" + notice if i % 20 == 0 else ""), "news") for i in range(2000)]
+    rows += [(5000 + i, f"{menu}\n{body(5)}", "shop") for i in range(200)]
+    rows += [(6000 + i, rows[1][1], "news") for i in range(300)] + [(7000, "z" * 200_000, "news"), (7000, "z" * 200_000, "news")]
+    table = spark.createDataFrame([(*r, 9) for r in rows], "doc_id long, text string, source string, n int")
+    got = lines.drop_boilerplate(table, counter="n")
+    assert got.columns == ["doc_id", "text", "source", "n"] and got.count() == len(rows)
+    want = {(i, t.replace("\n" + notice, "").replace(menu + "\n", "")) for i, t, _ in rows}
+    assert {(r.doc_id, r.text) for r in got.collect()} == want
+    assert {r.n for r in got.collect()} == {0, 1, 8}
+
+
 def test_menus_of_small_sites_are_dropped(spark):
     rows = [(i, f"Home | About\nthe only page about subject{i} of topic{i} here", "a") for i in range(4)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
