@@ -4,7 +4,7 @@ The Bradley-Terry model gives every document a strength and says that document
 a is preferred to b with probability ``sigmoid(strength(a) - strength(b))``.
 Here strength is a linear function of features of the text, fitted by logistic
 loss on the feature differences of pairs of a good and a bad document.  A
-document passes if its strength lies above a quantile of the strengths.
+document passes if its strength lies above a quantile of all documents' strengths.
 """
 
 from __future__ import annotations
@@ -96,18 +96,44 @@ def fit_pairs(x: np.ndarray, label: np.ndarray, pairs: int = PAIRS, ridge: float
     return model
 
 
+def _passing(docs: DataFrame, model: Strengths) -> float:
+    """A quantile of the strengths of all documents that parts good from bad.
+
+    The model's own threshold comes from labelled documents, which may hold more or
+    fewer bad ones than the rest.  Its place among all strengths gives the quantile;
+    of those within a percent of it, the middle of the widest gap is taken.
+    """
+
+    @F.arrow_udf("double")
+    def strength(texts: pa.Array) -> pa.Array:
+        return pa.array(model.strength(features(texts)) if len(texts) else [], pa.float64())
+
+    levels = [k / 200 for k in range(201)]
+    found = np.array(docs.select(strength("text").alias("s")).agg(F.percentile_approx("s", levels, 10_000)).first()[0])
+    place = int(np.clip(np.searchsorted(found, model.threshold), 2, 198))
+    near = found[place - 2 : place + 3]
+    widest = int(np.argmax(np.diff(near)))
+    return float(near[widest] + near[widest + 1]) / 2
+
+
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", limit: int = MAX_LABELLED) -> Strengths:
     """Fit on at most about ``limit`` labelled documents outside the held-out
-    fold.  Features are computed on the executors; only they reach the driver."""
+    fold.  Features are computed on the executors; only they reach the driver.  The
+    passing strength is a quantile over all of ``docs``.  Without labels of both
+    kinds every document passes."""
 
     @F.arrow_udf("array<double>")
     def row(texts: pa.Array) -> pa.Array:
         return pa.array(list(features(texts)), pa.list_(pa.float64()))
 
     got = labelled(docs, labels, label, limit).select(row("text").alias("x"), "label").toPandas()
-    x = np.array(got["x"].tolist(), dtype=float).reshape(len(got), -1)
-    order = np.lexsort((*x.T[::-1], got["label"])) if len(got) else []
-    return fit_pairs(x[order], got["label"].to_numpy()[order])
+    if got["label"].nunique() < 2:
+        return fit_pairs(np.zeros((0, 0)), np.zeros(0))
+    x = np.array(got["x"].tolist(), dtype=float)
+    order = np.lexsort((*x.T[::-1], got["label"]))
+    model = fit_pairs(x[order], got["label"].to_numpy()[order])
+    model.threshold = _passing(docs, model)
+    return model
 
 
 def score(text: Column, model: Strengths) -> Column:

@@ -20,9 +20,9 @@ from keelson.llm.samples import held_out, labelled
 from keelson.llm.words import BARE, WHITE, mix, pieces, words
 
 MAX_LABELLED = 6_000
-MAX_TRAINING_BYTES = 20_000
+MAX_TRAINING_BYTES = 24_000_000
 
-WINDOW, STRIDE = 32, 24
+WINDOW, STRIDE = 32, 16
 RUN = 5
 WORD_BITS, RUN_BITS = 18, 20
 INPUTS, STATES = 3, 8
@@ -230,11 +230,13 @@ def train(texts: pa.Array, label: np.ndarray, rounds: int = 3, updates: int = 20
     return Detector(weigh(texts, label), network)
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int = MAX_LABELLED) -> Detector:
+def fit(
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int = MAX_LABELLED, max_bytes: int = MAX_TRAINING_BYTES
+) -> Detector:
     """Train on at most about ``limit`` labelled documents outside the held-out
-    fold, each of at most ``MAX_TRAINING_BYTES``, which bounds what is gathered."""
-    usable = docs.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= MAX_TRAINING_BYTES)
-    got = labelled(usable, labels, label, limit).select(F.coalesce("text", F.lit("")).alias("text"), "label").toArrow()
+    fold, and at most about ``max_bytes`` of text, which bounds what is gathered.
+    Texts of any length take part."""
+    got = labelled(docs, labels, label, limit, max_bytes).select(F.coalesce("text", F.lit("")).alias("text"), "label").toArrow()
     got = got.sort_by([("text", "ascending"), ("label", "ascending")]).combine_chunks()
     texts = pa.concat_arrays([c.cast(pa.large_string()) for c in got["text"].chunks]) if len(got) else pa.array([], pa.large_string())
     return train(texts, got["label"].to_numpy())
