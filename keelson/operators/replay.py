@@ -51,8 +51,8 @@ def _records(
     return live.unionByName(snap)
 
 
-def _walk(records: DataFrame, n_runs: int, layout: HistoryLayout) -> DataFrame:
-    """Records with what happens to them.
+def _walk(records: DataFrame, n_runs: int | Column, layout: HistoryLayout) -> DataFrame:
+    """Records with what happens to them in ``n_runs`` runs.
 
     ``_open``: the record opens a version (every live row of run 0 is one).
     ``_known``: the key was there on the run before.  ``_end``: the run that ends

@@ -10,10 +10,12 @@ parser.
 from __future__ import annotations
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keelson.functions.parse import parse_to
+
 SPEC_SCHEMA = (
     "database_name string, table_name string, s3_location string, "
     "columns array<struct<Name: string, Type: string>>"
@@ -27,6 +29,41 @@ PLAIN_TYPES = {
 }
 
 
+# Types that a text column may turn out to have, narrowest first.
+CANDIDATES = {"int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(), "date": T.DateType()}
+
+
+def propose_columns(feed: DataFrame, share: float = 0.9) -> DataFrame:
+    """``(position, column_name, column_type, converting_share)`` for a feed of text columns.
+
+    The type is the first of int, bigint, double and date to which at least ``share``
+    of the column's values convert by the strict rules of ``functions.parse``, else
+    string.  NULLs are no values, repeats count.  One aggregation, combined before it is
+    shuffled, counts for all columns and types at once.
+    """
+    counts = []
+    for i, c in enumerate(feed.columns):
+        converts = {t: F.count(parse_to(F.col(f"`{c}`"), kind)) for t, kind in CANDIDATES.items()}
+        counts += [n.alias(f"{t}_{i}") for t, n in converts.items()] + [F.count(F.col(f"`{c}`")).alias(f"string_{i}")]
+    found = feed.agg(*counts)
+
+    def proposal(i: int, name: str) -> Column:
+        total = F.col(f"string_{i}")
+        fits = F.array(*[F.struct(F.lit(t).alias("t"), F.try_divide(F.col(f"{t}_{i}"), total).alias("s")) for t in (*CANDIDATES, "string")])
+        best = F.get(F.filter(fits, lambda f: (f.s >= share) | (f.t == "string")), F.lit(0))
+        return F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("column_name"), best["t"].alias("column_type"), best["s"].alias("converting_share"))
+
+    return found.select(F.inline(F.array(*[proposal(i, c) for i, c in enumerate(feed.columns)])))
+
+
+def spec_document(columns: DataFrame, database: str, table: str, location: str) -> DataFrame:
+    """One row, ``value``: the JSON spec of a table with the proposed columns."""
+    ordered = F.array_sort(F.collect_list(F.struct("position", F.col("column_name").alias("Name"), F.col("column_type").alias("Type"))))
+    fields = [F.lit(v).alias(k) for k, v in (("database_name", database), ("table_name", table), ("s3_location", location))]
+    bare = F.transform(ordered, lambda c: F.struct(c.Name, c.Type))
+    return columns.agg(F.to_json(F.struct(*fields, bare.alias("columns"))).alias("value"))
+
+
 def read_spec_documents(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """Spec documents stored as files: one row per file, ``spec_path`` and ``body`` (UTF-8 text)."""
     docs = spark.read.option("wholetext", True).option("recursiveFileLookup", recursive).text(path)

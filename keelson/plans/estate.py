@@ -24,8 +24,10 @@ from keelson.operators.history import as_of, current_rows, open_versions, overla
 from keelson.operators.merge import merge
 from keelson.operators.replay import replay_changes, replay_counts, replay_history
 from keelson.operators.snapshot import prepare_snapshot
+from keelson.operators.timelines import known_history, presence
 from keelson.plans.scd2 import SnapshotJob
 from keelson.plans.tables import register_specs, spec_drift, tables_named_by_specs
+from keelson.sources.files import write_tiled
 from keelson.sources.locations import new_location
 
 FIRST_2024_RUN = _dt.date(2024, 1, 1)
@@ -339,6 +341,21 @@ def employee_site_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def site_headcount_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People, contractors and contracted hours of each site in every period."""
+    at = new_location(spark, "site_timeline")
+    employee_site_timeline(spark, tables_dir).write.parquet(at)
+    found = presence(spark.read.parquet(at), "site_code", "emp_id", "is_contractor", "weekly_hours")
+    return found.withColumnsRenamed({"heads": "headcount", "flagged": "contractors", "total": "weekly_hours"})
+
+
+def history_two_time_axes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee versions by when they were valid and by when they were known."""
+    return known_history(table(spark, tables_dir, "emp_snapshots")).select(
+        *EMPLOYEES.values, "delete_flag", "valid_from", "valid_to", "known_from", "known_to"
+    )
+
+
 # --- conformance and deletes -----------------------------------------------
 
 
@@ -391,6 +408,27 @@ def validate_table_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_specs(spark, table(spark, tables_dir, "table_specs")).select("spec_path", "status")
 
 
+def table_spec_from_feed(spark: SparkSession, tables_dir: str, name: str = "staff_feed", location: str = "lake://hr/staff_feed") -> DataFrame:
+    """The narrowest fitting type of each feed column, also written as a table spec
+    that registration accepts."""
+    from keelson.operators.specs import propose_columns, read_spec_documents, spec_document, validate_specs
+
+    feed = table(spark, tables_dir, name).select("name", "id", "age", "salary", "hire_date", "region_code")
+    found, at = propose_columns(feed), new_location(spark, "proposed_spec")
+    spec_document(found, "hr", name, location).coalesce(1).write.text(at)
+    refused = validate_specs(spark, read_spec_documents(spark, f"{at}/*.txt")).where("status <> 'ok'").first()
+    if refused:
+        raise ValueError(f"proposed spec is not valid: {refused.status}")
+    return found
+
+
+def lake_layout_two_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staff table stored for filters on id or hire date, with the file of each row."""
+    at = new_location(spark, "staff_tiles")
+    write_tiled(table(spark, tables_dir, "staff_table"), at, "id", "hire_date")
+    return spark.read.parquet(at).select("*", F.col("_metadata.file_name").alias("file_name"))
+
+
 def register_table_from_config(spark: SparkSession, tables_dir: str, location_map=None) -> DataFrame:
     """External tables registered from the valid spec documents."""
     if location_map is None:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from keelson.sources.fs import beside, switch
 from keelson.sources.fs import exists as path_exists
+from keelson.sources.locations import new_location
 
 # Marker some CSV consumers expect for NULL.  A real value equal to it reads
 # back as NULL, which is why the default below uses no text marker at all.
@@ -243,3 +244,39 @@ def write_partitioned(
         overwrite(rows, path, fmt, partition_by)
     else:
         rows.write.format(fmt).mode(mode).partitionBy(*partition_by).save(path)
+
+
+def _placed(df: DataFrame, by: Sequence[Column | str], rank: str, partitions: int) -> DataFrame:
+    """``df`` stored in order of ``by`` and read back with each row's place in it, from 0.
+
+    Rows are sorted in ranges; the driver holds a row count per range.
+    """
+    spark = df.sparkSession
+    at = new_location(spark, "sorted")
+    ordered = df.repartitionByRange(partitions, *by).sortWithinPartitions(*by)
+    ordered.select("*", F.spark_partition_id().alias("_range"), (F.monotonically_increasing_id() % F.lit(1 << 33)).alias("_place")).write.parquet(at)
+    rows = spark.read.parquet(at)
+    counts, before = {r[0]: r[1] for r in rows.groupBy("_range").count().collect()}, [0]
+    for i in range(max(counts, default=0)):
+        before.append(before[-1] + counts.get(i, 0))
+    offset = F.get(F.array(*[F.lit(b).cast("long") for b in before]), F.col("_range"))
+    return rows.withColumn(rank, F.col("_place") + offset).drop("_range", "_place")
+
+
+def write_tiled(df: DataFrame, path: str, first: str, second: str, strips: int = 9, tiles: int = 11, fmt: str = "parquet") -> None:
+    """Store a table so that a filter on either of two columns needs few of its files.
+
+    Rows are cut by ``first`` into ``strips`` of equal size, and each strip by ``second``
+    into ``tiles``, one file each.  A value of ``first`` lies in one or two strips, one
+    of ``second`` in one or two files per strip; file statistics let Spark skip the rest.
+    Files are equal in size whatever values repeat and however the columns depend on
+    each other, which a curve through both would not give.
+    """
+    names, files = df.columns, strips * tiles
+    mixed = F.xxhash64(*names)
+    rows = _placed(df.withColumn("_mixed", mixed), [first, "_mixed"], "_rank", files)
+    size = max(1, rows.count())
+    rows = rows.withColumn("_strip", F.floor(F.col("_rank") * strips / F.lit(size))).drop("_rank")
+    rows = _placed(rows, ["_strip", second, "_mixed"], "_rank", files)
+    file = F.floor(F.col("_rank") * files / F.lit(size)).cast("int")
+    rows.repartitionById(files, file).select(*names).write.format(fmt).mode("errorifexists").save(path)
