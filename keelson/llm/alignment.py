@@ -14,6 +14,7 @@ import functools
 import json
 import os
 import re
+from collections.abc import Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -24,6 +25,7 @@ import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.words import pieces
 from keelson.sources.locations import new_location
 
 # The split rule of the byte-level vocabulary.
@@ -77,29 +79,26 @@ class PieceVocabulary:
             byte = re.fullmatch(r"<0x([0-9A-F]{2})>", piece) if self.model.is_byte(i) else None
             self.spelt.append(bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode())
 
-    def encode(self, text: str) -> list[int]:
-        return self.model.encode(text, num_threads=1)
-
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return self.model.encode(texts, num_threads=1)
 
-def group(a: list[int], b: list[int], size_a: np.ndarray, size_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Cut two id lists that spell the same bytes at their common ends.
 
-    Returns how many ids of each side lie before each common end, and every token's
-    end on both sides.  ``size_a`` and ``size_b`` give the bytes of each id.
-    """
-    ends_a, ends_b = np.cumsum(size_a[a]), np.cumsum(size_b[b])
-    at_a = dict(zip(ends_a.tolist(), range(1, len(a) + 1)))
-    at_b = dict(zip(ends_b.tolist(), range(1, len(b) + 1)))
+def group(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of each side lie before each end that both sides have."""
+    at_a = dict(zip(ends_a.tolist(), range(1, len(ends_a) + 1)))
+    at_b = dict(zip(ends_b.tolist(), range(1, len(ends_b) + 1)))
     common = sorted(at_a.keys() & at_b.keys())
-    cuts = (np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (at_a, at_b))
-    return *cuts, ends_a, ends_b
+    return tuple(np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (at_a, at_b))
 
 
-def links(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def links(ends_a: np.ndarray, ends_b: np.ndarray, cut_a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Indexes of all pairs of tokens whose byte ranges overlap: one pair for each
-    stretch between neighbouring ends."""
-    ends = np.union1d(ends_a, ends_b)
-    return np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+    stretch up to an end of the second side, or of the first alone."""
+    alone = np.delete(np.arange(len(ends_a)), cut_a - 1)
+    return (
+        np.concatenate([np.searchsorted(ends_a, ends_b), alone]),
+        np.concatenate([np.arange(len(ends_b)), np.searchsorted(ends_b, ends_a[alone])]),
+    )
 
 
 class Aligner:
@@ -108,20 +107,19 @@ class Aligner:
     def __init__(self, byte_path: str, piece_path: str):
         self.a, self.b = ByteVocabulary(byte_path), PieceVocabulary(piece_path)
         self.size_a, self.size_b = (np.array([len(t) for t in v.spelt]) for v in (self.a, self.b))
-        # An id of the first side followed by a comma or bar, of the second by a comma or semicolon.
+        # Ids as text, one byte per column: of the first side followed by a comma or
+        # bar, of the second by a comma or semicolon.
         marks = ((len(self.a.spelt), b",", b"|"), (len(self.b.spelt), b",", b";"))
-        self.written = [b"%d%s" % (i, m) for n, *both in marks for m in both for i in range(n)]
-
-    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
-        """Ids of both sides, or none if they do not spell a blank and the text."""
-        if not text:
-            return [], []
-        whole = " " + text
-        a, b = self.a.encode(whole), self.b.encode(text)
-        for ids, v in ((a, self.a), (b, self.b)):
-            if b"".join(map(v.spelt.__getitem__, ids)) != whole.encode():
-                return [], []
-        return a, b
+        written = [b"%d%s" % (i, m) for n, *both in marks for m in both for i in range(n)]
+        self.written = np.array(written, dtype="S").view(np.uint8).reshape(len(written), -1)
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
+        """Ids of both sides for each text, or none if they do not spell a blank and the text."""
+        for text, b in zip(texts, self.b.encode(texts), strict=True):
+            whole = " " + text
+            # Byte-level tokens spell any text; pieces may stand for other characters.
+            spelt = text and b"".join(map(self.b.spelt.__getitem__, b)) == whole.encode()
+            yield (self.a.encode(whole), b) if spelt else ([], [])
 
     def spell(self, a: np.ndarray, b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray) -> bytes:
         """All groups as text: ``a1,a2|b1;a3|b2,b3``."""
@@ -133,18 +131,19 @@ class Aligner:
         order = np.zeros(len(a) + len(b), np.int64)
         order[np.arange(len(a)) + np.append(0, cut_b)[before_a]] = a + last_a * n_a
         order[np.arange(len(b)) + cut_a[before_b]] = b + last_b * n_b + 2 * n_a
-        return b"".join(map(self.written.__getitem__, order.tolist()))[:-1]
+        letters = self.written[order]
+        return letters[letters != 0].tobytes()[:-1]
 
-    def align(self, text: str | None) -> tuple:
+    def align(self, a: list[int], b: list[int]) -> tuple:
         """``(n_a, n_b, n_groups, n_links, groups_sha256, a, b, times)``: counts, the
         hashed groups, and each distinct pair of linked ids with its occurrences."""
-        a, b = self.encode(text)
         if not a:
             none = np.zeros(0, np.int32)
             return 0, 0, 0, 0, "", none, none, none
-        cut_a, cut_b, ends_a, ends_b = group(a, b, self.size_a, self.size_b)
         a, b = np.array(a), np.array(b)
-        i, j = links(ends_a, ends_b)
+        ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        cut_a, cut_b = group(ends_a, ends_b)
+        i, j = links(ends_a, ends_b, cut_a)
         pairs, times = np.unique(a[i] << 32 | b[j], return_counts=True)
         digest = sha256(self.spell(a, b, cut_a, cut_b)).hexdigest()
         return len(a), len(b), len(cut_a), len(i), digest, pairs >> 32, pairs & 0xFFFFFFFF, times
@@ -165,7 +164,7 @@ def align_texts(text: Column, byte_path: str, piece_path: str) -> Column:
     @F.arrow_udf(_ALIGNED)
     def compute(texts: pa.Array) -> pa.Array:
         both = aligner(byte_path, piece_path)
-        found = [both.align(t.as_py()) for t in texts]
+        found = [both.align(*ids) for part in pieces(texts.fill_null("")) for ids in both.encode(part.to_pylist())]
         names = [f.split()[0] for f in _ALIGNED.split(", ")]
         columns = list(zip(*found, strict=True)) or [()] * len(names)
         lists = []

@@ -32,7 +32,7 @@ def expected(texts):
     for t in texts:
         whole = (" " + (t or "")).encode()
         a = both.a.patient.encode(whole.decode(), add_special_tokens=False).ids if t else []
-        b = both.b.model.encode(t) if t else []
+        b = both.b.encode([t])[0] if t else []
         if not t or any(b"".join(v.spelt[i] for i in ids) != whole for ids, v in ((a, both.a), (b, both.b))):
             rows.append(((0, 0, 0), "", []))
             continue
