@@ -10,6 +10,7 @@ the monthly runs use.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +21,19 @@ from keelson.operators import changes as ch
 from keelson.operators import checks, keys
 from keelson.operators.columns import EMPLOYEES, HistoryLayout
 from keelson.operators.conform import conform, split_conformed
+from keelson.operators.hierarchy import all_above
 from keelson.operators.history import as_of, current_rows, open_versions, overlapping, value_changes
 from keelson.operators.merge import merge
 from keelson.operators.replay import replay_changes, replay_counts, replay_history
 from keelson.operators.snapshot import prepare_snapshot
 from keelson.operators.timelines import known_history, presence
+from keelson.plans.erasure import erase_people
 from keelson.plans.scd2 import SnapshotJob
+from keelson.plans.star import facts_with_people, load_dimension, load_facts
 from keelson.plans.tables import register_specs, spec_drift, tables_named_by_specs
 from keelson.sources.files import write_tiled
 from keelson.sources.locations import new_location
+from keelson.sources.warehouse import LakeWarehouse
 
 FIRST_2024_RUN = _dt.date(2024, 1, 1)
 
@@ -341,6 +346,47 @@ def employee_site_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def management_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All managers above each employee in every snapshot, with the number of levels between."""
+    return all_above(table(spark, tables_dir, "emp_assignments"), "emp_id", "manager_id", within=["snapshot_date"])
+
+
+def repair_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history without overlaps, contradictions and wrong fingerprints."""
+    job = _job(spark, tables_dir)
+    job.adopt(f"{tables_dir.rstrip('/')}/emp_history.parquet")
+    job.repair().write.parquet(new_location(spark, "repair_report"))
+    return job.history.read()
+
+
+def erase_former_employees(spark: SparkSession, tables_dir: str, since=_dt.date(2024, 5, 1)) -> DataFrame:
+    """What snapshots, history and assignments hold once everyone without a snapshot
+    record from ``since`` on is erased: rows per table, employee and manager."""
+    names = ("emp_history", "emp_snapshots", "emp_assignments")
+    tables = {n: table(spark, tables_dir, n) for n in names}
+    staying = tables["emp_snapshots"].where(F.col("snapshot_date") >= F.lit(since)).select("emp_id").dropna().distinct()
+    root = new_location(spark, "erased")
+    erase_people(spark, tables, staying, root, references={"emp_assignments": ["manager_id"]}).write.parquet(f"{root}/report")
+    manager = lambda n: F.col("manager_id") if n == "emp_assignments" else F.lit(None).cast("bigint")
+    held = [spark.read.parquet(f"{root}/{n}").select(F.lit(n).alias("table_name"), "emp_id", manager(n).alias("manager_id")) for n in names]
+    return reduce(DataFrame.union, held).groupBy("table_name", "emp_id", "manager_id").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def star_schema_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly assignments with the versions of employee and manager valid then, loaded
+    as a dimension and a fact table and read back."""
+    warehouse = LakeWarehouse(spark, new_location(spark, "warehouse"))
+    versions = scd2_history_replayed(spark, tables_dir).where("NOT coalesce(is_current AND delete_flag, false)")
+    load_dimension(versions, warehouse, "dim_employee", "employee_key")
+    facts = table(spark, tables_dir, "emp_assignments").drop("extracted_at")
+    keys = {"emp_id": "employee_key", "manager_id": "manager_key"}
+    load_facts(facts, "snapshot_date", keys, warehouse, "fact_assignment", "dim_employee", "employee_key")
+    sides = {"employee_key": "employee", "manager_key": "manager"}
+    about = ["start_date", "first_name", "last_name"]
+    found = facts_with_people(warehouse, "fact_assignment", "dim_employee", "employee_key", sides, about)
+    return found.select(*facts.columns, *[c for k, s in sides.items() for c in (k, *[f"{s}_{a}" for a in about])])
+
+
 def site_headcount_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People, contractors and contracted hours of each site in every period."""
     at = new_location(spark, "site_timeline")

@@ -49,16 +49,18 @@ from keelson.operators.changes import DELETE, capture_changes, live_rows
 from keelson.operators.checks import key_sketch, missing_share_bound
 from keelson.operators.columns import EMPLOYEE_RECORD_SCHEMA, EMPLOYEES, HistoryLayout
 from keelson.operators.history import BEFORE, CHANGED, GONE, OPENED, SAME, latest_run_date, open_versions, rollback, run_versions
+from keelson.operators.repair import mended_versions, repair_report
 from keelson.operators.snapshot import TIED, damaged_by_date, prepare_snapshot
 from keelson.sources.files import overwrite_merging_schema, read_json_records, read_table
 from keelson.sources.fs import exists as path_exists
 from keelson.sources.fs import read_text, write_new_file
+from keelson.sources.locations import new_location
 from keelson.sources.versioned import Commit, VersionedTable
 
 SOFT_DELETE, UPSERT = "soft_delete", "upsert"
 PHASES = (SOFT_DELETE, UPSERT)
 COMPLETE, FIRST_LOAD, ADOPTED, ROLLED_BACK = "complete", "first_load", "adopted", "rolled_back"
-REFUSED = "refused"
+REFUSED, REPAIRED = "refused", "repaired"
 
 # Columns of an unreadable line: its text and the file it stands in.
 DAMAGED_TEXT, DAMAGED_FILE = "damaged_text", "damaged_file"
@@ -245,6 +247,21 @@ class SnapshotJob:
             as_of = latest_run_date(df, self.layout).first()[0]
         self.commit_history(df, _as_date(as_of), ADOPTED)
 
+    def repair(self) -> DataFrame:
+        """Replace a damaged history by a sound one that later runs go on from.
+
+        Returns the stored rows that were changed or left out.  A run that stopped
+        after its deletes is completed first.
+        """
+        head = self.history.head()
+        if head.phase == SOFT_DELETE:
+            head = self._finish(head.run_date)
+        stored, at = self.history.read(), new_location(self.spark, "mended")
+        mended_versions(stored, self.layout).write.parquet(at)
+        mended = self.spark.read.parquet(at)
+        self.commit_history(mended.where("kept"), head.run_date, REPAIRED)
+        return repair_report(stored, mended, self.layout)
+
     def run(self, run_date, phases: Iterable[str] = PHASES, skip_applied: bool = False) -> RunResult:
         """Apply snapshot ``run_date``; ``phases`` may stop after the soft deletes."""
         d = _as_date(run_date)

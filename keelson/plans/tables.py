@@ -63,11 +63,13 @@ def register(
     description: str | None = None,
     classification: str | None = None,
     partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
 ) -> Registered:
     """Declare an external table unless one of that name exists.
 
     ``columns`` is a schema or (name, type text) pairs.  The description is
-    stored as the table comment and the classification as a table property.
+    stored as the table comment and the classification as a table property;
+    ``options`` are those of Spark's reader.
     """
     if isinstance(columns, T.StructType):
         columns = [(f.name, f.dataType.simpleString()) for f in columns.fields]
@@ -79,6 +81,8 @@ def register(
     ddl = f"CREATE TABLE IF NOT EXISTS {_q(name)} ({cols}) USING {fmt}"
     if partition_by:
         ddl += f" PARTITIONED BY ({', '.join(_q(c) for c in partition_by)})"
+    if options:
+        ddl += " OPTIONS (" + ", ".join(f"{_s(k)} = {_s(v)}" for k, v in options.items()) + ")"
     ddl += f" LOCATION {_s(location)}"
     if description:
         ddl += f" COMMENT {_s(description)}"

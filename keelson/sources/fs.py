@@ -35,6 +35,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its storage scheme, as Spark names the files it reads."""
+    p, fs = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files and folders in ``folder``, sorted; none if it is absent."""
     p, fs = _fs(spark, folder)
