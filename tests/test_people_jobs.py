@@ -1,12 +1,14 @@
 """Management chains, repaired histories, erasure, star schemas and crawls.  All rows are made up."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from keelson.operators import checks
 from keelson.operators.columns import EMPLOYEE_HISTORY_SCHEMA, EMPLOYEE_RECORD_SCHEMA
 from keelson.operators.hierarchy import all_above
+from keelson.operators.linkage import returned_under_new_id
 from keelson.plans import estate, sql
 from keelson.plans.crawl import crawl_log, crawl_new_files
 from keelson.plans.erasure import erase_people
@@ -112,3 +114,40 @@ def test_crawl_opens_new_files_and_makes_up_for_a_stop(spark):
     # As if a crawl had stopped after its log: the table is not there yet.
     assert crawl(4, "late") == 0
     assert dict(spark.table(f"{db}.late").dtypes) == {"id": "bigint", "note": "string"}
+
+
+def taken_in_order(people):
+    """Every leaver compared with every joiner, pairs taken one after the other."""
+    plain = lambda v: (v or "").strip().lower()
+    days = sorted({p[1] for p in people})
+    at = lambda emp, d: [p[2:] for p in people if p[:2] == (emp, d)]
+    spans = {emp: (min(ds), max(ds)) for emp in {p[0] for p in people} for ds in [[p[1] for p in people if p[0] == emp]]}
+    pairs = []
+    for a, (_, last) in spans.items():
+        for b, (first, _) in spans.items():
+            if last < days[-1] and first > last:
+                score = max(sum(plain(x) == plain(y) != "" for x, y in zip(r, s)) for r in at(a, last) for s in at(b, first))
+                pairs.append((-score, a, b, last, first))
+    out, left, came = [], set(), set()
+    for score, a, b, last, first in sorted(pairs):
+        if score <= -2 and a not in left and b not in came:
+            out.append((a, b, last, first, -score))
+            left.add(a)
+            came.add(b)
+    return out
+
+
+def test_returned_people_equal_a_comparison_of_all_pairs(spark):
+    draw = random.Random(5)
+    people = []
+    for emp in range(60):
+        traits = [draw.choice([None, " ", "a", "A ", "b", "c"]) for _ in range(4)]
+        start = draw.randrange(1, 5)
+        for month in range(start, draw.randrange(start, 6) + 1):
+            people.append((emp, day(month), *traits))
+            if draw.random() < 0.2:
+                people.append((emp, day(month), draw.choice("ab"), *traits[1:]))
+    recs = spark.createDataFrame(people, "who long, d date, t1 string, t2 string, t3 string, t4 string")
+    got, want = rows_of(returned_under_new_id(recs, "who", "d", ["t1", "t2", "t3", "t4"])), taken_in_order(people)
+    assert len(want) > 10 and same_rows(got, want), diff(got, want)
+    assert returned_under_new_id(recs.limit(0), "who", "d", ["t1", "t2"]).isEmpty()
