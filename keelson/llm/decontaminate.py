@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.words import BARE, pieces, shingle_hashes, words
+from keelson.sources.locations import new_location
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -27,6 +28,9 @@ RADIUS = 20
 BLOCKS = 4
 CHUNK_BYTES = 8 << 20
 
+# Block values whose near items are remembered, for each length of item.
+REMEMBERED = 4096
+
 FOUND = "array<struct<item:bigint,first_word:bigint,words:int,similarity:double>>"
 
 
@@ -64,6 +68,8 @@ class SameSize:
         for k in range(BLOCKS):
             value = fingerprint >> (k * width) & ((1 << width) - 1)
             if (k, value) not in self.near:
+                if len(self.near) >= REMEMBERED:
+                    self.near.clear()
                 blocks = self.prints >> np.uint64(k * width) & np.uint64((1 << width) - 1)
                 self.near[k, value] = np.flatnonzero(np.bitwise_count(blocks ^ np.uint64(value)) <= self.radius // BLOCKS)
             found.append(self.near[k, value])
@@ -179,23 +185,53 @@ def benchmark_passages(
 
     Words are compared without ASCII case and trailing punctuation.  Items
     shorter than a shingle must occur whole.  NULL or empty texts and items match
-    nothing.  The benchmark is sent to the executors in parts of bounded size;
-    a larger one costs one more pass over each text per part, not more memory.
+    nothing.  All of the benchmark is held by the executors at once; for one that is too
+    large for that use :func:`keep_clean` or :func:`find_passages`.
     """
     found = [passages(text, BenchmarkIndex(part)) for part in _chunks(benchmark, id_col, text_col, chunk_bytes)]
     return F.concat(*found) if found else F.array().cast(FOUND)
 
 
-def keep_clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark passage, unchanged."""
-    return docs.where(F.size(benchmark_passages(F.col("text"), benchmark)) == 0)
+def _by_part(benchmark: DataFrame, id_col: str, text_col: str, chunk_bytes: int) -> Iterator[tuple[BenchmarkIndex, bool]]:
+    """The index of each part of the benchmark, and whether another one follows."""
+    parts = _chunks(benchmark, id_col, text_col, chunk_bytes)
+    part = next(parts, None)
+    while part:
+        following = next(parts, None)
+        yield BenchmarkIndex(part), following is not None
+        part = following
+
+
+def keep_clean(docs: DataFrame, benchmark: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The documents without any benchmark passage, unchanged.
+
+    Each part of a large benchmark is used and released before the next: what it
+    leaves of the documents is stored and read again, so memory stays the same.
+    """
+    spark = docs.sparkSession
+    for index, more in _by_part(benchmark, "item_id", "text", chunk_bytes):
+        docs = docs.where(F.size(passages(F.col("text"), index)) == 0)
+        if more:
+            at = new_location(spark, "clean")
+            docs.write.parquet(at)
+            docs = spark.read.parquet(at)
+    return docs
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """A row for every benchmark item found in a document, with the columns of
+    :data:`FOUND`.  The matches of each part of the benchmark are stored before the next
+    part is used, so memory does not grow with it."""
+    spark, at = docs.sparkSession, new_location(docs.sparkSession, "passages")
+    rows = lambda found: docs.select("doc_id", F.explode(found).alias("p")).select("doc_id", "p.*")
+    rows(F.array().cast(FOUND)).limit(0).write.parquet(at)
+    for index, _ in _by_part(benchmark, "item_id", "text", chunk_bytes):
+        rows(passages(F.col("text"), index)).write.mode("append").parquet(at)
+    return spark.read.parquet(at)
 
 
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every benchmark passage found in a document: where it starts and how
     similar it is.  Documents without any are not listed."""
-    docs = spark.read.parquet(f"{tables}/documents.parquet")
-    found = benchmark_passages(F.col("text"), spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return docs.select("doc_id", F.explode(found).alias("p")).select(
-        "doc_id", F.col("p.item").alias("item_id"), "p.first_word", "p.words", "p.similarity"
-    )
+    found = find_passages(spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/benchmark.parquet"))
+    return found.withColumnRenamed("item", "item_id")

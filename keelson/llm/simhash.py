@@ -146,12 +146,13 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     they are; of exact repeats of that row, one stays."""
     groups = near_duplicates(docs, id_col, text_col)
     first = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")
-    kept = groups.groupBy("component").agg(F.min(first).alias("k")).select(
-        F.col("k.id").alias("__kept_id"), F.col("k.text_hash").alias("__kept_hash")
-    )
-    hashed = docs.withColumn("__kept_hash", F.xxhash64(text_col)).withColumn("__kept_id", F.col(id_col))
-    same = hashed["__kept_id"].eqNullSafe(kept["__kept_id"]) & (hashed["__kept_hash"] == kept["__kept_hash"])
-    return hashed.join(kept, same, "left_semi").dropDuplicates(["__kept_id", "__kept_hash"]).select(*docs.columns)
+    kept = groups.groupBy("component").agg(F.min(first).alias("k"))
+    # Without NULLs the join and the removal of repeats share one shuffle of the texts.
+    name = lambda c: F.coalesce(c.cast("string"), F.lit(""))
+    row = ["__kept_id", "__unnamed", "__kept_hash"]
+    kept = kept.select(name(F.col("k.id")).alias(row[0]), F.col("k.unnamed").alias(row[1]), F.col("k.text_hash").alias(row[2]))
+    hashed = docs.withColumns({row[0]: name(F.col(id_col)), row[1]: F.col(id_col).isNull(), row[2]: F.xxhash64(text_col)})
+    return hashed.join(kept, row, "left_semi").dropDuplicates(row).select(*docs.columns)
 
 
 def document_components(spark: SparkSession, tables: str) -> DataFrame:

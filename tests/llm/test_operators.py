@@ -64,6 +64,8 @@ def test_near_duplicates_match_all_pairs(spark):
     kept = simhash.keep_one_of_each(table)
     assert kept.columns == table.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted({r.component for r in got})
+    unnamed = spark.createDataFrame([(None, "a b c d", 1), (None, "a b c d", 1), (None, None, 2), (0, "", 3)], "doc_id long, text string, __kept_idx int")
+    assert sorted(str(r.doc_id) for r in simhash.keep_one_of_each(unnamed).collect()) == ["0", "None"]
     assert simhash.near_duplicates(empty(spark)).count() == 0
 
 
@@ -229,6 +231,11 @@ def test_planted_passages_are_found_and_others_left_alone(spark):
     assert [p.first_word for r in found for p in r.p if r.doc_id == 1] == [50]
     assert {r.doc_id for r in decontaminate.keep_clean(table, benchmark).collect()} == {3, 4, 6}
     assert decontaminate.keep_clean(table, benchmark.limit(0)).count() == 6
+    assert {r.doc_id for r in decontaminate.keep_clean(table, benchmark, chunk_bytes=100).collect()} == {3, 4, 6}
+    for size in (100, 10**6):
+        rows = decontaminate.find_passages(table, benchmark, chunk_bytes=size).collect()
+        assert {(r.doc_id, r.item) for r in rows} == {(1, 2), (2, 3), (5, 0)}
+    assert decontaminate.find_passages(table, benchmark.limit(0)).isEmpty()
 
 
 def test_archives_round_trip(spark):
