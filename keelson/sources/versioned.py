@@ -6,8 +6,8 @@ folder plus appended folders that earlier commits wrote and this one keeps
 (rows that never change again are written once).  Readers open the folders
 named by the newest record, so they see the old state or the new one, never
 a half-written folder, and a job that dies mid-write leaves unreferenced
-folders and the table unchanged.  Appended folders are merged as they pile
-up, so a stream of small appends keeps a short list of them.  Each record also carries a label (run
+folders and the table unchanged.  Appended folders are written anew as one when
+there are many, so a stream of small appends keeps a short list of them.  Each record also carries a label (run
 date, phase, stream batch) so a restarted job can tell what it already did.
 One writer per table is assumed.
 """
@@ -28,8 +28,8 @@ from keelson.sources.fs import names, read_text, write_new_file
 
 DROPPED = "dropped"
 
-# So many appended folders of one size class are merged into one of the next.
-MERGE = 16
+# So many appended folders are written anew as one.
+MAX_APPENDED = 32
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -147,8 +147,8 @@ class VersionedTable:
         self._head = Commit(seq, base, run_date, phase, batch_id, appended, appended_dates)
         return self._head
 
-    def _write(self, df: DataFrame, partition_by=(), label: str = "state") -> str:
-        location = f"{self.root}/{label}-{uuid.uuid4().hex[:16]}"
+    def _write(self, df: DataFrame, partition_by=()) -> str:
+        location = f"{self.root}/state-{uuid.uuid4().hex[:16]}"
         writer = df.write.format(self.fmt).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -203,20 +203,14 @@ class VersionedTable:
         location = self._write(df)
         if head is None or head.phase == DROPPED:
             return self._record((location,), run_date, phase, batch_id)
-        return self._record(head.base, run_date, phase, batch_id, self._merged([*head.parts, (location, run_date)]))
-
-    def _merged(self, parts: list[tuple[str, _dt.date | None]]) -> list[tuple[str, _dt.date | None]]:
-        """``parts`` with the last ``MERGE`` folders joined into one while they are
-        of one size class.  A row is rewritten once per class, so n appends cost
-        each row log(n) writes and leave a number of folders that grows as log(n)."""
-        size = lambda part: part[0].rsplit("/", 1)[-1].split("-")[0]
-        while len(parts) >= MERGE and len({size(p) for p in parts[-MERGE:]}) == 1:
-            last = parts[-MERGE:]
-            level = int(size(last[0]).removeprefix("merged")) + 1 if size(last[0]).startswith("merged") else 1
-            rows = self.read_parts([p for p, _ in last])
-            dates = [d for _, d in last if d is not None]
-            parts = [*parts[:-MERGE], (self._write(rows, label=f"merged{level}"), max(dates, default=None))]
-        return parts
+        return self._record(head.base, run_date, phase, batch_id, self._folded([*head.parts, (location, run_date)]))
+
+    def _folded(self, parts: list[tuple[str, _dt.date | None]]) -> list[tuple[str, _dt.date | None]]:
+        """``parts``, or all their rows in one new folder once there are too many to list."""
+        if len(parts) < MAX_APPENDED:
+            return parts
+        dates = [d for _, d in parts if d is not None]
+        return [(self._write(self.read_parts([p for p, _ in parts])), max(dates, default=None))]
 
     def rewrite(self, df: DataFrame, keep: list[tuple[str, _dt.date | None]], phase=None, batch_id=None) -> Commit:
         """Replace some folders: ``df`` becomes the base folder, ``keep`` stays as written."""

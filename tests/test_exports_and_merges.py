@@ -9,7 +9,7 @@ from keelson.plans.estate import STAFF_SCHEMA
 from keelson.plans.tables import discover, register, register_specs, spec_drift
 from keelson.plans.warehouse_jobs import archive_and_delete, upsert, warehouse_to_lake
 from keelson.sources import files
-from keelson.sources.versioned import MERGE, VersionedTable
+from keelson.sources.versioned import MAX_APPENDED, VersionedTable
 from keelson.sources.warehouse import LakeWarehouse
 from tests.conftest import same_rows
 from tests.test_io_and_jobs import fresh
@@ -35,10 +35,10 @@ def test_failed_overwrite_keeps_the_old_rows(spark, write):
 
 def test_many_appends_keep_few_folders_and_all_rows(spark):
     t = VersionedTable(spark, fresh() + "/v")
-    for i in range(2 * MERGE + 3):
+    for i in range(2 * MAX_APPENDED + 3):
         t.append(spark.range(i, i + 1))
-    assert len(t.head().locations) < MERGE
-    assert sorted(r.id for r in VersionedTable(spark, t.root).read().collect()) == list(range(2 * MERGE + 3))
+    assert len(t.head().locations) < MAX_APPENDED
+    assert sorted(r.id for r in VersionedTable(spark, t.root).read().collect()) == list(range(2 * MAX_APPENDED + 3))
 
 
 def test_lake_export_restores_every_partition_text(spark):
