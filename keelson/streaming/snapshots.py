@@ -24,6 +24,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keelson.operators.replay import replay_changes, replay_history
 from keelson.operators.snapshot import prepare_snapshot
@@ -53,6 +54,7 @@ class SnapshotStream:
         self._watermark: _dt.datetime | None = None
         self._stale_from: _dt.date | None = None
         self._loaded = False
+        self._schema: StructType | None = None
 
     # -- progress -----------------------------------------------------------
 
@@ -86,12 +88,14 @@ class SnapshotStream:
     # -- batches ------------------------------------------------------------
 
     def _records(self) -> DataFrame:
-        landed = self.spark.read.parquet(self.landing)
-        return landed.drop("batch_id")
+        # Batches without records leave folders without files, which tell no schema.
+        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+        return reader.parquet(self.landing).drop("batch_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Land one micro-batch, restate if needed, apply newly complete dates."""
         self._load_progress()
+        self._schema = batch.schema
         layout = self.job.layout
         batch.write.mode("overwrite").partitionBy(layout.snapshot_date).parquet(f"{self.landing}/batch_id={batch_id}")
         if self.quarantine:
@@ -168,8 +172,10 @@ class SnapshotStream:
         self._apply_complete(final=True)
         self._restate_if_stale()
 
-    def run(self, source: DataFrame, checkpoint: str) -> None:
-        """Process everything ``source`` (a streaming DataFrame) has, then finish."""
+    def run(self, source: DataFrame, checkpoint: str, ended: bool = True) -> None:
+        """Process everything ``source`` (a streaming DataFrame) has, then finish
+        unless the stream has not ``ended`` and a later call takes what arrives next."""
+        self._schema = source.schema
         q = (
             source.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", checkpoint)
@@ -179,4 +185,5 @@ class SnapshotStream:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
-        self.finish()
+        if ended:
+            self.finish()

@@ -116,3 +116,18 @@ def test_stale_date_and_watermark_survive_a_restart(spark):
     later._load_progress()
     assert later._watermark == dt.datetime(2024, 3, 2, 4)
     assert later._stale_from == dt.date(2024, 2, 1)
+
+
+def test_snapshot_stream_begins_with_a_batch_without_records(spark):
+    # People made up for the test.
+    day = dt.date(2024, 1, 1)
+    people = [(day, k, "a", None, "addr", None, False, None, dt.datetime(2024, 1, 1, 3), "f") for k in (1, 2)]
+    root, inbox = fresh(), fresh() + "/in"
+    job = SnapshotJob(spark, None, f"{root}/stage", f"{root}/history", quarantine_path=f"{root}/q", changes_path=f"{root}/changes")
+    stream = SnapshotStream(job, root)
+    for ended, wave in ((False, []), (True, people)):
+        spark.createDataFrame(wave, REC).coalesce(1).write.mode("append").parquet(inbox)
+        stream.run(spark.readStream.schema(REC).parquet(inbox), f"{root}/ckpt", ended)
+        assert (job.history.head() is not None) == ended
+    assert sorted(r.emp_id for r in job.history.read().collect()) == [1, 2]
+    assert spark.read.parquet(job.changes_path).count() == 2
