@@ -104,3 +104,10 @@ def test_either_filter_needs_few_files(spark, source):
         rare = table.where(F.col(column).isNotNull()).groupBy(column).count().where((F.col("count") <= 0.01 * total) | (F.col("count") == 1))
         for r in rare.collect():
             assert sum(f[low] is not None and f[low] <= r[0] <= f[high] for f in files) <= 0.25 * len(files)
+
+
+def test_known_history_brings_records_together_without_a_join(spark):
+    # An employee made up for the test.
+    row = (dt.date(2024, 1, 1), 1, "a", "b", "c", "d", False, "x", dt.datetime(2024, 1, 1, 3), "f")
+    plan = known_history(spark.createDataFrame([row], EMPLOYEE_RECORD_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and "Join" not in plan
