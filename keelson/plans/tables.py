@@ -209,13 +209,13 @@ def tables_named_by_specs(spark: SparkSession, specs: DataFrame) -> DataFrame:
     )
 
 
-def spec_drift(spark: SparkSession, specs: DataFrame, chunk: int = 1000) -> DataFrame:
+def spec_drift(spark: SparkSession, specs: DataFrame, chunk: int = 1000, lookup_threads: int = 16) -> DataFrame:
     """Columns in which a spec differs from the table registered under its name.
 
     One row per spec and column that only one side has (``not_in_table``,
     ``not_in_spec``) or that has another type there (``type``).  Catalog lookups
-    are metadata calls on the driver; what they return is stored in parts of
-    ``chunk`` tables, so the driver never holds all of it.
+    are metadata calls on the driver, ``lookup_threads`` at a time; what they return is
+    stored in parts of ``chunk`` tables, so the driver never holds all of it.
     """
     checked = validate_specs(spark, specs).where(F.col("status").isin("ok", "duplicate_table"))
     named = checked.select("spec_path", F.lower("spec.database_name").alias("db"), F.lower("spec.table_name").alias("tb"), "spec")
@@ -223,10 +223,17 @@ def spec_drift(spark: SparkSession, specs: DataFrame, chunk: int = 1000) -> Data
     kind = "db string, tb string, column_name string, table_type string"
     spark.createDataFrame([], kind).write.parquet(at)
     tables = named.select("db", "tb").distinct().toLocalIterator()
-    while some := list(islice(tables, chunk)):
-        found = [(r.db, r.tb, f.name.lower(), f.dataType.simpleString().lower())
-                 for r in some if table_exists(spark, r.db, r.tb) for f in spark.table(_q(f"{r.db}.{r.tb}")).schema.fields]
-        spark.createDataFrame(found, kind).write.mode("append").parquet(at)
+
+    def columns_of(r) -> list[tuple]:
+        if not table_exists(spark, r.db, r.tb):
+            return []
+        fields = spark.table(_q(f"{r.db}.{r.tb}")).schema.fields
+        return [(r.db, r.tb, f.name.lower(), f.dataType.simpleString().lower()) for f in fields]
+
+    with ThreadPoolExecutor(max_workers=lookup_threads) as pool:
+        while some := list(islice(tables, chunk)):
+            found = [row for rows in pool.map(columns_of, some) for row in rows]
+            spark.createDataFrame(found, kind).coalesce(1).write.mode("append").parquet(at)
     stored = named.join(spark.read.parquet(at), ["db", "tb"]).select(
         "spec_path", "column_name", F.lit(None).cast("string").alias("spec_type"), "table_type")
     columns = named.join(spark.read.parquet(at).select("db", "tb").distinct(), ["db", "tb"]).select("spec_path", F.posexplode("spec.columns").alias("pos", "c"))
