@@ -48,6 +48,18 @@ def _not_live(history: DataFrame, layout: HistoryLayout) -> DataFrame:
     return history.where(~(cur & ~deleted))
 
 
+def dealt_by_key(rows: DataFrame, layout: HistoryLayout = EMPLOYEES) -> DataFrame:
+    """The same rows, shuffled by key for the joins and windows that follow.
+
+    A fingerprint hardly compresses and is most of a row, so one that its row's own
+    values give is left behind and computed again afterwards.
+    """
+    own, stored = fingerprint(layout.fingerprinted), F.col(layout.row_hash)
+    other = F.when(~stored.eqNullSafe(own), F.struct(stored.alias("text")))
+    dealt = rows.withColumn(layout.row_hash, other).repartition(*layout.keys)
+    return dealt.withColumn(layout.row_hash, F.when(stored.isNull(), own).otherwise(stored["text"]))
+
+
 # What one run does to a version: it stays; it is closed for a change (and how it
 # stood before); it is closed because its key left; it is new.
 SAME, BEFORE, CHANGED, GONE, OPENED = "same", "before", "changed", "gone", "opened"

@@ -48,10 +48,11 @@ from pyspark.sql import types as T
 from keelson.operators.changes import DELETE, capture_changes, live_rows
 from keelson.operators.checks import key_sketch, missing_share_bound
 from keelson.operators.columns import EMPLOYEE_RECORD_SCHEMA, EMPLOYEES, HistoryLayout
-from keelson.operators.history import BEFORE, CHANGED, GONE, OPENED, SAME, latest_run_date, open_versions, rollback, run_versions
+from keelson.operators.history import BEFORE, CHANGED, GONE, OPENED, SAME
+from keelson.operators.history import dealt_by_key, latest_run_date, open_versions, rollback, run_versions
 from keelson.operators.repair import mended_versions, repair_report
 from keelson.operators.snapshot import TIED, damaged_by_date, prepare_snapshot
-from keelson.sources.files import overwrite_merging_schema, read_json_records, read_table
+from keelson.sources.files import dense, overwrite_merging_schema, read_json_records, read_table
 from keelson.sources.fs import exists as path_exists
 from keelson.sources.fs import read_text, write_new_file
 from keelson.sources.locations import new_location
@@ -286,7 +287,7 @@ class SnapshotJob:
         if self.max_missing is not None and share > self.max_missing:
             return self._report(RunResult(d, REFUSED, head.base[0], **found, missing_share=share))
         # The base folders hold exactly the live versions; closed folders stay.
-        before = table.read_base()
+        before, stage = dealt_by_key(table.read_base(), self.layout), dealt_by_key(stage, self.layout)
         keep_missing = staged.damaged_lines > 0 and not self.delete_despite_damage
         seen = Observation(f"run-{d.isoformat()}")
         folder = self._write_state(run_versions(before, stage, d, self.layout, keep_missing=keep_missing, seen=seen))
@@ -367,10 +368,10 @@ class SnapshotJob:
         """Parse the raw files once into a fresh landing folder and read records from it."""
         parsed = self._parsed(self.raw_path)
         folder = f"{self.landing_path}/parse-{uuid.uuid4().hex[:12]}"
-        # Rebalancing on the date keeps a few files per date and lets adaptive
-        # execution split a large date over several tasks.
+        # A raw file holds few dates, so records are written where they are read:
+        # that gives at most a file for each date of each raw file, and no shuffle.
         day = self.layout.snapshot_date
-        parsed.hint("rebalance", day).write.partitionBy(day).parquet(folder)
+        parsed.write.partitionBy(day).options(**dense("parquet")).parquet(folder)
         landed = self.spark.read.parquet(folder).select(*parsed.columns)
         self.records = self._sound(landed)
         damaged_by_date(landed, DAMAGED_TEXT, DAMAGED_FILE, day).write.parquet(f"{folder}-damaged")

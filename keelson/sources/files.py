@@ -146,6 +146,14 @@ def table_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.Stru
         raise
 
 
+def dense(fmt: str) -> dict[str, str]:
+    """Write options for tables that are large and read a few times only.
+
+    Zstandard halves what snappy leaves of fingerprints and other hex text.
+    """
+    return {"compression": "zstd"} if fmt in ("parquet", "orc") else {}
+
+
 def overwrite(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
     """Replace what ``path`` holds with ``df``, or leave it as it was.
 
@@ -153,7 +161,7 @@ def overwrite(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequ
     ``path`` only when it is complete.
     """
     fresh = beside(path, "new")
-    df.write.format(fmt).partitionBy(*partition_by).save(fresh)
+    df.write.format(fmt).options(**dense(fmt)).partitionBy(*partition_by).save(fresh)
     switch(df.sparkSession, fresh, path)
 
 

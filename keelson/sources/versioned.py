@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keelson.sources.files import dense
 from keelson.sources.fs import exists as path_exists
 from keelson.sources.fs import names, read_text, write_new_file
 
@@ -149,7 +150,7 @@ class VersionedTable:
 
     def _write(self, df: DataFrame, partition_by=()) -> str:
         location = f"{self.root}/state-{uuid.uuid4().hex[:16]}"
-        writer = df.write.format(self.fmt).mode("errorifexists")
+        writer = df.write.format(self.fmt).options(**dense(self.fmt)).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(location)

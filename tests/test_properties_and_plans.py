@@ -4,10 +4,11 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from keelson.operators import changes as ch
 from keelson.operators.checks import history_violations
-from keelson.operators.history import apply_snapshot, open_versions
+from keelson.operators.history import apply_snapshot, dealt_by_key, open_versions
 from keelson.operators.replay import replay_changes, replay_history
 from keelson.operators.snapshot import prepare_snapshot
 
@@ -129,3 +130,15 @@ def test_scan_prunes_columns(spark):
     p = plan(estate.late_snapshot_records(spark, sf_dir()).select("emp_id", "days_late"))
     scan = [line for line in p.splitlines() if "FileScan parquet" in line][0]
     assert "first_name" not in scan and "address" not in scan
+
+
+def test_fingerprints_stay_behind_when_versions_are_shuffled(spark):
+    day = DATES[0]
+    sound = open_versions(prepare_snapshot(records(spark, [{k: ("A", None) for k in range(1, 5)}]), day), day)
+    # Two fingerprints that do not belong to their rows, made up for the test.
+    stored = sound.withColumn("row_hash", F.expr("CASE emp_id WHEN 1 THEN NULL WHEN 2 THEN '' ELSE row_hash END"))
+    stored = spark.createDataFrame(stored.collect(), stored.schema)
+    dealt = dealt_by_key(stored)
+    assert sorted(dealt.collect()) == sorted(stored.collect())
+    above, below = dealt._jdf.queryExecution().sparkPlan().toString().split("Exchange hashpartitioning(emp_id")
+    assert "sha2" in above and "<=> sha2" in below
