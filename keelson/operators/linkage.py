@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 from keelson.sources.locations import new_location
 
 
+def _meet(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join two tables that grow with the number of people: both are dealt by key, as a
+    copy of one for every executor would pass through the driver in each round."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def _plain(c: str) -> Column:
     """Text without case and surrounding white space; NULL if nothing is left."""
     text = F.regexp_replace(F.lower(c), r"^\s+|\s+$", "")
@@ -36,7 +42,7 @@ def _first_choice(people: DataFrame, others: DataFrame, fits) -> DataFrame:
     smallest = others.groupBy("block", "day").agg(F.min("id").alias("id"))
     offers = smallest.groupBy("block").agg(F.collect_list(F.struct("day", "id")).alias("_offers"))
     choice = F.array_min(F.transform(F.filter("_offers", lambda o: fits(F.col("day"), o.day)), lambda o: o.id))
-    return people.join(offers, "block").groupBy("id").agg(F.min(choice).alias("choice")).where("choice IS NOT NULL")
+    return _meet(people, offers, "block").groupBy("id").agg(F.min(choice).alias("choice")).where("choice IS NOT NULL")
 
 
 def returned_under_new_id(records: DataFrame, person: str, day: str, traits: Sequence[str], at_least: int = 2) -> DataFrame:
@@ -70,20 +76,20 @@ def returned_under_new_id(records: DataFrame, person: str, day: str, traits: Seq
     pairs = "leaver_id bigint, joiner_id bigint, last_seen date, first_seen date, score int"
     taken_at = new_location(spark, "returned")
     spark.createDataFrame([], pairs).write.parquet(taken_at)
-    free = lambda people, role: people.join(spark.read.parquet(taken_at).select(F.col(role).alias("id")), "id", "left_anti")
+    free = lambda people, role: _meet(people, spark.read.parquet(taken_at).select(F.col(role).alias("id")), "id", "left_anti")
     for score in range(len(traits), at_least - 1, -1):
         left, came = _blocks(free(leavers, "leaver_id"), traits, score), _blocks(free(joiners, "joiner_id"), traits, score)
         shared = [new_location(spark, "leavers"), new_location(spark, "joiners")]
-        left.join(came.select("block").distinct(), "block", "left_semi").write.parquet(shared[0])
-        came.join(spark.read.parquet(shared[0]).select("block").distinct(), "block", "left_semi").write.parquet(shared[1])
+        _meet(left, came.select("block").distinct(), "block", "left_semi").write.parquet(shared[0])
+        _meet(came, spark.read.parquet(shared[0]).select("block").distinct(), "block", "left_semi").write.parquet(shared[1])
         left, came = (spark.read.parquet(at) for at in shared)
         while True:
             still, new = free(left, "leaver_id"), free(came, "joiner_id")
             wished = _first_choice(still, new, lambda last, first: first > last).toDF("leaver_id", "joiner_id")
             wishing = _first_choice(new, still, lambda first, last: last < first).toDF("joiner_id", "leaver_id")
             days = lambda people, role, name: people.select(F.col("id").alias(role), F.col("day").alias(name)).distinct()
-            mutual = wished.join(wishing, ["leaver_id", "joiner_id"]).join(days(left, "leaver_id", "last_seen"), "leaver_id")
-            found = mutual.join(days(came, "joiner_id", "first_seen"), "joiner_id").withColumn("score", F.lit(score))
+            mutual = _meet(_meet(wished, wishing, ["leaver_id", "joiner_id"]), days(left, "leaver_id", "last_seen"), "leaver_id")
+            found = _meet(mutual, days(came, "joiner_id", "first_seen"), "joiner_id").withColumn("score", F.lit(score))
             at = new_location(spark, "round")
             found.select("leaver_id", "joiner_id", "last_seen", "first_seen", "score").write.parquet(at)
             if spark.read.parquet(at).isEmpty():

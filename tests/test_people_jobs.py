@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keelson.operators import checks
 from keelson.operators.columns import EMPLOYEE_HISTORY_SCHEMA, EMPLOYEE_RECORD_SCHEMA
 from keelson.operators.hierarchy import all_above
-from keelson.operators.linkage import returned_under_new_id
+from keelson.operators.linkage import _first_choice, returned_under_new_id
 from keelson.plans import estate, sql
 from keelson.plans.crawl import crawl_log, crawl_new_files
 from keelson.plans.erasure import erase_people
@@ -151,3 +151,9 @@ def test_returned_people_equal_a_comparison_of_all_pairs(spark):
     got, want = rows_of(returned_under_new_id(recs, "who", "d", ["t1", "t2", "t3", "t4"])), taken_in_order(people)
     assert len(want) > 10 and same_rows(got, want), diff(got, want)
     assert returned_under_new_id(recs.limit(0), "who", "d", ["t1", "t2"]).isEmpty()
+
+
+def test_people_meet_without_passing_through_the_driver(spark):
+    people = spark.range(3).selectExpr("id", "DATE'2024-01-01' + CAST(id AS int) AS day", "CAST(id AS string) AS block")
+    plan = _first_choice(people, people, lambda mine, other: mine == other)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
