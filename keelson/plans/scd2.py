@@ -37,8 +37,9 @@ from __future__ import annotations
 import base64
 import datetime as _dt
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -52,7 +53,7 @@ from keelson.operators.history import BEFORE, CHANGED, GONE, OPENED, SAME
 from keelson.operators.history import dealt_by_key, latest_run_date, open_versions, rollback, run_versions
 from keelson.operators.repair import mended_versions, repair_report
 from keelson.operators.snapshot import TIED, damaged_by_date, prepare_snapshot
-from keelson.sources.files import dense, overwrite_merging_schema, read_json_records, read_table
+from keelson.sources.files import bucketed, dense, overwrite_merging_schema, read_json_records, read_table
 from keelson.sources.fs import exists as path_exists
 from keelson.sources.fs import read_text, write_new_file
 from keelson.sources.locations import new_location
@@ -203,11 +204,13 @@ class SnapshotJob:
                 F.count_if(TIED if mark else F.lit(False)).alias("tied"),
                 key_sketch(self.layout).alias("keys"),
             )
-            overwrite_merging_schema(clean, self.stage_path, self.fmt)
+            overwrite_merging_schema(clean, self.stage_path, self.fmt, bucket_by=self.layout.keys)
             lines = quarantined.result()
         if not self.allow_empty and seen.get["rows"] == 0:
             raise ValueError(f"snapshot {d} has no records; pass allow_empty=True to delete every key")
-        stage = read_table(self.spark, self.stage_path, self.fmt).where(F.col(self.layout.snapshot_date) == F.lit(d))
+        stored = read_table(self.spark, self.stage_path, self.fmt)
+        with bucketed(self.spark, self.stage_path, self.layout.keys, stored.schema, self.fmt) as rows:
+            stage = (stored if rows is None else rows).where(F.col(self.layout.snapshot_date) == F.lit(d))
         if seen.get["tied"] and self.quarantine_path:
             self._quarantine_tied(recs, stage, d)
         return Staged(stage, lines, seen.get["tied"], bytes(seen.get["keys"]))
@@ -286,27 +289,40 @@ class SnapshotJob:
         share = self._surely_missing(head, staged.keys)
         if self.max_missing is not None and share > self.max_missing:
             return self._report(RunResult(d, REFUSED, head.base[0], **found, missing_share=share))
-        # The base folders hold exactly the live versions; closed folders stay.
-        before, stage = dealt_by_key(table.read_base(), self.layout), dealt_by_key(stage, self.layout)
         keep_missing = staged.damaged_lines > 0 and not self.delete_despite_damage
         seen = Observation(f"run-{d.isoformat()}")
-        folder = self._write_state(run_versions(before, stage, d, self.layout, keep_missing=keep_missing, seen=seen))
-        found |= seen.get
-        found["missing_share"] = share = found["missing_keys"] / max(1, found["live_keys"])
-        if self.max_missing is not None and share > self.max_missing:
-            return self._report(RunResult(d, REFUSED, head.base[0], **found))
-        if head.run_date != d:
-            self._changes(before, stage, d, keep_missing)
+        with self._live_by_key(head) as before:
+            versions = run_versions(before, stage, d, self.layout, keep_missing=keep_missing, seen=seen)
+            folder = self._write_state(versions, self.layout.keys)
+            found |= seen.get
+            found["missing_share"] = share = found["missing_keys"] / max(1, found["live_keys"])
+            if self.max_missing is not None and share > self.max_missing:
+                return self._report(RunResult(d, REFUSED, head.base[0], **found))
+            if head.run_date != d:
+                self._changes(before, stage, d, keep_missing)
         head = table.commit_folders(folder, [f"part={SAME}", f"part={BEFORE}"], [f"part={GONE}"], head.parts, d, SOFT_DELETE)
         if UPSERT not in phases:
             return self._report(RunResult(d, SOFT_DELETE, head.base[0], **found))
         return self._report(RunResult(d, COMPLETE, self._finish(d).base[0], **found))
 
-    def _write_state(self, versions: DataFrame) -> str:
+    @contextmanager
+    def _live_by_key(self, head: Commit) -> Iterator[DataFrame]:
+        """The live versions, dealt by key: a run leaves them so, others are shuffled."""
+        # The base folders hold exactly the live versions; closed folders stay.
+        stored = self.history.read_base()
+        folder, parts = head.base[0].rsplit("/", 1)[0], [b.rsplit("part=", 1)[-1] for b in head.base]
+        schema = T.StructType([*stored.schema, T.StructField("part", T.StringType())])
+        with bucketed(self.spark, folder, self.layout.keys, schema, self.fmt, ["part"]) as rows:
+            if rows is None:
+                yield dealt_by_key(stored, self.layout)
+            else:
+                yield rows.where(F.col("part").isin(parts)).drop("part")
+
+    def _write_state(self, versions: DataFrame, bucket_by: Sequence[str] = ()) -> str:
         """Write labelled versions and, beside them, a sketch of the keys that stay live."""
         seen = Observation()
         live = F.col("part").isin(SAME, OPENED)
-        folder = self.history.write_split(versions.observe(seen, key_sketch(self.layout, live).alias("keys")), "part", SAME)
+        folder = self.history.write_split(versions.observe(seen, key_sketch(self.layout, live).alias("keys")), "part", SAME, bucket_by)
         write_new_file(self.spark, f"{folder}/{_LIVE_KEYS}", base64.b64encode(bytes(seen.get["keys"])).decode())
         return folder
 

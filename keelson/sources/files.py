@@ -8,15 +8,18 @@ reads, or writing CSV that does not read back as it was written.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelson.sources.fs import beside, switch
+from keelson.sources.fs import beside, full_path, switch
 from keelson.sources.fs import exists as path_exists
+from keelson.sources.fs import names, read_text, write_new_file
 from keelson.sources.locations import new_location
 
 # Marker some CSV consumers expect for NULL.  A real value equal to it reads
@@ -154,14 +157,72 @@ def dense(fmt: str) -> dict[str, str]:
     return {"compression": "zstd"} if fmt in ("parquet", "orc") else {}
 
 
-def overwrite(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+# In a folder of bucketed files: how many buckets there are.
+_BUCKETS = "_buckets"
+
+
+def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], fmt: str = "parquet", partition_by: Sequence[str] = ()) -> int:
+    """Write ``df`` to a new folder, dealt into buckets by ``keys`` as a shuffle would deal it.
+
+    Spark writes buckets to named tables only, so there is one while it writes.
+    Returns the number of buckets, for :func:`note_buckets`.
+    """
+    spark, name = df.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.write.format(fmt).options(**dense(fmt)).option("path", full_path(spark, path)).bucketBy(buckets, *keys).sortBy(*keys)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+    spark.sql(f"DROP TABLE {name}")
+    return buckets
+
+
+def note_buckets(spark: SparkSession, path: str, buckets: int) -> None:
+    """Let :func:`bucketed` read ``path``, which must hold files of :func:`write_bucketed` only."""
+    write_new_file(spark, f"{path}/{_BUCKETS}", str(buckets))
+
+
+@contextmanager
+def bucketed(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> Iterator[DataFrame | None]:
+    """The rows in ``path`` if buckets are noted there, else None.
+
+    Joins and groupings of them by ``keys`` need no shuffle.  Partitioned ones can
+    be read until the context ends.
+    """
+    if not path_exists(spark, f"{path}/{_BUCKETS}"):
+        yield None
+        return
+    name, listed = f"bucketed_{uuid.uuid4().hex}", lambda cols: ", ".join(f"`{c}`" for c in cols)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    at = full_path(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    partitions = f"PARTITIONED BY ({listed(partition_by)})" if partition_by else ""
+    buckets = f"CLUSTERED BY ({listed(keys)}) SORTED BY ({listed(keys)}) INTO {int(read_text(spark, f'{path}/{_BUCKETS}'))} BUCKETS"
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt} {partitions} {buckets} LOCATION '{at}'")
+    try:
+        if partition_by:
+            spark.sql(f"MSCK REPAIR TABLE {name}")
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def overwrite(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (), bucket_by: Sequence[str] = ()) -> None:
     """Replace what ``path`` holds with ``df``, or leave it as it was.
 
     The rows are written to a fresh folder first, which takes the place of
-    ``path`` only when it is complete.
+    ``path`` only when it is complete.  They are partitioned or, with ``bucket_by``,
+    stored so that :func:`bucketed` can read them.
     """
     fresh = beside(path, "new")
-    df.write.format(fmt).options(**dense(fmt)).partitionBy(*partition_by).save(fresh)
+    if bucket_by:
+        buckets = write_bucketed(df, fresh, bucket_by, fmt)
+        if any(n.startswith("part-") for n in names(df.sparkSession, fresh)):
+            note_buckets(df.sparkSession, fresh, buckets)
+        else:
+            # Without rows there are no buckets, and a file must tell the columns.
+            df.sparkSession.createDataFrame([], df.schema).write.format(fmt).mode("append").save(fresh)
+    else:
+        df.write.format(fmt).options(**dense(fmt)).partitionBy(*partition_by).save(fresh)
     switch(df.sparkSession, fresh, path)
 
 
@@ -200,7 +261,7 @@ def merged_column_order(stored: Sequence[str], new: Sequence[str]) -> list[str]:
     return order
 
 
-def overwrite_merging_schema(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+def overwrite_merging_schema(df: DataFrame, path: str, fmt: str = "parquet", bucket_by: Sequence[str] = ()) -> None:
     """Replace all rows at ``path`` and keep the union of stored and new columns.
 
     Stored columns the rows lack come back NULL; a new column is placed after
@@ -213,7 +274,7 @@ def overwrite_merging_schema(df: DataFrame, path: str, fmt: str = "parquet") ->
         frame = df.sparkSession.createDataFrame([], stored)
         out = frame.unionByName(df, allowMissingColumns=True)
         out = out.select(*merged_column_order(stored.fieldNames(), df.columns))
-    overwrite(out, path, fmt)
+    overwrite(out, path, fmt, bucket_by=bucket_by)
 
 
 # Folder names cannot tell empty text from NULL.  Such a text gets one more of

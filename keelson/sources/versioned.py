@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelson.sources.files import dense
+from keelson.sources.files import dense, note_buckets, write_bucketed
 from keelson.sources.fs import exists as path_exists
 from keelson.sources.fs import names, read_text, write_new_file
 
@@ -148,8 +148,11 @@ class VersionedTable:
         self._head = Commit(seq, base, run_date, phase, batch_id, appended, appended_dates)
         return self._head
 
+    def _fresh(self) -> str:
+        return f"{self.root}/state-{uuid.uuid4().hex[:16]}"
+
     def _write(self, df: DataFrame, partition_by=()) -> str:
-        location = f"{self.root}/state-{uuid.uuid4().hex[:16]}"
+        location = self._fresh()
         writer = df.write.format(self.fmt).options(**dense(self.fmt)).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -160,12 +163,17 @@ class VersionedTable:
         """Write ``df`` as the next state and make it current."""
         return self._record((self._write(df, partition_by),), run_date, phase, batch_id)
 
-    def write_split(self, df: DataFrame, column: str, first: str) -> str:
+    def write_split(self, df: DataFrame, column: str, first: str, bucket_by=()) -> str:
         """Write ``df`` in one pass to a folder per value of ``column``, without
         making it current; the folder of value ``first`` exists even if empty.
-        Returns the folder that holds them."""
-        location = self._write(df, [column])
-        if not path_exists(self.spark, f"{location}/{column}={first}"):
+        Returns the folder that holds them.  With ``bucket_by`` it can be read by
+        :func:`bucketed`, unless the first folder is empty."""
+        location = self._fresh() if bucket_by else self._write(df, [column])
+        buckets = write_bucketed(df, location, bucket_by, self.fmt, [column]) if bucket_by else None
+        if path_exists(self.spark, f"{location}/{column}={first}"):
+            if buckets:
+                note_buckets(self.spark, location, buckets)
+        else:
             empty = self.spark.createDataFrame([], df.drop(column).schema)
             empty.write.format(self.fmt).save(f"{location}/{column}={first}")
         return location

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keelson.operators import changes as ch
 from keelson.operators.conform import conform
 from keelson.operators.columns import HistoryLayout
-from keelson.operators.history import apply_snapshot, open_versions
+from keelson.operators.history import apply_snapshot, open_versions, run_versions
 from keelson.operators.replay import replay_changes, replay_history
 from keelson.operators.snapshot import prepare_snapshot
 from keelson.operators.specs import validate_specs
@@ -149,3 +149,34 @@ def test_a_job_reads_months_that_arrive_later_and_keeps_its_change_sets(spark):
     live = job.history.read().where("is_current").collect()
     assert sorted((r.emp_id, r.address) for r in live) == [(1, "x2"), (2, "y2")]
     assert job.history.head().run_date == dt.date(2024, 3, 1)
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "orc"])
+def test_a_run_joins_versions_and_snapshot_without_a_shuffle(spark, fmt):
+    # Employees made up for the test.
+    raw, root = fresh(), fresh() + "/it's"
+    for day, address in ((JAN, "x"), (FEB, "y"), (MAR, "z")):
+        write_raw(spark, raw, day, [(1, "a", "x"), (2, "b", address)])
+    job = SnapshotJob(spark, raw, f"{root}/stage", f"{root}/history", fmt=fmt)
+    job.run(JAN)
+    job.run(FEB)
+    tables = spark.catalog.listTables()
+    snapshot = job.stage(MAR).snapshot
+    with job._live_by_key(job.history.head()) as live:
+        versions = run_versions(live, snapshot, MAR)
+        assert "Exchange" not in versions._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.emp_id, r.address, r.part) for r in versions.collect()) == [
+            (1, "x", "same"), (2, "y", "before"), (2, "y", "changed"), (2, "z", "opened")]
+    assert spark.catalog.listTables() == tables
+
+
+def test_runs_without_snapshot_rows_close_everyone(spark):
+    # Employees made up for the test.
+    raw, root = fresh(), fresh()
+    write_raw(spark, raw, JAN, [(1, "a", "x"), (2, "b", "y")])
+    write_raw(spark, raw, FEB, [(None, "n", "z")])
+    write_raw(spark, raw, MAR, [(2, "b", "y")])
+    job = SnapshotJob(spark, raw, f"{root}/stage", f"{root}/history", allow_empty=True)
+    assert [job.run(d).missing_keys for d in (JAN, FEB, MAR)] == [None, 2, 0]
+    assert sorted((r.emp_id, r.is_current, r.delete_flag) for r in job.history.read().collect()) == [
+        (1, False, True), (2, False, True), (2, True, False)]
