@@ -3,7 +3,8 @@
 The history is stored as folders of live versions, rewritten by every run,
 plus folders of closed versions, each written once by the run that closed
 them and never rewritten: a run costs the live rows and the changes, not the
-whole history.
+whole history.  Live versions and the stage are stored in buckets of their key,
+so joining them needs no shuffle.
 
 One run on date ``d``:
 
