@@ -9,6 +9,9 @@ This is the only place that reaches into the JVM for file access.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
@@ -66,6 +69,34 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"cannot move {source} to {target}")
 
 
+def move_contents(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> int:
+    """Move the one data file of each source folder to its target path, many at a time.
+
+    All folders lie in one storage.  What files have in common is looked up once, so a
+    file costs few calls.  Fails if a target exists or a folder holds several data
+    files.  Returns the number of files moved.
+    """
+    moved, made, moves = 0, set(), iter(moves)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = None
+
+    def place(pair: tuple[str, str]) -> None:
+        source, target = pair
+        (found,) = [p for p in (s.getPath() for s in fs.listStatus(new_path(source))) if p.getName().startswith("part-")]
+        folder, to = target.rsplit("/", 1)[0], new_path(target)
+        if folder not in made:
+            fs.mkdirs(new_path(folder))
+            made.add(folder)
+        if fs.exists(to) or not fs.rename(found, to):
+            raise FileExistsError(f"cannot move {source} to {target}")
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        while some := list(islice(moves, 4096)):
+            fs = fs or _fs(spark, some[0][0])[1]
+            moved += len(list(pool.map(place, some)))
+    return moved
+
+
 def beside(path: str, label: str) -> str:
     """A fresh hidden folder name next to ``path``, on the same storage."""
     parent, _, name = path.rstrip("/").rpartition("/")
